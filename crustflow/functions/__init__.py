@@ -4,7 +4,7 @@ All helpers take and return ``Column`` objects built from built-in Spark
 functions, so they stay inside whole-stage code generation.
 """
 
-from crustflow.functions.numeric import exact_ratio, round_half_away, parse_number
+from crustflow.functions.numeric import decimal_mean, exact_ratio, parse_number, round_half_away
 from crustflow.functions.text import (
     is_blank,
     is_missing,
@@ -25,6 +25,7 @@ from crustflow.functions.time import (
 
 __all__ = [
     "anchored_week_start",
+    "decimal_mean",
     "exact_ratio",
     "is_blank",
     "is_missing",

@@ -55,3 +55,12 @@ def exact_ratio(numerator: ColumnLike, denominator: ColumnLike, scale: int = 2)
     d = _col(denominator).cast("decimal(18,0)")
     q = F.when(d != 0, n / d)
     return F.round(q, scale).cast("double")
+
+
+def decimal_mean(c: ColumnLike, scale: int = 10) -> Column:
+    """Mean of a DOUBLE column summed in DECIMAL, so the result does not depend on row order.
+
+    Each value is fixed to ``scale`` decimals first; the sum is then exact, and
+    rounding the mean afterwards gives the same answer on every run.
+    """
+    return F.avg(_col(c).cast(f"decimal(30,{scale})"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crustflow.functions.numeric import exact_ratio, round_half_away
+from crustflow.functions.numeric import decimal_mean, exact_ratio, round_half_away
 from crustflow.functions.time import anchored_week_start, monday_week_start, whole_minutes_between
 from crustflow.operators.pairs import counted, pair_join
 from crustflow.operators.stats import pearson
@@ -248,7 +248,7 @@ class DeliveryMetrics:
 def prep_time_by_order_size_from(facts: DataFrame) -> DataFrame:
     """Mean preparation minutes per pizza count, each order once."""
     return facts.groupBy(F.col("pizza_count").alias("pizzas_in_order")).agg(
-        round_half_away(F.avg("order_prep_time")).alias("avg_prep_minutes")
+        round_half_away(decimal_mean("order_prep_time")).alias("avg_prep_minutes")
     )
 
 
@@ -256,7 +256,7 @@ def prep_moments_from(facts: DataFrame) -> DataFrame:
     """Rounded means of both sides and the rounded product of their sample deviations."""
     x, y = F.col("order_prep_time"), F.col("pizza_count")
     return facts.agg(
-        round_half_away(F.avg(x)).alias("avg_prep_tim"),
+        round_half_away(decimal_mean(x)).alias("avg_prep_tim"),
         exact_ratio(F.sum(y), F.count(y)).alias("avg_pizzas_ordered"),
         round_half_away(F.stddev_samp(x) * F.stddev_samp(y)).alias("stdev"),
     )
@@ -273,7 +273,7 @@ def prep_size_correlation_from(facts: DataFrame) -> DataFrame:
     x, y = F.col("order_prep_time"), F.col("pizza_count").cast("double")
     both = x.isNotNull() & y.isNotNull()
     sums = facts.agg(
-        round_half_away(F.avg(x)).alias("ax"),
+        round_half_away(decimal_mean(x)).alias("ax"),
         exact_ratio(F.sum("pizza_count"), F.count("pizza_count")).alias("ay"),
         round_half_away(F.stddev_samp(x) * F.stddev_samp(y)).alias("stdev"),
         F.count(x).alias("n"),

@@ -14,6 +14,7 @@ wrote, even when the session catalog does not remember it.
 from __future__ import annotations
 
 import functools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +69,27 @@ def row_count_frame(tables: dict[str, DataFrame], label: str = "table_name") ->
         for name, df in tables.items()
     ]
     return functools.reduce(DataFrame.unionByName, parts)
+
+
+def table_exists(spark: SparkSession, name: str, namespace: str = DEFAULT_NAMESPACE) -> bool:
+    return spark.catalog.tableExists(name, namespace)
+
+
+def publish_new_version(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Write ``df`` to a fresh folder and point table ``namespace.name`` at it.
+
+    Unlike :func:`replace_table`, the new contents may be computed from the
+    table itself: the old files stay untouched until the table is switched
+    to the new folder, so readers see either the old or the new version.
+    """
+    spark = df.sparkSession
+    version = uuid.uuid4().hex
+    location = f"{table_location(spark, name, namespace)}__v{version}"
+    df.write.mode("errorifexists").parquet(location)
+    fq = qualified(namespace, name)
+    if table_exists(spark, name, namespace):
+        spark.sql(f"ALTER TABLE {fq} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(fq)
+    else:
+        spark.sql(f"CREATE TABLE {fq} USING parquet LOCATION '{location}'")
+    return spark.table(fq)
