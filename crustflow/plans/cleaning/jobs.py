@@ -8,11 +8,12 @@ tables on every run; raw tables are only ever read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crustflow.operators.cleaning import find_blank_rows as blank_rows_of
 from crustflow.operators.cleaning import list_positions as positions_of
-from crustflow.operators.cleaning import list_to_junction
+from crustflow.operators.cleaning import id_items, list_to_junction
 from crustflow.plans.cleaning.rules import (
     clean_deliveries,
     clean_order_lines,
@@ -37,6 +38,31 @@ def topping_junction(recipes: DataFrame) -> DataFrame:
     return list_to_junction(recipes, "pizza_id", "toppings", "topping_id")
 
 
+def modifier_toppings(lines: DataFrame, toppings: DataFrame) -> DataFrame:
+    """One row per topping id named in a cleaned line's exclusions or extras, with its name.
+
+    Both lists are exploded next to the scan; the toppings table is a small
+    fixed dimension, so the name lookup is a broadcast hash join and the plan
+    has no shuffle. Ids missing from the toppings table keep a NULL name.
+    """
+    items = [
+        lines.select(
+            "order_id", "pizza_id", F.lit(kind).alias("kind"), F.explode(id_items(F.col(column))).alias("topping_id")
+        )
+        for kind, column in (("exclusion", "exclusions"), ("extra", "extras"))
+    ]
+    names = toppings.select("topping_id", "topping_name")
+    return items[0].unionByName(items[1]).join(names, "topping_id", "left").select(
+        "order_id", "pizza_id", "kind", "topping_id", "topping_name"
+    )
+
+
+def order_modifier_toppings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusions and extras of every order line resolved to topping names (per-column cleaning)."""
+    raw = RawTables(spark, data_dir)
+    return modifier_toppings(clean_order_lines_lossless(raw.customer_orders), raw.pizza_toppings)
+
+
 def load_raw_tables(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Copy the six raw tables unchanged into the catalog namespace.
 

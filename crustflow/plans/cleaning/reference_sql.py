@@ -51,3 +51,14 @@ SELECT 'customer_orders_clean' AS table_name, CAST(count(*) AS BIGINT) AS row_co
 UNION ALL SELECT 'runner_orders_clean', count(*) FROM runner_orders
 UNION ALL SELECT 'pizza_toppings_junc', count(*) FROM ({BUILD_TOPPING_JUNCTION})
 """
+
+ORDER_MODIFIER_TOPPINGS = f"""
+WITH {lossless_lines_ctes()},
+items AS (
+  SELECT order_id, pizza_id, 'exclusion' AS kind, unnest({id_items_sql('exclusions')}) AS topping_id FROM lossless_co
+  UNION ALL
+  SELECT order_id, pizza_id, 'extra', unnest({id_items_sql('extras')}) FROM lossless_co
+)
+SELECT i.order_id, i.pizza_id, i.kind, i.topping_id, t.topping_name
+FROM items i LEFT JOIN pizza_toppings t ON i.topping_id = t.topping_id
+"""
