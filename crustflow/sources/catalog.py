@@ -72,7 +72,7 @@ def row_count_frame(tables: dict[str, DataFrame], label: str = "table_name") ->
 
 
 def table_exists(spark: SparkSession, name: str, namespace: str = DEFAULT_NAMESPACE) -> bool:
-    return spark.catalog.tableExists(name, namespace)
+    return spark.catalog.tableExists(f"{namespace}.{name}")
 
 
 def publish_new_version(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
