@@ -73,8 +73,10 @@ def clean_order_lines_lossless(co: DataFrame) -> DataFrame:
     )
 
 
-def _measure_text(raw: Column, units: tuple[str, ...]) -> Column:
-    return space_trim(remove_words(raw, units))
+def _present_text(column: str) -> Column:
+    """The value trimmed of outer spaces, or NULL when it is a missing-value spelling."""
+    t = space_trim(column)
+    return F.when((t != F.lit("")) & (F.lower(t) != F.lit("null")), t)
 
 
 def parse_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
@@ -85,31 +87,44 @@ def parse_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
     are read as numbers rounded half away from zero, to whole kilometres (or to
     two decimals when ``lossless``) and whole minutes. A present value that
     cannot be read becomes NULL and its column is named in ``unreadable``.
-    """
-    pickup_raw = missing_to_null("pickup_time")
-    distance_raw = missing_to_null("distance")
-    duration_raw = missing_to_null("duration")
 
-    pickup = parse_local_timestamp(pickup_raw)
+    The work is split into stacked projections (present text, then parsed
+    value, then flags); the optimizer keeps them apart rather than inlining a
+    costly expression into each of its uses, so every text is trimmed, stripped
+    and parsed once per row.
+    """
+    present = ro.select(
+        *DELIVERY_COLUMNS,
+        _present_text("pickup_time").alias("_pickup"),
+        space_trim(remove_words(_present_text("distance"), DISTANCE_UNITS)).alias("_distance"),
+        space_trim(remove_words(_present_text("duration"), DURATION_UNITS)).alias("_duration"),
+    )
     if lossless:
-        distance = parse_number(_measure_text(distance_raw, DISTANCE_UNITS), 2).try_cast("decimal(9,2)")
+        distance = parse_number("_distance", 2).try_cast("decimal(9,2)")
     else:
-        distance = parse_number(_measure_text(distance_raw, DISTANCE_UNITS), 0).try_cast("int")
-    duration = parse_number(_measure_text(duration_raw, DURATION_UNITS), 0).try_cast("int")
-
+        distance = parse_number("_distance", 0).try_cast("int")
+    parsed = present.select(
+        *DELIVERY_COLUMNS,
+        "_pickup",
+        "_distance",
+        "_duration",
+        parse_local_timestamp("_pickup").alias("pickup_time_clean"),
+        distance.alias("distance_km"),
+        parse_number("_duration", 0).try_cast("int").alias("duration_min"),
+    )
     unreadable = F.filter(
         F.array(
-            F.when(pickup_raw.isNotNull() & pickup.isNull(), F.lit("pickup_time")),
-            F.when(distance_raw.isNotNull() & distance.isNull(), F.lit("distance")),
-            F.when(duration_raw.isNotNull() & duration.isNull(), F.lit("duration")),
+            F.when(F.col("_pickup").isNotNull() & F.col("pickup_time_clean").isNull(), F.lit("pickup_time")),
+            F.when(F.col("_distance").isNotNull() & F.col("distance_km").isNull(), F.lit("distance")),
+            F.when(F.col("_duration").isNotNull() & F.col("duration_min").isNull(), F.lit("duration")),
         ),
         lambda c: c.isNotNull(),
     )
-    return ro.select(
+    return parsed.select(
         *DELIVERY_COLUMNS,
-        pickup.alias("pickup_time_clean"),
-        distance.alias("distance_km"),
-        duration.alias("duration_min"),
+        "pickup_time_clean",
+        "distance_km",
+        "duration_min",
         missing_to_null("cancellation").alias("cancellation_clean"),
         unreadable.alias("unreadable_columns"),
     )
@@ -128,9 +143,20 @@ def clean_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
 
 
 def quarantined_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
-    """Raw delivery rows holding a present value that cannot be read, with the columns named."""
-    return (
-        parse_deliveries(ro, lossless)
-        .filter(F.size("unreadable_columns") > 0)
-        .select(*DELIVERY_COLUMNS, "unreadable_columns")
-    )
+    """Raw delivery rows holding a present value that cannot be read, with the columns named.
+
+    The rows are kept by a generator that emits a row only when the list of
+    unreadable columns is non-empty. A plain filter would be pushed below the
+    parsing projection with every parse inlined into it, parsing each row twice.
+    """
+    kept = F.when(
+        F.size("unreadable_columns") > 0,
+        F.array(F.struct(*DELIVERY_COLUMNS, "unreadable_columns")),
+    ).otherwise(F.array().cast(f"array<struct<{_QUARANTINE_FIELDS}>>"))
+    return parse_deliveries(ro, lossless).select(F.inline(kept))
+
+
+_QUARANTINE_FIELDS = (
+    "order_id:bigint,runner_id:bigint,pickup_time:string,distance:string,duration:string,"
+    "cancellation:string,unreadable_columns:array<string>"
+)
