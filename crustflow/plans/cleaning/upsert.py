@@ -15,12 +15,13 @@ previous version in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustflow.plans.cleaning.jobs import CLEAN_DELIVERIES_TABLE
 from crustflow.plans.cleaning.rules import clean_deliveries
 from crustflow.sources.catalog import DEFAULT_NAMESPACE, publish_new_version, qualified
+from crustflow.sources.tables import read_raw
 
 
 def merge_deliveries(current: DataFrame, export_raw: DataFrame) -> DataFrame:
@@ -38,3 +39,8 @@ def upsert_runner_orders_export(
     spark = export_raw.sparkSession
     current = spark.table(qualified(namespace, table))
     return publish_new_version(merge_deliveries(current, export_raw), table, namespace)
+
+
+def upsert_deliveries(spark: SparkSession, export_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Merge the delivery export found in ``export_dir`` into the stored clean deliveries."""
+    return upsert_runner_orders_export(read_raw(spark, export_dir, "runner_orders"), namespace)
