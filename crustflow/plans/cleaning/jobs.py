@@ -20,7 +20,7 @@ from crustflow.plans.cleaning.rules import (
     clean_order_lines_lossless,
     quarantined_deliveries,
 )
-from crustflow.sources.catalog import DEFAULT_NAMESPACE, replace_table, row_count_frame
+from crustflow.sources.catalog import DEFAULT_NAMESPACE, replace_table, replace_tables, row_count_frame
 from crustflow.sources.schemas import RAW_TABLE_NAMES
 from crustflow.sources.tables import RawTables, read_raw, table_path
 
@@ -71,7 +71,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, namespace: str = DEFAULT
     A rerun replaces the tables. Returns (table_name, row_count) per table.
     """
     frames = {name: read_raw(spark, data_dir, name, validate=True) for name in RAW_TABLE_NAMES}
-    written = {name: replace_table(df, name, namespace) for name, df in frames.items()}
+    written = replace_tables({name: (lambda df=df: df) for name, df in frames.items()}, namespace)
     return row_count_frame(written)
 
 
@@ -112,11 +112,18 @@ def clean_customer_orders_lossless(
     return replace_table(lines, CLEAN_ORDER_LINES_LOSSLESS_TABLE, namespace)
 
 
-def _write_deliveries(ro: DataFrame, lossless: bool, namespace: str) -> DataFrame:
+def _delivery_frames(ro: DataFrame, lossless: bool) -> dict:
     clean_name = CLEAN_DELIVERIES_LOSSLESS_TABLE if lossless else CLEAN_DELIVERIES_TABLE
     quarantine_name = QUARANTINE_LOSSLESS_TABLE if lossless else QUARANTINE_TABLE
-    replace_table(quarantined_deliveries(ro, lossless), quarantine_name, namespace)
-    return replace_table(clean_deliveries(ro, lossless), clean_name, namespace)
+    return {
+        clean_name: lambda: clean_deliveries(ro, lossless),
+        quarantine_name: lambda: quarantined_deliveries(ro, lossless),
+    }
+
+
+def _write_deliveries(ro: DataFrame, lossless: bool, namespace: str) -> DataFrame:
+    frames = _delivery_frames(ro, lossless)
+    return next(iter(replace_tables(frames, namespace).values()))
 
 
 def clean_runner_orders(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -150,9 +157,10 @@ def refresh_clean_tables(spark: SparkSession, data_dir: str, namespace: str = DE
     Returns (table_name, row_count) for the three tables.
     """
     raw = RawTables(spark, data_dir)
-    written = {
-        CLEAN_ORDER_LINES_TABLE: replace_table(clean_order_lines(raw.customer_orders), CLEAN_ORDER_LINES_TABLE, namespace),
-        CLEAN_DELIVERIES_TABLE: _write_deliveries(raw.runner_orders, False, namespace),
-        JUNCTION_TABLE: replace_table(topping_junction(raw.pizza_recipes), JUNCTION_TABLE, namespace),
+    frames = {
+        CLEAN_ORDER_LINES_TABLE: lambda: clean_order_lines(raw.customer_orders),
+        **_delivery_frames(raw.runner_orders, False),
+        JUNCTION_TABLE: lambda: topping_junction(raw.pizza_recipes),
     }
-    return row_count_frame(written)
+    written = replace_tables(frames, namespace)
+    return row_count_frame({name: written[name] for name in (CLEAN_ORDER_LINES_TABLE, CLEAN_DELIVERIES_TABLE, JUNCTION_TABLE)})

@@ -15,7 +15,7 @@ from crustflow.plans.deliveries.metrics import (
     prep_time_by_order_size_from,
 )
 from crustflow.plans.orders.metrics import ORDER_METRIC_NAMES, OrderMetrics
-from crustflow.sources.catalog import DEFAULT_NAMESPACE, replace_table, row_count_frame
+from crustflow.sources.catalog import DEFAULT_NAMESPACE, replace_table, replace_tables, row_count_frame
 
 # The courier and delivery questions, in the order the report computes them.
 RUNNER_METRIC_NAMES = (
@@ -38,7 +38,7 @@ RUNNER_METRIC_NAMES = (
 def order_metrics_report(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Write the thirteen order metrics as tables; return (metric, row_count)."""
     metrics = OrderMetrics.from_dir(spark, data_dir)
-    written = {name: replace_table(getattr(metrics, name)(), name, namespace) for name in ORDER_METRIC_NAMES}
+    written = replace_tables({name: getattr(metrics, name) for name in ORDER_METRIC_NAMES}, namespace)
     return row_count_frame(written, label="metric")
 
 
@@ -66,7 +66,5 @@ def runner_metrics_report(spark: SparkSession, data_dir: str, namespace: str = D
         "delivery_success_rate": metrics.delivery_success_rate,
     }
     written = {"order_prep_facts": facts}
-    for name in RUNNER_METRIC_NAMES:
-        if name not in written:
-            written[name] = replace_table(frames[name](), name, namespace)
-    return row_count_frame(written, label="metric")
+    written.update(replace_tables(frames, namespace))
+    return row_count_frame({name: written[name] for name in RUNNER_METRIC_NAMES}, label="metric")

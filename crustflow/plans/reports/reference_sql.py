@@ -1,0 +1,18 @@
+"""DuckDB reference SQL for the report jobs: the row count of every metric they store."""
+
+from crustflow.plans.deliveries import reference_sql as deliveries
+from crustflow.plans.orders import reference_sql as orders
+from crustflow.plans.orders.metrics import ORDER_METRIC_NAMES
+from crustflow.plans.reports.jobs import RUNNER_METRIC_NAMES
+
+
+def _counts(module, names) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS metric, CAST(count(*) AS BIGINT) AS row_count FROM ({getattr(module, name.upper())})"
+        for name in names
+    )
+
+
+ORDER_METRICS_REPORT = _counts(orders, ORDER_METRIC_NAMES)
+
+RUNNER_METRICS_REPORT = _counts(deliveries, RUNNER_METRIC_NAMES)

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import functools
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +62,29 @@ def replace_table(
     return spark.table(qualified(namespace, name))
 
 
+def replace_tables(
+    frames: dict[str, Callable[[], DataFrame]],
+    namespace: str = DEFAULT_NAMESPACE,
+    parallelism: int = 8,
+) -> dict[str, DataFrame]:
+    """Write several independent tables at once, each replaced whole.
+
+    Each table is its own Spark job, submitted from its own driver thread, so
+    small writes overlap instead of queueing behind each other. Returns the
+    written tables by name, in the order given.
+    """
+    if not frames:
+        return {}
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, DataFrame]:
+        name, build = item
+        return name, replace_table(build(), name, namespace)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        written = dict(pool.map(write, frames.items()))
+    return {name: written[name] for name in frames}
+
+
 def row_count_frame(tables: dict[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per named DataFrame with its row count, computed lazily on the cluster."""
     parts = [
