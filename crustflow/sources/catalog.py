@@ -118,3 +118,24 @@ def publish_new_version(df: DataFrame, name: str, namespace: str = DEFAULT_NAMES
     else:
         spark.sql(f"CREATE TABLE {fq} USING parquet LOCATION '{location}'")
     return spark.table(fq)
+
+
+def append_rows(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Append rows to an existing table, matching columns by name and casting to the table's types.
+
+    Quoted numbers and dates are converted by the cast (a value that cannot be
+    converted fails the append instead of being stored as NULL); table columns
+    missing from ``df`` are filled with NULL.
+    """
+    spark = df.sparkSession
+    fq = qualified(namespace, name)
+    target = spark.table(fq).schema
+    have = set(df.columns)
+    aligned = df.select(
+        *[
+            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in target.fields
+        ]
+    )
+    aligned.write.insertInto(fq)
+    return spark.table(fq)
