@@ -36,17 +36,20 @@ def local_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
+    """The shared checkpoint folder named by the session.
 
-    When the session names none, a folder under the catalog warehouse is set
-    and used, so checkpoints land on the same shared storage as the tables.
+    ``spark.checkpoint.dir`` is used as configured, so every session of a
+    cluster resolves the same folder and streams resume across sessions. A
+    folder set on the SparkContext is used next. When neither exists, a folder
+    under the catalog warehouse is set and used, so checkpoints land on the
+    same shared storage as the tables.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        configured = f"{warehouse}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(configured)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
     return spark.sparkContext.getCheckpointDir().rstrip("/")

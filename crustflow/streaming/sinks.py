@@ -13,10 +13,12 @@ Reading the latest row per key across batches gives the current totals.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from crustflow.session import checkpoint_root
 from crustflow.sources.catalog import table_location
@@ -24,17 +26,38 @@ from crustflow.sources.catalog import table_location
 BATCH_COLUMN = "batch_id"
 
 
-def stream_id(job: str, source: str) -> str:
-    """A stable name for one job over one source, so different sources never share state."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+def stream_id(job: str, *parts: str) -> str:
+    """A stable name for one job over one source and sink, so unrelated streams never share state."""
+    digest = hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
     return f"{job}-{digest}"
 
 
+def _sink_identity(spark: SparkSession, sink_root: str) -> str:
+    """A random id stored with the sink when it is first used.
+
+    If the sink is removed, the next run stores a new id and so starts a new
+    checkpoint, instead of resuming a checkpoint whose output is gone.
+    """
+    marker = f"{sink_root}/_sink_id"
+    try:
+        return spark.read.text(marker).first()[0]
+    except AnalysisException:
+        new_id = uuid.uuid4().hex
+        spark.createDataFrame([(new_id,)], "value string").coalesce(1).write.text(marker)
+        return new_id
+
+
 def stream_locations(spark: SparkSession, job: str, source: str, namespace: str) -> tuple[str, str]:
-    """(checkpoint folder, sink root folder) for a job over a source."""
-    sid = stream_id(job, source)
-    checkpoint = f"{checkpoint_root(spark)}/crustflow-streams/{sid}"
-    sink_root = f"{table_location(spark, 'streams', namespace)}/{sid}"
+    """(checkpoint folder, sink root folder) for a job over a source.
+
+    The sink lives under the namespace's storage; the checkpoint lives under
+    the shared checkpoint folder and is keyed by the source and by the id
+    stored with the sink, so a stream resumes exactly when both its input and
+    its output are the same ones it ran with before.
+    """
+    sink_root = f"{table_location(spark, 'streams', namespace)}/{stream_id(job, source)}"
+    sink_id = _sink_identity(spark, sink_root)
+    checkpoint = f"{checkpoint_root(spark)}/crustflow-streams/{stream_id(job, source, sink_id)}"
     return checkpoint, sink_root
 
 

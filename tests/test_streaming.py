@@ -109,3 +109,12 @@ def test_stream_cleaning_equals_batch_cleaning(spark, data_root, tmp_path):
     assert got == Counter(clean_deliveries(raw).collect())
     got_q = spark.read.parquet(quarantine).drop("batch_id")
     assert got_q.count() == quarantined_deliveries(raw).count() > 0
+
+
+def test_registered_stream_jobs_are_rerunnable(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for job in (streaming.stream_ingest_order_lines, streaming.stream_hourly_volume,
+                streaming.stream_runner_success_counts, streaming.stream_clean_runner_orders):
+        first = Counter(job(spark, folder).collect())
+        second = Counter(job(spark, folder).collect())
+        assert first == second and sum(first.values()) > 0
