@@ -27,8 +27,14 @@ def parse_local_timestamp(text: ColumnLike) -> Column:
 
 
 def whole_minutes_between(start: ColumnLike, end: ColumnLike) -> Column:
-    """Whole minutes from ``start`` to ``end``, truncated toward zero (negative if end is earlier)."""
-    return F.timestamp_diff("MINUTE", _col(start), _col(end))
+    """Whole minutes from ``start`` to ``end``, truncated toward zero (negative if end is earlier).
+
+    The difference of two wall-clock timestamps is a day-time interval that
+    involves no time zone; narrowing it to whole minutes truncates toward zero.
+    (``timestamp_diff`` would place both values in the session time zone and
+    miscount around daylight-saving changes.)
+    """
+    return (_col(end) - _col(start)).cast("interval minute").cast("bigint")
 
 
 def monday_week_start(day: ColumnLike) -> Column:

@@ -160,3 +160,16 @@ def test_rerun_replaces_tables(spark, seed_dir):
     loaded = cleaning.load_raw_tables(spark, seed_dir, namespace="rerun")
     loaded = cleaning.load_raw_tables(spark, seed_dir, namespace="rerun")
     assert {r.table_name: r.row_count for r in loaded.collect()}["customer_orders"] == 14
+
+
+def test_minutes_do_not_depend_on_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            whole_minutes_between(F.lit(ts("2021-03-14 02:41:28")), F.lit(ts("2021-03-14 03:02:00"))).alias("gap"),
+            whole_minutes_between(F.lit(ts("2021-11-07 01:30:00")), F.lit(ts("2021-11-07 01:50:00"))).alias("fold"),
+        ).first()
+        assert (row.gap, row.fold) == (20, 20)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
