@@ -13,7 +13,7 @@ from crustflow.operators.cleaning import (
     strip_units,
     update_where,
 )
-from crustflow.operators.pairs import counted, pair_join
+from crustflow.operators.pairs import counted, left_join_nonnull, pair_join
 from crustflow.operators.stats import attach_global_stats, linear_fit, pearson
 
 __all__ = [
@@ -22,6 +22,7 @@ __all__ = [
     "counted",
     "find_blank_rows",
     "id_items",
+    "left_join_nonnull",
     "linear_fit",
     "list_positions",
     "list_to_junction",

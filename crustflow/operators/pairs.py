@@ -38,3 +38,16 @@ def pair_join(
     """
     joined = left.join(right, on, "inner")
     return joined.withColumn(pairs, F.col(left_count) * F.col(right_count))
+
+
+def left_join_nonnull(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left outer join that keeps rows with a NULL ``key`` out of the shuffle.
+
+    A NULL key never matches, so those rows only need the right side's columns
+    as NULL. Joining them anyway would hash every one of them to the same
+    partition; routing them around the join keeps that partition from growing
+    with them.
+    """
+    matched = left.filter(F.col(key).isNotNull()).join(right, key, "left")
+    unmatched = left.filter(F.col(key).isNull())
+    return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -16,6 +16,7 @@ from crustflow.functions.numeric import exact_ratio
 from crustflow.functions.text import space_trim
 from crustflow.functions.time import iso_weekday, monday_week_start, whole_minutes_between
 from crustflow.operators.cleaning import id_items
+from crustflow.operators.pairs import left_join_nonnull
 from crustflow.operators.stats import linear_fit
 from crustflow.plans.cleaning.rules import (
     clean_deliveries,
@@ -98,7 +99,7 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     delivered = _delivery_status(raw.runner_orders).filter("delivered")
     return (
-        per_order.join(delivered, "order_id", "left")
+        left_join_nonnull(per_order, delivered, "order_id")
         .groupBy("customer_id")
         .agg(
             F.count("order_id").alias("orders"),
@@ -136,7 +137,7 @@ def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("order_time").alias("order_time"))
     )
     return (
-        cancelled.join(first_time, "order_id", "left")
+        left_join_nonnull(cancelled, first_time, "order_id")
         .groupBy(F.date_format("order_time", "yyyy-MM").alias("month"), "reason")
         .agg(F.count_distinct("order_id").alias("cancelled_orders"))
     )
