@@ -41,7 +41,7 @@ def has_change(exclusions: str = "exclusions", extras: str = "extras") -> Column
 
 
 def clean_order_lines(co: DataFrame) -> DataFrame:
-    """Order-line cleaning with the original job's rule for modifiers.
+    """Order-line cleaning with the legacy rule for modifiers.
 
     The word ``null`` (any case) becomes NULL in each modifier; then a blank
     in either modifier nulls both of them on that line. Other text is kept as

@@ -3,7 +3,7 @@ speeds and success rates.
 
 ``DeliveryMetrics`` holds the raw courier, delivery and order-line tables of
 one run. Delivery rows are cleaned in the same plan (a projection next to the
-scan). Averages that the original questions take over joined pairs are
+scan). Averages that the legacy definitions take over joined pairs are
 computed from pre-aggregated sides and rounded exactly from integer sums.
 """
 
@@ -263,7 +263,7 @@ def prep_moments_from(facts: DataFrame) -> DataFrame:
 
 
 def prep_size_correlation_from(facts: DataFrame) -> DataFrame:
-    """Correlation from rounded moments, as the original script computes it.
+    """Correlation from rounded moments, as the legacy definition computes it.
 
     r = sum((x - ax) * (y - ay)) / ((n - 1) * stdev) with ax, ay and stdev the
     rounded values of ``prep_moments_from``. The sum over complete rows expands
@@ -327,7 +327,7 @@ def prep_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prep_size_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlation from rounded moments, as the original script computes it."""
+    """Correlation from rounded moments, as the legacy definition computes it."""
     return prep_size_correlation_from(order_prep_facts(spark, data_dir))
 
 

@@ -49,7 +49,7 @@ def order_features(co: DataFrame, ro: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline() -> Pipeline:
+def _estimator() -> Pipeline:
     encoder = OneHotEncoder(
         inputCols=["hour_of_day", "weekday"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"
     )
@@ -75,7 +75,7 @@ def train_cancellation_model(features: DataFrame) -> PipelineModel:
         ),
     ).persist()
     try:
-        return _pipeline().fit(weighted)
+        return _estimator().fit(weighted)
     finally:
         weighted.unpersist()
 

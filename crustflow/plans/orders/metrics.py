@@ -145,11 +145,11 @@ class OrderMetrics:
         )
 
     def changed_per_customer(self) -> DataFrame:
-        """Delivered pizzas carrying a change per customer, with the original modifier cleaning."""
+        """Delivered pizzas carrying a change per customer, with the legacy modifier cleaning."""
         return self._changed_pairs_per_customer()
 
     def change_split_per_customer(self) -> DataFrame:
-        """Changed delivered pizzas and, as originally computed, all other lines as unchanged."""
+        """Changed delivered pizzas and, by the legacy definition, all other lines as unchanged."""
         totals = self.lines_per_customer()
         return self._changed_pairs_per_customer().join(totals, "customer_id").select(
             "customer_id",
@@ -257,12 +257,12 @@ def lines_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered pizzas carrying a change per customer, with the original modifier cleaning."""
+    """Delivered pizzas carrying a change per customer, with the legacy modifier cleaning."""
     return OrderMetrics.from_dir(spark, data_dir).changed_per_customer()
 
 
 def change_split_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changed delivered pizzas and, as originally computed, all other lines as unchanged."""
+    """Changed delivered pizzas and, by the legacy definition, all other lines as unchanged."""
     return OrderMetrics.from_dir(spark, data_dir).change_split_per_customer()
 
 
@@ -296,7 +296,7 @@ def delivered_with_both_changes(spark: SparkSession, data_dir: str) -> DataFrame
     return OrderMetrics.from_dir(spark, data_dir).delivered_with_both_changes()
 
 
-# The order questions of the original script, in its order; the report job writes each.
+# The legacy order questions, in their usual order; the report job writes each.
 ORDER_METRIC_NAMES = (
     "pizzas_ordered",
     "orders_per_customer",

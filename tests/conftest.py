@@ -41,8 +41,8 @@ def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
-# The small sample of the original case study: 10 orders, 14 pizza lines,
-# 4 couriers, 2 pizzas and 12 toppings, with its placeholder spellings.
+# A ten-order sample with every placeholder spelling: 14 pizza lines,
+# 4 couriers, 2 pizzas and 12 toppings. Made up for the tests.
 SEED_TABLES = {
     "runners": [
         (1, dt.date(2021, 1, 1)),

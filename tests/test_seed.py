@@ -1,4 +1,4 @@
-"""Golden answers on the original case study's sample rows."""
+"""Golden answers on a ten-order sample worked out by hand."""
 
 from __future__ import annotations
 
