@@ -173,3 +173,26 @@ def test_minutes_do_not_depend_on_the_session_time_zone(spark):
         assert (row.gap, row.fold) == (20, 20)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_describe_columns_lists_stored_schema(spark, seed_dir):
+    rows = cleaning.describe_columns(spark, seed_dir).collect()
+    assert len(rows) == 20
+    got = {(r.table_name, r.column_name): (r.ordinal, r.data_type) for r in rows}
+    assert got[("customer_orders", "order_time")] == (6, "timestamp_ntz")
+    assert got[("runner_orders", "distance")] == (4, "string")
+    assert got[("runners", "registration_date")] == (2, "date")
+    assert {t for t, _ in got} == set(RAW_SCHEMAS)
+
+
+def test_load_copies_rows_unchanged(spark, data_root):
+    from collections import Counter
+
+    from crustflow.sources.tables import read_raw
+
+    folder = f"{data_root}/odd"
+    cleaning.load_raw_tables(spark, folder, namespace="round_trip")
+    for name in RAW_SCHEMAS:
+        stored = spark.table(f"round_trip.{name}")
+        assert stored.schema == RAW_SCHEMAS[name]
+        assert Counter(stored.collect()) == Counter(read_raw(spark, folder, name).collect())
