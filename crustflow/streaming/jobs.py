@@ -32,8 +32,6 @@ from crustflow.streaming.sinks import (
     write_batch,
 )
 
-FILE_PATH = "_source_file"
-
 
 def read_stream(
     spark: SparkSession,
@@ -63,14 +61,14 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 def _check_files(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Refuse a micro-batch holding a file whose stored schema differs from the declaration.
 
-    Only the file names of the batch reach the driver (bounded by the files
-    per trigger); rows stay on the executors.
+    The batch's file list comes from its plan (no pass over the rows), and
+    each file's footer is read on its own; rows stay on the executors.
     """
     declared = RAW_SCHEMAS[table]
-    for row in batch.select(FILE_PATH).distinct().collect():
-        problems = schema_problems(spark.read.parquet(row[0]).schema, declared)
+    for path in batch.inputFiles():
+        problems = schema_problems(spark.read.parquet(path).schema, declared)
         if problems:
-            raise SchemaMismatch(f"{row[0]}: " + "; ".join(problems))
+            raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
 def start_ingest_order_lines(
@@ -84,13 +82,11 @@ def start_ingest_order_lines(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every arriving order line unchanged to the lines table at ``target``."""
-    lines = read_stream(spark, source_dir, "customer_orders", file_glob, max_files_per_trigger).withColumn(
-        FILE_PATH, F.col("_metadata.file_path")
-    )
+    lines = read_stream(spark, source_dir, "customer_orders", file_glob, max_files_per_trigger)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         _check_files(batch.sparkSession, batch, "customer_orders")
-        write_batch(batch.drop(FILE_PATH), target, batch_id)
+        write_batch(batch, target, batch_id)
 
     writer = lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -131,8 +127,13 @@ def start_clean_runner_orders(
     rows = read_stream(spark, source_dir, "runner_orders", file_glob, max_files_per_trigger)
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(quarantined_deliveries(batch), quarantine_target, batch_id)
-        write_batch(clean_deliveries(batch), clean_target, batch_id)
+        # Both sinks read the same micro-batch, whose size the trigger bounds.
+        batch.persist()
+        try:
+            write_batch(quarantined_deliveries(batch), quarantine_target, batch_id)
+            write_batch(clean_deliveries(batch), clean_target, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(clean_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
