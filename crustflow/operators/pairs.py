@@ -40,14 +40,15 @@ def pair_join(
     return joined.withColumn(pairs, F.col(left_count) * F.col(right_count))
 
 
-def left_join_nonnull(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left outer join that keeps rows with a NULL ``key`` out of the shuffle.
-
-    A NULL key never matches, so those rows only need the right side's columns
-    as NULL. Joining them anyway would hash every one of them to the same
-    partition; routing them around the join keeps that partition from growing
-    with them.
+def left_join_nonnull(left: DataFrame, right: DataFrame, key: str, spread: int = 64) -> DataFrame:
+    """Left outer join that spreads rows with a NULL ``key`` over many partitions.
+
+    A NULL key never matches, but hash partitioning would send every such row
+    to one partition. Rows with a NULL key get a salt from a hash of the whole
+    row (the right side always has salt 0), so they scatter over ``spread``
+    partitions and still match nothing. Use it on a side whose NULL-key rows
+    are distinct, such as an aggregate, so the hash tells them apart.
     """
-    matched = left.filter(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.filter(F.col(key).isNull())
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(spread))).otherwise(F.lit(0))
+    salted = left.withColumn("_salt", salt)
+    return salted.join(right.withColumn("_salt", F.lit(0).cast("bigint")), [key, "_salt"], "left").drop("_salt")

@@ -38,21 +38,30 @@ def topping_junction(recipes: DataFrame) -> DataFrame:
     return list_to_junction(recipes, "pizza_id", "toppings", "topping_id")
 
 
+def modifier_items(lines: DataFrame) -> DataFrame:
+    """(order_id, pizza_id, kind, topping_id) for every id in a line's exclusions and extras.
+
+    Both lists are tagged and exploded together, so the lines are scanned once.
+    """
+    item_type = "array<struct<kind:string,topping_id:bigint>>"
+
+    def tagged(kind: str, column: str):
+        items = F.transform(id_items(F.col(column)), lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("topping_id")))
+        return F.coalesce(items, F.array().cast(item_type))
+
+    both = F.concat(tagged("exclusion", "exclusions"), tagged("extra", "extras"))
+    return lines.select("order_id", "pizza_id", F.inline(both))
+
+
 def modifier_toppings(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """One row per topping id named in a cleaned line's exclusions or extras, with its name.
 
-    Both lists are exploded next to the scan; the toppings table is a small
+    The lists are exploded next to the scan; the toppings table is a small
     fixed dimension, so the name lookup is a broadcast hash join and the plan
     has no shuffle. Ids missing from the toppings table keep a NULL name.
     """
-    items = [
-        lines.select(
-            "order_id", "pizza_id", F.lit(kind).alias("kind"), F.explode(id_items(F.col(column))).alias("topping_id")
-        )
-        for kind, column in (("exclusion", "exclusions"), ("extra", "extras"))
-    ]
     names = toppings.select("topping_id", "topping_name")
-    return items[0].unionByName(items[1]).join(names, "topping_id", "left").select(
+    return modifier_items(lines).join(names, "topping_id", "left").select(
         "order_id", "pizza_id", "kind", "topping_id", "topping_name"
     )
 

@@ -87,14 +87,16 @@ def parse_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
     are read as numbers rounded half away from zero, to whole kilometres (or to
     two decimals when ``lossless``) and whole minutes. A present value that
     cannot be read becomes NULL and its column is named in ``unreadable``.
+    Any further input columns are carried through unchanged.
 
     The work is split into stacked projections (present text, then parsed
     value, then flags); the optimizer keeps them apart rather than inlining a
     costly expression into each of its uses, so every text is trimmed, stripped
     and parsed once per row.
     """
+    carried = list(ro.columns)
     present = ro.select(
-        *DELIVERY_COLUMNS,
+        *carried,
         _present_text("pickup_time").alias("_pickup"),
         space_trim(remove_words(_present_text("distance"), DISTANCE_UNITS)).alias("_distance"),
         space_trim(remove_words(_present_text("duration"), DURATION_UNITS)).alias("_duration"),
@@ -104,7 +106,7 @@ def parse_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
     else:
         distance = parse_number("_distance", 0).try_cast("int")
     parsed = present.select(
-        *DELIVERY_COLUMNS,
+        *carried,
         "_pickup",
         "_distance",
         "_duration",
@@ -121,7 +123,7 @@ def parse_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
         lambda c: c.isNotNull(),
     )
     return parsed.select(
-        *DELIVERY_COLUMNS,
+        *carried,
         "pickup_time_clean",
         "distance_km",
         "duration_min",

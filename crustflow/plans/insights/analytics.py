@@ -41,41 +41,39 @@ def _delivery_status(ro: DataFrame) -> DataFrame:
 
 
 def daily_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, customers, pizzas and delivery outcomes per day of ordering."""
+    """Orders, customers, pizzas and delivery outcomes per day of ordering.
+
+    Lines are collapsed per (order, customer). Order-level facts (day,
+    delivery status, one marked row per order) are joined back to those rows,
+    so a single aggregation per day counts orders and outcomes on the marked
+    rows and distinct customers over all rows. The collapsed lines feed two
+    branches that need different columns, so the line table is scanned twice.
+    """
     raw = RawTables(spark, data_dir)
     lines = raw.customer_orders.filter(F.col("order_id").isNotNull())
-    orders = lines.groupBy("order_id").agg(
-        F.to_date(F.min("order_time")).alias("order_date"),
-        F.count("pizza_id").alias("pizzas"),
-    ).filter(F.col("order_date").isNotNull())
-    status = _delivery_status(raw.runner_orders)
-    per_day = (
-        orders.join(status, "order_id", "left")
-        .groupBy("order_date")
+    per_customer = lines.groupBy("order_id", "customer_id").agg(
+        F.min("order_time").alias("t"), F.count("pizza_id").alias("p")
+    )
+    orders = (
+        per_customer.groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("pizzas").alias("pizzas"),
-            F.count_if(F.col("delivered")).alias("delivered_orders"),
-            F.count_if(~F.col("delivered")).alias("cancelled_orders"),
-            F.count_if(F.col("delivered").isNull()).alias("not_dispatched"),
+            F.to_date(F.min("t")).alias("order_date"),
+            F.min("customer_id").alias("first_customer"),
         )
+        .filter(F.col("order_date").isNotNull())
+        .join(_delivery_status(raw.runner_orders), "order_id", "left")
     )
-    customers = (
-        lines.filter(F.col("customer_id").isNotNull())
-        .select("order_id", "customer_id")
-        .distinct()
-        .join(orders.select("order_id", "order_date"), "order_id")
-        .groupBy("order_date")
-        .agg(F.count_distinct("customer_id").alias("customers"))
+    rows = per_customer.join(orders, "order_id").withColumn(
+        "first", F.col("customer_id").eqNullSafe(F.col("first_customer"))
     )
-    return per_day.join(customers, "order_date", "left").select(
-        "order_date",
-        "orders",
-        F.coalesce("customers", F.lit(0)).alias("customers"),
-        "pizzas",
-        "delivered_orders",
-        "cancelled_orders",
-        "not_dispatched",
+    first, delivered = F.col("first"), F.col("delivered")
+    return rows.groupBy("order_date").agg(
+        F.count_if(first).alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("p").alias("pizzas"),
+        F.count_if(first & delivered).alias("delivered_orders"),
+        F.count_if(first & ~delivered).alias("cancelled_orders"),
+        F.count_if(first & delivered.isNull()).alias("not_dispatched"),
     )
 
 

@@ -149,9 +149,26 @@ class OrderMetrics:
         return self._changed_pairs_per_customer()
 
     def change_split_per_customer(self) -> DataFrame:
-        """Changed delivered pizzas and, by the legacy definition, all other lines as unchanged."""
-        totals = self.lines_per_customer()
-        return self._changed_pairs_per_customer().join(totals, "customer_id").select(
+        """Changed delivered pizzas and, by the legacy definition, all other lines as unchanged.
+
+        One pass over the lines: each (order, customer) carries its line count
+        and changed-line count, a left join adds the order's delivered rows, and
+        one aggregation per customer yields both figures.
+        """
+        per_order = clean_order_lines(self._lines()).groupBy("order_id", "customer_id").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(has_change()).alias("changed"),
+        )
+        per_customer = (
+            per_order.join(self._delivered_rows_per_order(), "order_id", "left")
+            .groupBy("customer_id")
+            .agg(
+                F.sum(F.col("changed") * F.coalesce(F.col("m"), F.lit(0))).alias("changes_count"),
+                F.sum("lines").alias("total_orders"),
+                F.max(F.col("m").isNotNull()).alias("has_pairs"),
+            )
+        )
+        return per_customer.filter(F.col("customer_id").isNotNull() & F.col("has_pairs")).select(
             "customer_id",
             "changes_count",
             (F.col("total_orders") - F.col("changes_count")).alias("not_changed_count"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crustflow.functions.text import is_blank, is_null_text
 from crustflow.functions.time import whole_minutes_between
 from crustflow.operators.cleaning import id_items
+from crustflow.plans.cleaning.jobs import modifier_items
 from crustflow.plans.cleaning.rules import (
     clean_deliveries,
     clean_order_lines_lossless,
@@ -133,39 +134,53 @@ def unknown_pizza_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_topping_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topping ids in recipes, exclusions or extras that match no toppings row."""
     raw = RawTables(spark, data_dir)
-    lines = clean_order_lines_lossless(raw.customer_orders)
-    items = {
-        "recipe": raw.pizza_recipes.select(F.explode(id_items(F.col("toppings"))).alias("topping_id")),
-        "exclusion": lines.select(F.explode(id_items(F.col("exclusions"))).alias("topping_id")),
-        "extra": lines.select(F.explode(id_items(F.col("extras"))).alias("topping_id")),
-    }
+    recipe_items = raw.pizza_recipes.select(
+        F.lit("recipe").alias("source"), F.explode(id_items(F.col("toppings"))).alias("topping_id")
+    )
+    line_items = modifier_items(clean_order_lines_lossless(raw.customer_orders)).select(
+        F.col("kind").alias("source"), "topping_id"
+    )
     known = raw.pizza_toppings.select("topping_id")
-    parts = [
-        df.groupBy("topping_id")
+    return (
+        recipe_items.unionByName(line_items)
+        .groupBy("source", "topping_id")
         .agg(F.count(F.lit(1)).alias("item_count"))
         .join(known, "topping_id", "left_anti")
-        .select(F.lit(source).alias("source"), "topping_id", "item_count")
-        for source, df in items.items()
-    ]
-    return functools.reduce(DataFrame.unionByName, parts)
+        .select("source", "topping_id", "item_count")
+    )
 
 
 def repeated_runner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders with several delivery rows: plain copies versus rows that disagree once cleaned."""
+    """Orders with several delivery rows: plain copies versus rows that disagree once cleaned.
+
+    Rows are first collapsed to distinct raw rows per order with their copy
+    count (copies of a hot row shrink map-side); cleaning is a function of the
+    raw row, so the distinct cleaned rows are counted from those, with one scan
+    and one parse per distinct raw row.
+    """
     ro = RawTables(spark, data_dir).runner_orders.filter(F.col("order_id").isNotNull())
-    clean = clean_deliveries(ro, lossless=True)
-    raw_key = F.struct(*ro.columns)
-    clean_key = F.struct(*clean.columns)
+    distinct_raw = ro.groupBy(*ro.columns).agg(F.count(F.lit(1)).alias("copies"))
+    parsed = parse_deliveries(distinct_raw, lossless=True).select(
+        "order_id",
+        "copies",
+        F.struct(
+            "runner_id",
+            F.col("pickup_time_clean").alias("pickup_time"),
+            "distance_km",
+            "duration_min",
+            F.col("cancellation_clean").alias("cancellation"),
+        ).alias("clean_row"),
+    )
     # count_distinct skips NULL inputs, but a struct of NULL fields is itself
     # non-null, so rows that differ only in NULLs compare as equal.
-    per_order_raw = ro.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_distinct(raw_key).alias("distinct_raw")
-    )
-    per_order_clean = clean.groupBy("order_id").agg(F.count_distinct(clean_key).alias("distinct_clean"))
     return (
-        per_order_raw.filter(F.col("raw_rows") >= 2)
-        .join(per_order_clean, "order_id")
-        .select("order_id", "raw_rows", "distinct_raw", "distinct_clean")
+        parsed.groupBy("order_id")
+        .agg(
+            F.sum("copies").alias("raw_rows"),
+            F.count(F.lit(1)).alias("distinct_raw"),
+            F.count_distinct("clean_row").alias("distinct_clean"),
+        )
+        .filter(F.col("raw_rows") >= 2)
     )
 
 
