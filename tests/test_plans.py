@@ -54,3 +54,23 @@ def test_delivered_pairs_are_aggregated_before_the_join(spark, data_root):
     # both sides of the order join are partial aggregates, never raw line x row pairs
     assert physical.count("HashAggregate") >= 6
     assert "PushedFilters: [IsNotNull(order_id)" in text
+
+
+# The collapsed lines of the daily KPIs feed two branches that need different columns.
+SCANNED_TWICE = {("daily_order_kpis", "customer_orders")}
+FACT_TABLES = ("customer_orders", "runner_orders", "runners")
+
+
+@pytest.mark.parametrize("name", sorted(set(PAIRS) - SKIP))
+def test_fact_tables_are_scanned_once(spark, data_root, name):
+    import re
+    from collections import Counter
+
+    job, _ = PAIRS[name]
+    if name.endswith("_report") or name in {"load_raw_tables", "refresh_clean_tables"}:
+        pytest.skip("writes several tables, each from its own scan")
+    text = plan_text(job(spark, os.path.join(data_root, "sf0.001")))
+    scans = Counter(re.findall(r"InMemoryFileIndex \[[^\]]*/(\w+)\.parquet\]", text))
+    for table in FACT_TABLES:
+        allowed = 2 if (name, table) in SCANNED_TWICE else 1
+        assert scans[table] <= allowed, (table, scans)
