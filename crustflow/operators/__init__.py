@@ -3,7 +3,7 @@
 from crustflow.operators.cleaning import (
     blank_to_null,
     find_blank_rows,
-    id_items,
+    explode_ids,
     list_positions,
     list_to_junction,
     rename_columns,
@@ -21,7 +21,7 @@ __all__ = [
     "blank_to_null",
     "counted",
     "find_blank_rows",
-    "id_items",
+    "explode_ids",
     "left_join_nonnull",
     "linear_fit",
     "list_positions",

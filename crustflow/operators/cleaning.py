@@ -76,22 +76,27 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
 
 
-def id_items(list_text: Column) -> Column:
-    """The ids of a comma list, as an array of BIGINT.
+def explode_ids(
+    df: DataFrame, list_column: str, id_name: str = "topping_id", keep: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per id in a comma list, next to the ``keep`` columns.
 
     Items are split at every comma and stripped of outer spaces; empty items
-    and items that are not made only of digits are dropped. Repeats are kept.
+    and items that are not made only of digits are dropped; repeats are kept.
+    A NULL or empty list gives no rows. The split is a generator followed by
+    plain filters, so it runs in generated code next to the scan.
     """
-    items = F.transform(F.split(list_text, ","), lambda s: F.trim(s))
-    digits = F.filter(items, lambda s: s.rlike(DIGITS_ONLY))
-    return F.filter(F.transform(digits, lambda s: s.try_cast("bigint")), lambda v: v.isNotNull())
+    items = df.select(*keep, F.explode(F.split(F.col(list_column), ",")).alias("_item"))
+    item = F.trim(F.col("_item"))
+    ids = items.filter(item.rlike(DIGITS_ONLY)).select(*keep, item.try_cast("bigint").alias(id_name))
+    return ids.filter(F.col(id_name).isNotNull())
 
 
 def list_to_junction(
     df: DataFrame, key: str, list_column: str, id_name: str = "topping_id"
 ) -> DataFrame:
     """One ``(key, id)`` row per id in a comma list; NULL or empty lists give none."""
-    return df.select(F.col(key), F.explode(id_items(F.col(list_column))).alias(id_name))
+    return explode_ids(df, list_column, id_name, [key])
 
 
 def list_positions(

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from crustflow.operators.cleaning import find_blank_rows as blank_rows_of
 from crustflow.operators.cleaning import list_positions as positions_of
-from crustflow.operators.cleaning import id_items, list_to_junction
+from crustflow.operators.cleaning import explode_ids, list_to_junction
 from crustflow.plans.cleaning.rules import (
     clean_deliveries,
     clean_order_lines,
@@ -41,16 +41,20 @@ def topping_junction(recipes: DataFrame) -> DataFrame:
 def modifier_items(lines: DataFrame) -> DataFrame:
     """(order_id, pizza_id, kind, topping_id) for every id in a line's exclusions and extras.
 
-    Both lists are tagged and exploded together, so the lines are scanned once.
+    Each line first yields its two lists tagged with their kind, then the lists
+    are split into ids, so the lines are scanned once.
     """
-    item_type = "array<struct<kind:string,topping_id:bigint>>"
-
-    def tagged(kind: str, column: str):
-        items = F.transform(id_items(F.col(column)), lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("topping_id")))
-        return F.coalesce(items, F.array().cast(item_type))
-
-    both = F.concat(tagged("exclusion", "exclusions"), tagged("extra", "extras"))
-    return lines.select("order_id", "pizza_id", F.inline(both))
+    lists = lines.select(
+        "order_id",
+        "pizza_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("exclusion").alias("kind"), F.col("exclusions").alias("ids")),
+                F.struct(F.lit("extra").alias("kind"), F.col("extras").alias("ids")),
+            )
+        ),
+    )
+    return explode_ids(lists, "ids", "topping_id", ["order_id", "pizza_id", "kind"])
 
 
 def modifier_toppings(lines: DataFrame, toppings: DataFrame) -> DataFrame:

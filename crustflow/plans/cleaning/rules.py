@@ -114,13 +114,12 @@ def parse_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
         distance.alias("distance_km"),
         parse_number("_duration", 0).try_cast("int").alias("duration_min"),
     )
-    unreadable = F.filter(
+    unreadable = F.array_compact(
         F.array(
             F.when(F.col("_pickup").isNotNull() & F.col("pickup_time_clean").isNull(), F.lit("pickup_time")),
             F.when(F.col("_distance").isNotNull() & F.col("distance_km").isNull(), F.lit("distance")),
             F.when(F.col("_duration").isNotNull() & F.col("duration_min").isNull(), F.lit("duration")),
-        ),
-        lambda c: c.isNotNull(),
+        )
     )
     return parsed.select(
         *carried,

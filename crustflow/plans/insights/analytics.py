@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crustflow.functions.numeric import exact_ratio
 from crustflow.functions.text import space_trim
 from crustflow.functions.time import iso_weekday, monday_week_start, whole_minutes_between
-from crustflow.operators.cleaning import id_items
+from crustflow.operators.cleaning import explode_ids
 from crustflow.operators.pairs import left_join_nonnull
 from crustflow.operators.stats import linear_fit
 from crustflow.plans.cleaning.rules import (
@@ -270,7 +270,7 @@ def recipe_toppings_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recipe's distinct toppings by name (ordered by id) and its count of unknown ids."""
     raw = RawTables(spark, data_dir)
     recipes = raw.pizza_recipes.filter(F.col("pizza_id").isNotNull())
-    items = recipes.select("pizza_id", F.explode_outer(id_items(F.col("toppings"))).alias("topping_id")).distinct()
+    items = explode_ids(recipes, "toppings", "topping_id", ["pizza_id"]).distinct()
     names = raw.pizza_toppings.filter(F.col("topping_id").isNotNull()).groupBy("topping_id").agg(
         F.min("topping_name").alias("topping_name"), F.lit(True).alias("known")
     )
@@ -288,11 +288,16 @@ def recipe_toppings_named(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("topping_id").isNotNull() & ~known).alias("unknown_ids"),
         )
     )
-    return per_pizza.join(menu, "pizza_id", "left").select(
-        "pizza_id",
-        "pizza_name",
-        F.array_join(F.transform("named", lambda s: s["topping_name"]), ", ").alias("toppings"),
-        "unknown_ids",
+    pizzas = recipes.select("pizza_id").distinct()
+    return (
+        pizzas.join(per_pizza, "pizza_id", "left")
+        .join(menu, "pizza_id", "left")
+        .select(
+            "pizza_id",
+            "pizza_name",
+            F.coalesce(F.array_join("named.topping_name", ", "), F.lit("")).alias("toppings"),
+            F.coalesce("unknown_ids", F.lit(0)).alias("unknown_ids"),
+        )
     )
 
 

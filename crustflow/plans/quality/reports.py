@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crustflow.functions.text import is_blank, is_null_text
 from crustflow.functions.time import whole_minutes_between
-from crustflow.operators.cleaning import id_items
+from crustflow.operators.cleaning import explode_ids
 from crustflow.plans.cleaning.jobs import modifier_items
 from crustflow.plans.cleaning.rules import (
     clean_deliveries,
@@ -134,9 +134,7 @@ def unknown_pizza_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_topping_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topping ids in recipes, exclusions or extras that match no toppings row."""
     raw = RawTables(spark, data_dir)
-    recipe_items = raw.pizza_recipes.select(
-        F.lit("recipe").alias("source"), F.explode(id_items(F.col("toppings"))).alias("topping_id")
-    )
+    recipe_items = explode_ids(raw.pizza_recipes, "toppings").select(F.lit("recipe").alias("source"), "topping_id")
     line_items = modifier_items(clean_order_lines_lossless(raw.customer_orders)).select(
         F.col("kind").alias("source"), "topping_id"
     )
