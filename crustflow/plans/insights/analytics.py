@@ -176,6 +176,12 @@ def order_fulfilment_frame(co: DataFrame, ro: DataFrame) -> DataFrame:
     )
 
 
+def order_fulfilment_frame_for(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-order fact rows of a data folder, without storing them."""
+    raw = RawTables(spark, data_dir)
+    return order_fulfilment_frame(raw.customer_orders, raw.runner_orders)
+
+
 def order_fulfilment_facts(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Write the per-order fact table (replacing any earlier one) and return it."""
     raw = RawTables(spark, data_dir)
