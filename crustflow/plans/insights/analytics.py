@@ -319,3 +319,43 @@ def duration_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_fit(
         points, "distance_km", "duration_min", ("slope_min_per_km", "intercept_min", "r_squared", "n")
     )
+
+
+def courier_utilisation_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and minutes on the road per courier and clock hour of pickup, for shift planning.
+
+    Delivered rows (cleaned keeping fractional kilometres) that are equal in
+    every cleaned column count once, so re-exports do not inflate a courier's
+    hours. One row per (courier, hour 0-23) with at least one delivery.
+    """
+    rows = clean_deliveries(RawTables(spark, data_dir).runner_orders, lossless=True).distinct()
+    kept = rows.filter(
+        F.col("runner_id").isNotNull() & F.col("cancellation").isNull() & F.col("pickup_time").isNotNull()
+    )
+    return kept.groupBy("runner_id", F.hour("pickup_time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("duration_min").cast("bigint").alias("total_minutes"),
+        exact_ratio(F.sum("duration_min"), F.count("duration_min")).alias("avg_duration_minutes"),
+    )
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of first order, and how many of them order in each later month.
+
+    Lines are reduced to distinct (customer, calendar month) pairs first, so a
+    customer, however many lines, contributes one row per month it ordered in.
+    months_since_first is 0 for the first month.
+    """
+    co = RawTables(spark, data_dir).customer_orders.filter(
+        F.col("customer_id").isNotNull() & F.col("order_time").isNotNull()
+    )
+    months = co.select("customer_id", F.trunc(F.to_date("order_time"), "month").alias("month")).distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    return (
+        months.join(first, "customer_id")
+        .groupBy(
+            F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+            F.months_between("month", "cohort").cast("int").alias("months_since_first"),
+        )
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )

@@ -193,3 +193,29 @@ DURATION_DISTANCE_FIT = (
         where="cancellation IS NULL",
     )
 )
+
+COURIER_UTILISATION_BY_HOUR = f"""
+WITH {clean_deliveries_ctes(lossless=True)},
+rows AS (
+  SELECT DISTINCT order_id, runner_id, pickup_time, distance_km, duration_min, cancellation FROM clean_ro
+)
+SELECT runner_id, CAST(hour(pickup_time) AS INTEGER) AS hour_of_day, CAST(count(*) AS BIGINT) AS deliveries,
+  CAST(sum(duration_min) AS BIGINT) AS total_minutes,
+  {exact_round2('sum(duration_min)', 'count(duration_min)')} AS avg_duration_minutes
+FROM rows
+WHERE runner_id IS NOT NULL AND cancellation IS NULL AND pickup_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CUSTOMER_RETENTION_COHORTS = """
+WITH months AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', order_time) AS DATE) AS month
+  FROM customer_orders WHERE customer_id IS NOT NULL AND order_time IS NOT NULL
+),
+first AS (SELECT customer_id, min(month) AS cohort FROM months GROUP BY customer_id)
+SELECT strftime(f.cohort, '%Y-%m') AS cohort_month,
+  CAST(date_diff('month', f.cohort, m.month) AS INTEGER) AS months_since_first,
+  CAST(count(*) AS BIGINT) AS customers
+FROM months m JOIN first f ON m.customer_id = f.customer_id
+GROUP BY 1, 2
+"""
