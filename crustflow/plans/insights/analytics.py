@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crustflow.functions.numeric import exact_ratio
 from crustflow.functions.text import space_trim
@@ -43,29 +44,30 @@ def _delivery_status(ro: DataFrame) -> DataFrame:
 def daily_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers, pizzas and delivery outcomes per day of ordering.
 
-    Lines are collapsed per (order, customer). Order-level facts (day,
-    delivery status, one marked row per order) are joined back to those rows,
-    so a single aggregation per day counts orders and outcomes on the marked
-    rows and distinct customers over all rows. The collapsed lines feed two
-    branches that need different columns, so the line table is scanned twice.
+    Lines are collapsed per (order, customer) map-side first. A window over
+    each order's collapsed rows then gives the order's day and marks one row
+    per order, so one aggregation per day counts orders and outcomes on the
+    marked rows and distinct customers over all rows. The window's order_id
+    partitioning also serves the join to delivery status, and the line table
+    is scanned once.
     """
     raw = RawTables(spark, data_dir)
     lines = raw.customer_orders.filter(F.col("order_id").isNotNull())
     per_customer = lines.groupBy("order_id", "customer_id").agg(
         F.min("order_time").alias("t"), F.count("pizza_id").alias("p")
     )
-    orders = (
-        per_customer.groupBy("order_id")
-        .agg(
-            F.to_date(F.min("t")).alias("order_date"),
-            F.min("customer_id").alias("first_customer"),
+    order = Window.partitionBy("order_id")
+    rows = (
+        per_customer.select(
+            "order_id",
+            "customer_id",
+            "p",
+            F.to_date(F.min("t").over(order)).alias("order_date"),
+            F.col("customer_id").eqNullSafe(F.min("customer_id").over(order)).alias("first"),
         )
         .filter(F.col("order_date").isNotNull())
         .join(_delivery_status(raw.runner_orders), "order_id", "left")
     )
-    rows = per_customer.join(orders, "order_id").withColumn(
-        "first", F.col("customer_id").eqNullSafe(F.col("first_customer"))
-    )
     first, delivered = F.col("first"), F.col("delivered")
     return rows.groupBy("order_date").agg(
         F.count_if(first).alias("orders"),
@@ -343,16 +345,17 @@ def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by month of first order, and how many of them order in each later month.
 
     Lines are reduced to distinct (customer, calendar month) pairs first, so a
-    customer, however many lines, contributes one row per month it ordered in.
-    months_since_first is 0 for the first month.
+    customer, however many lines, contributes one row per month it ordered in;
+    a window over those few rows per customer gives its first month without a
+    second read. months_since_first is 0 for the first month.
     """
     co = RawTables(spark, data_dir).customer_orders.filter(
         F.col("customer_id").isNotNull() & F.col("order_time").isNotNull()
     )
     months = co.select("customer_id", F.trunc(F.to_date("order_time"), "month").alias("month")).distinct()
-    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
     return (
-        months.join(first, "customer_id")
+        months.select("month", cohort.alias("cohort"))
         .groupBy(
             F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
             F.months_between("month", "cohort").cast("int").alias("months_since_first"),

@@ -56,8 +56,6 @@ def test_delivered_pairs_are_aggregated_before_the_join(spark, data_root):
     assert "PushedFilters: [IsNotNull(order_id)" in text
 
 
-# The collapsed lines of the daily KPIs feed two branches that need different columns.
-SCANNED_TWICE = {("daily_order_kpis", "customer_orders")}
 FACT_TABLES = ("customer_orders", "runner_orders", "runners")
 
 
@@ -72,5 +70,4 @@ def test_fact_tables_are_scanned_once(spark, data_root, name):
     text = plan_text(job(spark, os.path.join(data_root, "sf0.001")))
     scans = Counter(re.findall(r"InMemoryFileIndex \[[^\]]*/(\w+)\.parquet\]", text))
     for table in FACT_TABLES:
-        allowed = 2 if (name, table) in SCANNED_TWICE else 1
-        assert scans[table] <= allowed, (table, scans)
+        assert scans[table] <= 1, (table, scans)
