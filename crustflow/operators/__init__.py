@@ -14,7 +14,7 @@ from crustflow.operators.cleaning import (
     update_where,
 )
 from crustflow.operators.pairs import counted, left_join_nonnull, pair_join
-from crustflow.operators.stats import attach_global_stats, linear_fit, pearson
+from crustflow.operators.stats import attach_global_stats, linear_fit, pearson, top_k_counts
 
 __all__ = [
     "attach_global_stats",
@@ -28,6 +28,7 @@ __all__ = [
     "list_to_junction",
     "pair_join",
     "pearson",
+    "top_k_counts",
     "rename_columns",
     "retype_datetime",
     "retype_number",

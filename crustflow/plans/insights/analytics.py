@@ -18,7 +18,7 @@ from crustflow.functions.text import space_trim
 from crustflow.functions.time import iso_weekday, monday_week_start, whole_minutes_between
 from crustflow.operators.cleaning import explode_ids
 from crustflow.operators.pairs import left_join_nonnull
-from crustflow.operators.stats import linear_fit
+from crustflow.operators.stats import linear_fit, top_k_counts
 from crustflow.plans.cleaning.rules import (
     clean_deliveries,
     clean_order_lines_lossless,
@@ -239,15 +239,16 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
 def approx_top_customers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` customers ordering the most pizzas, largest first.
 
-    Counts are combined map-side, so each task ships one partial count per
-    customer it saw; the top ``k`` is then taken per partition and merged
-    without sorting the whole customer table.
+    Pizzas are lines with a customer and a pizza. A frequent-items summary
+    finds the heavy customers and only those are counted (``top_k_counts``),
+    so the customer table is not grouped in full when a few accounts stand
+    out; when none holds more than 0.01% of the lines, every customer is
+    counted map-side and the top ``k`` taken from that.
     """
     co = RawTables(spark, data_dir).customer_orders.filter(
         F.col("customer_id").isNotNull() & F.col("pizza_id").isNotNull()
     )
-    counts = co.groupBy("customer_id").agg(F.count(F.lit(1)).cast("double").alias("approx_pizzas"))
-    return counts.orderBy(F.desc("approx_pizzas"), F.asc("customer_id")).limit(k)
+    return top_k_counts(co, "customer_id", k, alias="approx_pizzas")
 
 
 def prep_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

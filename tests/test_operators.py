@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from crustflow.operators import (
     retype_number,
     sentinel_to_null,
     strip_units,
+    top_k_counts,
 )
 from crustflow.sources.catalog import append_rows, replace_table
 
@@ -68,3 +70,32 @@ def test_append_rows_by_name_with_coercion(spark):
     extra = spark.createDataFrame([("2021-01-03", "2")], "registration_date string, runner_id string")
     table = append_rows(extra, "appended_runners", "operator_tests")
     assert sorted(table.collect()) == [(1, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 3))]
+
+
+def _brute_top(keys, k):
+    counts = Counter(x for x in keys if x is not None)
+    return [(x, float(n)) for x, n in sorted(counts.items(), key=lambda t: (-t[1], t[0]))[:k]]
+
+
+def test_top_k_counts_finds_heavy_keys_spread_over_partitions(spark):
+    # one key holds a third of the rows, a few more are heavy, a long tail of
+    # singletons, NULL keys and two heavy keys tied on their count
+    keys = [7] * 3000 + [11] * 400 + [12] * 400 + [13] * 250 + list(range(1000, 5500)) + [None] * 300
+    df = spark.createDataFrame([(x,) for x in keys], "c bigint").repartition(16)
+    got = top_k_counts(df, "c", 4, alias="n", counters=50)
+    assert [(r.c, r.n) for r in got.collect()] == _brute_top(keys, 4)
+    assert got.schema.simpleString() == "struct<c:bigint,n:double>"
+
+
+def test_top_k_counts_without_frequent_keys_counts_every_key(spark):
+    keys = [x % 700 for x in range(7000)] + [3, 3, None]
+    df = spark.createDataFrame([(x,) for x in keys], "c bigint").repartition(8)
+    got = top_k_counts(df, "c", 5, counters=20)
+    assert [(r.c, r["count"]) for r in got.collect()] == _brute_top(keys, 5)
+
+
+def test_top_k_counts_with_fewer_keys_than_k(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "c string")
+    assert [(r.c, r["count"]) for r in top_k_counts(df, "c", 20).collect()] == [("a", 2.0), ("b", 1.0)]
+    empty = spark.createDataFrame([], "c string")
+    assert top_k_counts(empty, "c", 3).collect() == []
