@@ -3,7 +3,8 @@ speeds and success rates.
 
 ``DeliveryMetrics`` holds the raw courier, delivery and order-line tables of
 one run. Delivery rows are cleaned in the same plan (a projection next to the
-scan). Averages that the legacy definitions take over joined pairs are
+scan), or read from ``cleaned`` when a job has stored them once for several
+metrics. Averages that the legacy definitions take over joined pairs are
 computed from pre-aggregated sides and rounded exactly from integer sums.
 """
 
@@ -34,6 +35,7 @@ class DeliveryMetrics:
     runners: DataFrame
     runner_orders: DataFrame
     customer_orders: DataFrame
+    cleaned: DataFrame | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> DeliveryMetrics:
@@ -43,6 +45,9 @@ class DeliveryMetrics:
     # ---- shared building blocks -------------------------------------------------
 
     def clean(self, lossless: bool = False) -> DataFrame:
+        """Delivery rows under the default (or lossless) rules; the stored ``cleaned`` rows when given."""
+        if self.cleaned is not None and not lossless:
+            return self.cleaned
         return clean_deliveries(self.runner_orders, lossless)
 
     def _lines(self) -> DataFrame:

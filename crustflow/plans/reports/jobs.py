@@ -6,6 +6,8 @@ run's table, and the job returns (metric, row_count) per table written.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crustflow.plans.deliveries.metrics import (
@@ -17,6 +19,9 @@ from crustflow.plans.deliveries.metrics import (
 from crustflow.plans.orders.metrics import ORDER_METRIC_NAMES, OrderMetrics
 from crustflow.sources.catalog import DEFAULT_NAMESPACE, replace_table, replace_tables, row_count_frame
 
+# Cleaned delivery rows shared by the courier metrics of one report run.
+STAGED_DELIVERIES = "report_clean_deliveries"
+
 # The courier and delivery questions, in the order the report computes them.
 RUNNER_METRIC_NAMES = (
     "signups_by_week",
@@ -45,11 +50,15 @@ def order_metrics_report(spark: SparkSession, data_dir: str, namespace: str = DE
 def runner_metrics_report(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Write the thirteen courier and delivery metrics as tables; return (metric, row_count).
 
-    The per-order preparation facts are written first and the three statistics
-    that follow read the stored table, so their plans start from it instead of
-    recomputing the join.
+    The delivery text is parsed once: the cleaned rows are stored as a staging
+    table and every metric that needs them reads its typed columns, instead of
+    each scanning and parsing the raw text again. The per-order preparation
+    facts are written next and the three statistics that follow read that
+    stored table, so their plans start from it instead of recomputing the join.
+    Both stored tables also bound what a lost executor has to recompute.
     """
     metrics = DeliveryMetrics.from_dir(spark, data_dir)
+    metrics = replace(metrics, cleaned=replace_table(metrics.clean(), STAGED_DELIVERIES, namespace))
     facts = replace_table(metrics.order_prep_facts(), "order_prep_facts", namespace)
     frames = {
         "signups_by_week": metrics.signups_by_week,
