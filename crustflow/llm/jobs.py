@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustflow.llm.bpe import decode_documents, encode_documents
+from crustflow.llm.embeddings import near_duplicate_vectors
 from crustflow.llm.line_quality import LineModel, score_quality, train_on
 from crustflow.llm.mixing import mix_sources
 from crustflow.llm.outliers import reject_outliers, text_statistics
+from crustflow.llm.passages import remove_repeats
 from crustflow.llm.pii import BASE_KINDS, find_personal_data
 from crustflow.llm.simhash import fingerprints, near_duplicates
 from crustflow.llm.support import read_table, word_count
@@ -111,3 +113,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing every repeated string of 200 bytes takes from each document and leaves of it."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), length=200)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda acc, r: acc + r["end"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding; the smallest id of a group is kept."""
+    found = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), cosine_at_least=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

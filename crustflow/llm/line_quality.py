@@ -14,9 +14,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from crustflow.llm.support import column
 
@@ -173,13 +174,21 @@ def train_on(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS)
 
 def score_quality(docs: DataFrame, model: LineModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, score) of every whole text, 0 to 1, higher for better. NULL counts as empty, which is one empty line."""
+    score = _scorer(model)
+    return docs.select(column(docs, doc_id).alias("doc_id"), score(column(docs, text)).alias("score"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                scores = model.score([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    rows = docs.select(column(docs, doc_id).alias("doc_id"), column(docs, text).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+def keep_good(docs: DataFrame, model: LineModel, threshold: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores ``threshold`` or more."""
+    return docs.filter(_scorer(model)(column(docs, text)) >= threshold)
+
+
+def _scorer(model: LineModel):
+    @pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            filled = ["" if t is None else t for t in texts]
+            parts = [model.score(filled[at : at + TEXTS_AT_ONCE]) for at in range(0, len(filled), TEXTS_AT_ONCE)]
+            yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+
+    return score

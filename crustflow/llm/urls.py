@@ -23,77 +23,90 @@ from crustflow.llm.support import column
 
 FEATURES = 1 << 15
 GRAMS = (3, 4, 5)
+#: Weight of a part's n-grams; hosts say more than paths.
+PARTS = {"h": 1.0, "p": 0.4}
+#: Log-odds of block for an address that shows nothing known.
+PRIOR = -1.0
 
 # Made-up addresses with the verdict an editor would give; block covers spam, scams, piracy and adult sites.
 LABELLED_URLS = """
-block http://cheap-pills.example.com/offer/1
-block http://www.cheap-meds.example.net/buy
+block http://cheap-pills.example.com/de/37
+block http://www.cheap-meds.example.net/fr/74
 block https://best-pills-online.example.org/en/12
-block https://pharmacy-discount.example.com/no-prescription
-block http://spam-farm.example.net/en/4
+block https://pharmacy-discount.example.com/en/148
+block http://spam-farm.example.net/de/185
 block https://link-farm.example.com/page/77
-block http://seo-spam.example.org/de/90
-block http://click-farm.example.org/go
+block http://seo-spam.example.org/es/259
+block http://click-farm.example.org/en/296
 block https://free-casino-bonus.example.com/slots
-block http://casino-win.example.net/play
-block http://online-poker-cash.example.org/join
+block http://casino-win.example.net/fr/370
+block http://online-poker-cash.example.org/es/407
 block http://bet-and-win.example.com/odds/free
-block https://hot-singles.example.net/chat
-block http://adult-cams.example.com/live
+block https://hot-singles.example.net/de/481
+block http://adult-cams.example.com/fr/518
 block http://xxx-videos.example.org/free
-block http://porn-tube.example.net/watch/9
-block http://free-movies-hd.example.com/stream
+block http://porn-tube.example.net/en/592
+block http://free-movies-hd.example.com/de/629
 block http://warez-download.example.org/crack/3
-block https://torrent-keygen.example.net/serial
-block http://cracked-software.example.com/full-version
+block https://torrent-keygen.example.net/es/703
+block http://cracked-software.example.com/en/740
 block http://payday-loans-fast.example.com/apply
-block http://quick-cash-loans.example.net/now
-block https://get-rich-quick.example.org/secret
+block http://quick-cash-loans.example.net/fr/814
+block https://get-rich-quick.example.org/es/851
 block http://make-money-online.example.com/en/5
-block http://crypto-doubler.example.net/invest
-block http://replica-watches.example.com/sale
+block http://crypto-doubler.example.net/de/25
+block http://replica-watches.example.com/fr/62
 block https://cheap-handbags.example.org/outlet
-block http://weight-loss-miracle.example.net/pills
-block http://fake-diploma.example.com/buy
+block http://weight-loss-miracle.example.net/en/136
+block http://fake-diploma.example.com/de/173
 block http://free-gift-cards.example.org/claim
-block http://you-won-prize.example.net/claim
-block http://verify-account-login.example.com/secure
+block http://you-won-prize.example.net/es/247
+block http://verify-account-login.example.com/en/284
 block http://ads-server.example.net/click
-block https://ad-tracker.example.com/pixel/8
-block http://free-bets.example.org/today
+block https://ad-tracker.example.com/fr/358
+block http://free-bets.example.org/es/395
 block https://adult-dating.example.net/join
-allow https://www.example.com/en/about
-allow http://blog.example.org/en/2019/garden
+allow https://www.example.com/de/37
+allow http://blog.example.org/fr/74
 allow https://news.example.net/fr/politique/44
-allow http://m.weather.example.com/de/12
-allow https://docs.example.org/manual/install.html
+allow http://m.weather.example.com/en/148
+allow https://docs.example.org/de/185
 allow http://library.example.com/en/catalogue/81
-allow https://university.example.net/courses/physics
-allow http://museum.example.org/es/visita
+allow https://university.example.net/es/259
+allow http://museum.example.org/en/296
 allow http://www.cityhall.example.com/en/services
-allow https://blog.mountain.example.net/en/318/
-allow http://recipes.example.com/fr/tarte.html
+allow https://blog.mountain.example.net/fr/370
+allow http://recipes.example.com/es/407
 allow https://www.harbour.example.org/de/hafen
-allow http://m.teacher.example.net/en/lesson/3
-allow https://another.example.com/en/471?page=2
+allow http://m.teacher.example.net/de/481
+allow https://another.example.com/fr/518
 allow http://station.example.org/en/53
-allow https://blog.thestrand.example.net/es/90.html
-allow http://therapy.example.com/en/clinic
+allow https://blog.thestrand.example.net/en/592
+allow http://therapy.example.com/de/629
 allow https://www.theatre.example.org/fr/programme
-allow http://northern.example.net/de/612
-allow https://charity.example.com/en/donate
+allow http://northern.example.net/es/703
+allow https://charity.example.com/en/740
 allow http://blog.thatched.example.org/en/33
-allow http://software.example.com/en/release/notes
-allow https://history.example.net/en/rome
+allow http://software.example.com/fr/814
+allow https://history.example.net/es/851
 allow https://m.editions.example.org/es/874
-allow http://www.rethink.example.com/en/101
-allow https://thinking.example.net/en/25
+allow http://www.rethink.example.com/de/25
+allow https://thinking.example.net/fr/62
 allow http://blog.eastern.example.org/fr/65
-allow http://sports.example.com/es/liga
-allow https://www.music.example.net/en/albums
+allow http://sports.example.com/en/136
+allow https://www.music.example.net/de/173
 allow http://science.example.org/en/articles/9
-allow https://travel.example.com/de/reise
-allow http://forum.example.net/en/thread/7
+allow https://travel.example.com/es/247
+allow http://forum.example.net/en/284
+allow http://mountain.example.org/en/210
+allow https://blog.hereford.example.net/de/318
+allow http://www.interior.example.com/fr/77
+allow https://others.example.org/es/540
+allow http://m.thirteen.example.net/en/805
+allow http://tinted.example.com/de/64
+allow https://reading.example.org/en/29
+allow http://blog.anderson.example.com/fr/903
+allow https://www.easton.example.net/es/12
 """
 
 
@@ -141,29 +154,29 @@ _DIGITS = str.maketrans(string.digits, "0" * 10)
 
 
 def _score(host: str, path: str, weights: np.ndarray) -> float:
-    """Log-odds of block: the scaled effects of the n-grams of each part, plus a constant."""
-    total = float(weights[-1])
+    """Log-odds of block: the prior and the scaled effects of the n-grams of each part."""
+    total = PRIOR
     for part, kind in ((host, "h"), (path, "p")):
         grams = _grams(part, kind)
         if grams:
-            total += float(weights[list(grams)].sum()) / len(grams) ** 0.5
+            total += PARTS[kind] * float(weights[list(grams)].sum()) / len(grams) ** 0.5
     return total
 
 
 def fit_url_model(labelled: Sequence[tuple[str, str, bool]], steps: int = 600, penalty: float = 0.001) -> np.ndarray:
-    """Weights of a logistic regression on (host, path, blocked) rows; the last one is the constant."""
-    x, y = np.zeros((len(labelled), FEATURES + 1)), np.zeros(len(labelled))
+    """Weights of a logistic regression on (host, path, blocked) rows."""
+    x, y = np.zeros((len(labelled), FEATURES)), np.zeros(len(labelled))
     for row, (host, path, blocked) in enumerate(labelled):
-        x[row, -1], y[row] = 1, blocked
+        y[row] = blocked
         for part, kind in ((host, "h"), (path, "p")):
             grams = list(_grams(part, kind))
-            x[row, grams] += 1 / max(1, len(grams)) ** 0.5
-    used = np.flatnonzero(x.any(axis=0))  # the constant comes last and is not drawn to zero
-    x, fitted, drawn = x[:, used], np.zeros(len(used)), np.r_[np.full(len(used) - 1, penalty), 0.0]
+            x[row, grams] += PARTS[kind] / max(1, len(grams)) ** 0.5
+    used = np.flatnonzero(x.any(axis=0))
+    x, fitted = x[:, used], np.zeros(len(used))
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-x @ fitted))
-        fitted -= 2.0 * (x.T @ (chance - y) / len(y) + drawn * fitted)
-    weights = np.zeros(FEATURES + 1)
+        chance = 1 / (1 + np.exp(-x @ fitted - PRIOR))
+        fitted -= 2.0 * (x.T @ (chance - y) / len(y) + penalty * fitted)
+    weights = np.zeros(FEATURES)
     weights[used] = fitted
     return weights
 
@@ -189,8 +202,8 @@ def filter_urls(
 
     ``verdict`` is that of the longest fitting rule, else the model's, which
     blocks when block is the likelier label. NULL addresses and those without
-    ``://`` have an empty host and path and are judged like any other; the
-    model's constant decides, which allows them. Other columns are ignored.
+    ``://`` have an empty host and path, of which the model knows nothing, so
+    they are allowed. Other columns are ignored.
     """
     weights = fit_url_model(labelled if labelled is not None else labelled_urls())
 
