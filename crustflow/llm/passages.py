@@ -17,6 +17,7 @@ only repeat in segments of the same anchor, and most anchors occur once.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,15 +77,16 @@ def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """(text, start, windows, anchor, content) of every segment of some texts.
+    """(text, start, windows, gram, anchor, content) of every segment of some texts.
 
     ``windows`` is how many windows start in the segment, which therefore
-    spans ``windows + length - 1`` bytes.
+    spans ``windows + length - 1`` bytes; ``gram`` is where in it the string
+    lies that gave the anchor.
     """
     joined = BREAK.join(texts)
     raw = np.frombuffer(joined, np.uint8)
     if len(raw) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     sizes = np.array([len(t) for t in texts])
     begins = np.cumsum(sizes + 1) - sizes - 1
     hashes = string_hashes(raw, GRAM)
@@ -103,7 +105,7 @@ def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         len(cuts),
     )
     text = owner[cuts]
-    return text, cuts - begins[text], counts, hashes[anchor[cuts]].view(np.int64), content.view(np.int64)
+    return text, cuts - begins[text], counts, anchor[cuts] - cuts, hashes[anchor[cuts]].view(np.int64), content.view(np.int64)
 
 
 def suffix_order(raw: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
@@ -210,7 +212,7 @@ def _cut_documents(docs: DataFrame, length: int) -> DataFrame:
             for row, text in enumerate([*batch.column(2), None]):
                 if text is None or size > BLOCK:
                     if texts:
-                        which, start, count, anchor, content = segments(texts, length)
+                        which, start, count, gram, anchor, content = segments(texts, length)
                         yield pa.RecordBatch.from_arrays(
                             [
                                 pa.array(anchor, pa.int64()),
@@ -219,8 +221,9 @@ def _cut_documents(docs: DataFrame, length: int) -> DataFrame:
                                 pa.array(prints[first + which], pa.int64()),
                                 pa.array(start.astype(np.int32), pa.int32()),
                                 pa.array(count.astype(np.int32), pa.int32()),
+                                pa.array(gram.astype(np.int32), pa.int32()),
                             ],
-                            ["anchor", "content", "id", "print", "start", "windows"],
+                            ["anchor", "content", "id", "print", "start", "windows", "gram"],
                         )
                     texts, first, size = [], row, 0
                 if text is not None:
@@ -228,14 +231,14 @@ def _cut_documents(docs: DataFrame, length: int) -> DataFrame:
                     size += len(texts[-1])
 
     return docs.select("id", "print", "text").mapInArrow(
-        run, "anchor long, content long, id long, print long, start int, windows int"
+        run, "anchor long, content long, id long, print long, start int, windows int, gram int"
     )
 
 
 def _with_content(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Rows of ``wanted`` with the bytes of their segments. A document's list is bounded by its length."""
     lists = wanted.groupBy("id", "print").agg(
-        F.collect_list(F.struct("anchor", "start", "windows", "large")).alias("wanted")
+        F.collect_list(F.struct("anchor", "start", "windows", "gram", "large")).alias("wanted")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,14 +248,14 @@ def _with_content(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 for one, mark, text, parts in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
                     for p in parts:
                         piece = text[p["start"] : p["start"] + p["windows"] + length - 1]
-                        rows.append((p["anchor"], one, mark, p["start"], p["windows"], p["large"], bytes(piece)))
+                        rows.append((p["anchor"], one, mark, p["start"], p["windows"], p["gram"], p["large"], bytes(piece)))
                 if rows:
-                    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
-                    names = ["anchor", "id", "print", "start", "windows", "large", "bytes"]
+                    kinds = [*[pa.int64()] * 3, *[pa.int32()] * 3, pa.bool_(), pa.binary()]
+                    names = ["anchor", "id", "print", "start", "windows", "gram", "large", "bytes"]
                     yield _table(dict(zip(names, zip(map(list, zip(*rows)), kinds))))
 
     return docs.join(lists, ["id", "print"]).select("id", "print", "text", "wanted").mapInArrow(
-        run, "anchor long, id long, print long, start int, windows int, large boolean, bytes binary"
+        run, "anchor long, id long, print long, start int, windows int, gram int, large boolean, bytes binary"
     )
 
 
@@ -266,30 +269,57 @@ def _spans(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
+def may_repeat(rows: list[tuple[int, int, bytes]], length: int) -> list[bool]:
+    """Whether each (anchor, gram, bytes) segment can share a window with another one.
+
+    A window has half of what it holds beside the anchor's string on one side
+    of it, at least. Two segments that share a window therefore agree on that
+    much text before the string or behind it.
+    """
+    half = (length - GRAM) // 2
+
+    def sides(row: tuple[int, int, bytes]) -> list[tuple]:
+        anchor, gram, text = row
+        before = [(anchor, -1, text[gram - half : gram])] if gram >= half else []
+        end = gram + GRAM + half
+        return before + ([(anchor, 1, text[gram + GRAM : end])] if end <= len(text) else [])
+
+    both = [sides(row) for row in rows]
+    seen = Counter(side for own in both for side in own)
+    return [any(seen[side] > 1 for side in own) for own in both]
+
+
 def _sorted_spans(parts: DataFrame, length: int) -> DataFrame:
     """Spans of repeated windows by suffix arrays over blocks that hold whole anchors."""
 
     def found(rows: list[tuple]) -> pa.RecordBatch:
-        marks = repeated_windows([r[4] for r in rows], np.array([r[3] for r in rows]), length)
+        marks = repeated_windows([r[-1] for r in rows], np.array([r[4] for r in rows]), length) if rows else []
         return _spans(
-            [(r[0], r[1], r[2] + a, r[2] + b + length - 1) for r, own in zip(rows, marks) for a, b in runs(own)]
+            [(r[1], r[2], r[3] + a, r[3] + b + length - 1) for r, own in zip(rows, marks) for a, b in runs(own)]
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = [], 0, None
+        block, size, group = [], 0, []
+
+        def close() -> int:
+            kept = [r for r, may in zip(group, may_repeat([(r[0], r[5], r[-1]) for r in group], length)) if may]
+            block.extend(kept)
+            group.clear()
+            return sum(len(r[-1]) for r in kept)
+
         for batch in batches:
-            for anchor, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != last and size > BLOCK:
-                    yield found(held)
-                    held, size = [], 0
-                last = anchor
-                held.append(row)
-                size += len(row[-1])
-        if held:
-            yield found(held)
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if group and row[0] != group[-1][0]:
+                    size += close()
+                    if size > BLOCK:
+                        yield found(block)
+                        block, size = [], 0
+                group.append(row)
+        close()
+        yield found(block)
 
     ordered = parts.repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.select("anchor", "id", "print", "start", "windows", "bytes").mapInArrow(run, SPAN)
+    return ordered.select("anchor", "id", "print", "start", "windows", "gram", "bytes").mapInArrow(run, SPAN)
 
 
 def _counted_spans(parts: DataFrame, length: int) -> DataFrame:
@@ -328,7 +358,7 @@ def repeated_spans(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     shared = scratch.keep(cut.join(often, "anchor"), "shared")
     contents = scratch.keep(
         shared.groupBy("anchor", "content").agg(
-            F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "print", "start", "windows")).alias("one")
+            F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "print", "start", "windows", "gram")).alias("one")
         ),
         "contents",
     )
