@@ -117,13 +117,12 @@ def suffix_order(raw: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
     smaller = step[np.minimum.accumulate(where[::-1])[::-1]] > 0
 
     direct = np.flatnonzero(smaller)
-    order = np.argsort(eights[direct], kind="stable")
-    direct = direct[order]
+    direct = direct[np.argsort(eights[direct])]
     keys = eights[direct]
     group = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]])) if len(direct) else direct
     tied = np.arange(len(direct))
-    for offset in range(8, depth, 8):
-        # go on with suffixes that equal a neighbour so far
+    for offset in range(8, depth, 5):
+        # go on with suffixes that equal a neighbour so far, by the next five bytes; the group fills the rest of the key
         same = group[1:] == group[:-1]
         keep = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(group) else same
         tied, group = tied[keep], group[keep]
@@ -131,11 +130,12 @@ def suffix_order(raw: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
             break
         suffixes = direct[tied]
         ahead = suffixes + offset
-        keys = np.where(ahead < n, eights[np.minimum(ahead, n - 1)], 0)
-        order = np.lexsort((keys, group))
+        keys = np.where(ahead < n, eights[np.minimum(ahead, n - 1)] >> np.uint64(24), np.uint64(0))
+        keys |= group.astype(np.uint64) << np.uint64(40)
+        order = np.argsort(keys)
         direct[tied] = suffixes[order]
-        keys, group = keys[order], group[order]
-        group = np.cumsum(np.concatenate([[0], (group[1:] != group[:-1]) | (keys[1:] != keys[:-1])]))
+        keys = keys[order]
+        group = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]]))
 
     first = np.searchsorted(raw[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
