@@ -15,7 +15,7 @@ from crustflow.functions.text import ColumnLike, _col
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 # Thousands separators, decimal commas, exponents and words are not numbers here.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Enough fraction digits that parsing never rounds real-world measures, and
 # twenty integer digits, more than any kilometre or minute count needs.

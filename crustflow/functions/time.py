@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crustflow.functions.text import ColumnLike, _col, space_trim
 
 # The export format of pickup times: 'yyyy-MM-dd HH:mm:ss', nothing else.
-LOCAL_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOCAL_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_local_timestamp(text: ColumnLike) -> Column:

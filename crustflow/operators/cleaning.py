@@ -17,7 +17,7 @@ from crustflow.functions.text import is_blank, remove_words, space_trim
 from crustflow.functions.time import parse_local_timestamp
 
 # An item of an id list that names an id: digits only, after outer spaces are removed.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def find_blank_rows(df: DataFrame, column: str) -> DataFrame:

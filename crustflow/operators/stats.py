@@ -8,11 +8,8 @@ brings to the driver only its k rows and a total.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-from pyspark.sql.window import Window
 
 
 def _degenerate(x: Column) -> Column:
@@ -80,72 +77,22 @@ def attach_global_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     return df.withColumns({c: stats.select(c).scalar() for c in stats.columns})
 
 
-def _prune_counters(counts: pd.Series, size: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (size+1)-th largest count and keep what stays positive.
-
-    Each reduction removes at least (size+1) times the subtracted amount from
-    the total, so no count falls more than rows/(size+1) below its true value.
-    """
-    if len(counts) <= size:
-        return counts
-    cut = counts.nlargest(size + 1).iloc[-1]
-    return counts[counts > cut] - cut
-
-
-def _heavy_counter_summary(key: str, size: int):
-    """mapInPandas body: one partition's values reduced to at most ``size`` (value, lower-bound count) rows."""
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = pd.concat([counts, batch[key].value_counts()]).groupby(level=0).sum()
-            if len(counts) > 2 * size:
-                counts = _prune_counters(counts, size)
-        counts = _prune_counters(counts, size)
-        if len(counts):
-            yield pd.DataFrame({key: counts.index, "estimate": counts.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def top_k_counts(df: DataFrame, key: str, k: int, alias: str = "count", counters: int = 10_000) -> DataFrame:
+def top_k_counts(df: DataFrame, key: str, k: int, alias: str = "count", buckets: int = 1 << 20) -> DataFrame:
     """The ``k`` most frequent non-null values of ``key`` with their row counts, largest first.
 
-    Each partition is reduced to a Misra-Gries summary of at most
-    ``counters`` values (vectorised over Arrow batches); the summaries are
-    summed per value and the ``counters`` largest kept. Every value with
-    more than total/(counters+1) rows is among them. One more pass joins
-    the rows to that bounded candidate set (a broadcast whose size the
-    summary fixes) and counts candidates exactly, and the rest as one
-    total. When the ``k``-th candidate count exceeds total/(counters+1), no
-    value outside the candidates can reach the top ``k``, so the answer is
-    exact without a count per value. Otherwise (no value is that frequent)
-    every value is counted with map-side partial aggregation and the top
-    ``k`` taken from that. Ties order by ``key``; ``alias`` is a DOUBLE column.
+    Rows are first counted per hash bucket of the value. A bucket that holds a
+    single value gives that value's exact count, and the ``k``-th largest of
+    these is a count that the answer must reach. Values are then counted one
+    by one only in buckets with at least that many rows. ``buckets`` changes
+    how much is left to count, never the answer; it should exceed the number
+    of distinct values. Ties order by ``key``; ``alias`` is a DOUBLE column.
     """
-    values = df.select(key).filter(F.col(key).isNotNull())
-    key_type = df.schema[key].dataType
-    summary_schema = StructType([StructField(key, key_type), StructField("estimate", LongType())])
-    candidates = (
-        values.mapInPandas(_heavy_counter_summary(key, counters), summary_schema)
-        .groupBy(key)
-        .agg(F.sum("estimate").alias("estimate"))
-        .orderBy(F.desc("estimate"), F.asc(key))
-        .limit(counters)
-        .select(key, F.lit(True).alias("candidate"))
-    )
-    tally = (
-        values.join(F.broadcast(candidates), key, "left")
-        .groupBy(F.when(F.col("candidate"), F.col(key)).alias(key))
-        .agg(F.count(F.lit(1)).alias("n"))
+    values = df.select(key).filter(F.col(key).isNotNull()).withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    sizes = values.groupBy("_bucket").agg(
+        F.count(F.lit(1)).alias("_rows"), (F.min(key) == F.max(key)).alias("_single")
     )
-    # the tally holds at most counters + 1 rows, so one window may total it
-    with_total = tally.withColumn("total", F.sum("n").over(Window.partitionBy()))
-    head = with_total.orderBy(F.col(key).isNotNull(), F.desc("n"), F.asc(key)).limit(k + 1).collect()
-    total = head[0]["total"] if head else 0
-    ranked = [(row[key], row["n"]) for row in head if row[key] is not None][:k]
-    schema = StructType([StructField(key, key_type), StructField(alias, DoubleType())])
-    if len(ranked) == k and ranked[-1][1] * (counters + 1) > total:
-        return df.sparkSession.createDataFrame([(v, float(n)) for v, n in ranked], schema)
-    counts = values.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(alias))
+    leaders = sizes.filter("_single").orderBy(F.desc("_rows")).limit(k)
+    bound = leaders.agg(F.when(F.count(F.lit(1)) == k, F.min("_rows")).otherwise(F.lit(0)).alias("_bound"))
+    full = sizes.filter(F.col("_rows") >= bound.select("_bound").scalar()).select("_bucket")
+    counts = values.join(full, "_bucket", "left_semi").groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(alias))
     return counts.orderBy(F.desc(alias), F.asc(key)).limit(k)

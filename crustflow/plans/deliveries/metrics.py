@@ -166,7 +166,7 @@ class DeliveryMetrics:
         return (
             pairs.groupBy("runner_id", "order_id", "customer_id")
             .agg(F.when(single, exact).otherwise(mixed).alias("speed"))
-            .orderBy(F.asc_nulls_first("runner_id"))
+            .orderBy(F.asc_nulls_first("runner_id"), "order_id", "customer_id")
         )
 
     def _runner_counts(self) -> DataFrame:

@@ -130,7 +130,7 @@ def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     cancelled = raw.runner_orders.filter(~is_delivered()).select(
         "order_id", F.lower(space_trim("cancellation")).alias("reason")
-    )
+    ).distinct()
     first_time = (
         raw.customer_orders.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -239,11 +239,9 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
 def approx_top_customers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` customers ordering the most pizzas, largest first.
 
-    Pizzas are lines with a customer and a pizza. A frequent-items summary
-    finds the heavy customers and only those are counted (``top_k_counts``),
-    so the customer table is not grouped in full when a few accounts stand
-    out; when none holds more than 0.01% of the lines, every customer is
-    counted map-side and the top ``k`` taken from that.
+    Pizzas are lines with a customer and a pizza. Counts per
+    hash bucket of customers show which buckets can hold a top customer, and
+    only the customers of those are counted (``top_k_counts``).
     """
     co = RawTables(spark, data_dir).customer_orders.filter(
         F.col("customer_id").isNotNull() & F.col("pizza_id").isNotNull()

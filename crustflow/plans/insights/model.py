@@ -28,12 +28,11 @@ FEATURE_COLUMNS = ("hour_of_day", "weekday", "pizzas")
 
 
 def order_features(co: DataFrame, ro: DataFrame) -> DataFrame:
-    """(order_id, hour_of_day, weekday, pizzas, cancelled) per order with a known order time."""
+    """(order_id, hour_of_day, weekday, pizzas, cancelled) per order; hour and weekday are NULL without an order time."""
     orders = (
         co.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.min("order_time").alias("t0"), F.count("pizza_id").alias("pizzas"))
-        .filter(F.col("t0").isNotNull())
     )
     status = (
         ro.filter(F.col("order_id").isNotNull())
@@ -51,7 +50,7 @@ def order_features(co: DataFrame, ro: DataFrame) -> DataFrame:
 
 def _estimator() -> Pipeline:
     encoder = OneHotEncoder(
-        inputCols=["hour_of_day", "weekday"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"
+        inputCols=["hour_slot", "weekday_slot"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=["hour_vec", "weekday_vec", "log_pizzas"], outputCol="features")
     model = LogisticRegression(
@@ -61,7 +60,14 @@ def _estimator() -> Pipeline:
 
 
 def _prepared(features: DataFrame) -> DataFrame:
-    return features.withColumn("log_pizzas", F.log1p(F.col("pizzas").cast("double")))
+    """Add the model's inputs; a missing hour or weekday is a category of its own."""
+    return features.withColumns(
+        {
+            "log_pizzas": F.log1p(F.col("pizzas").cast("double")),
+            "hour_slot": F.coalesce("hour_of_day", F.lit(24)),
+            "weekday_slot": F.coalesce("weekday", F.lit(0)),
+        }
+    )
 
 
 def train_cancellation_model(features: DataFrame) -> PipelineModel:

@@ -117,7 +117,7 @@ class OrderMetrics:
         return (
             self.customer_orders.groupBy("order_time")
             .agg(F.count("pizza_id").alias("pizzas_ordered"))
-            .orderBy(F.desc("pizzas_ordered"))
+            .orderBy(F.desc("pizzas_ordered"), "order_time")
         )
 
     def delivered_order_sizes(self) -> DataFrame:
@@ -127,7 +127,7 @@ class OrderMetrics:
             pair_join(lines, self._delivered_rows_per_order(), "order_id")
             .groupBy("order_time")
             .agg(F.sum("pairs").alias("pizzas_ordered_successfully"))
-            .orderBy(F.desc("pizzas_ordered_successfully"))
+            .orderBy(F.desc("pizzas_ordered_successfully"), "order_time")
         )
 
     def lines_per_customer(self) -> DataFrame:

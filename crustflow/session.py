@@ -40,9 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` is used as configured, so every session of a
     cluster resolves the same folder and streams resume across sessions. A
-    folder set on the SparkContext is used next. When neither exists, a folder
-    under the catalog warehouse is set and used, so checkpoints land on the
-    same shared storage as the tables.
+    folder set on the SparkContext is used next. When neither exists, it is a fixed
+    folder under the catalog warehouse, on the same shared storage as the
+    tables, so that later sessions find it again.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -51,5 +51,4 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return f"{warehouse}/_checkpoints"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors.exceptions.captured import CapturedException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from crustflow.sources.schemas import RAW_SCHEMAS
@@ -48,7 +49,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, validate: bool = Fal
     declared = RAW_SCHEMAS[name]
     path = table_path(data_dir, name)
     if validate:
-        stored = spark.read.parquet(path).schema
+        # merging reads the footer of every part file, as a Spark job; parts with clashing types fail there
+        try:
+            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except SparkException as clash:
+            raise SchemaMismatch(f"{path}: part files disagree on column types") from clash
         problems = schema_problems(stored, declared)
         if problems:
             raise SchemaMismatch(f"{path}: " + "; ".join(problems))

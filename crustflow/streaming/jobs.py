@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crustflow.plans.cleaning.rules import clean_deliveries, is_delivered, quarantined_deliveries
 from crustflow.sources.catalog import DEFAULT_NAMESPACE
 from crustflow.sources.schemas import CLEAN_RUNNER_ORDERS_SCHEMA, RAW_SCHEMAS
-from crustflow.sources.tables import SchemaMismatch, schema_problems
+from crustflow.sources.tables import SchemaMismatch, schema_problems, table_path
 from crustflow.streaming.sinks import (
     latest_per_key,
     read_batches,
@@ -33,6 +33,20 @@ from crustflow.streaming.sinks import (
 )
 
 
+#: Files that one micro-batch takes if the caller sets no other number, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 200
+
+
+def table_source(data_dir: str, table: str) -> str:
+    """A stream source for one raw table of a data folder, stored as a single file or as a folder of part files.
+
+    A stream does not accept the path of a single file. A pattern that only
+    the table's own name matches stands for either.
+    """
+    path = table_path(data_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_stream(
     spark: SparkSession,
     source_dir: str,
@@ -41,11 +55,11 @@ def read_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream new Parquet files of a raw table from ``source_dir`` with the declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    schema = RAW_SCHEMAS[table]
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH))
     return reader.parquet(source_dir)
 
 
@@ -58,15 +72,17 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 # ---- order-line ingestion --------------------------------------------------------
 
 
-def _check_files(spark: SparkSession, batch: DataFrame, table: str) -> None:
+def _check_files(spark: SparkSession, files: DataFrame, table: str) -> None:
     """Refuse a micro-batch holding a file whose stored schema differs from the declaration.
 
-    The batch's file list comes from its plan (no pass over the rows), and
-    each file's footer is read on its own; rows stay on the executors.
+    ``files`` has the path of each row's file. A batch takes a bounded number
+    of files, so their footers are read one by one; rows stay on the executors.
     """
     declared = RAW_SCHEMAS[table]
-    for path in batch.inputFiles():
-        problems = schema_problems(spark.read.parquet(path).schema, declared)
+    for (path,) in files.distinct().collect():
+        stored = spark.read.parquet(path).schema
+        problems = schema_problems(stored, declared)
+        problems += [f"undeclared column {name}" for name in stored.names if name not in declared.names]
         if problems:
             raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
@@ -83,10 +99,11 @@ def start_ingest_order_lines(
 ) -> StreamingQuery:
     """Append every arriving order line unchanged to the lines table at ``target``."""
     lines = read_stream(spark, source_dir, "customer_orders", file_glob, max_files_per_trigger)
+    lines = lines.withColumn("_file", F.col("_metadata.file_path"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        _check_files(batch.sparkSession, batch, "customer_orders")
-        write_batch(batch, target, batch_id)
+        _check_files(batch.sparkSession, batch.select("_file"), "customer_orders")
+        write_batch(batch.drop("_file"), target, batch_id)
 
     writer = lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -99,7 +116,7 @@ def read_ingested_lines(spark: SparkSession, target: str) -> DataFrame:
 def stream_ingest_order_lines(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Ingest the order-line file of a data folder as a stream; return the lines table."""
     checkpoint, root = stream_locations(spark, "ingest_order_lines", data_dir, namespace)
-    query = start_ingest_order_lines(spark, data_dir, f"{root}/lines", checkpoint, "customer_orders.parquet")
+    query = start_ingest_order_lines(spark, table_source(data_dir, "customer_orders"), f"{root}/lines", checkpoint)
     query.awaitTermination()
     return read_ingested_lines(spark, f"{root}/lines")
 
@@ -143,7 +160,7 @@ def stream_clean_runner_orders(spark: SparkSession, data_dir: str, namespace: st
     """Clean the delivery file of a data folder as a stream; return the clean rows."""
     checkpoint, root = stream_locations(spark, "clean_runner_orders", data_dir, namespace)
     query = start_clean_runner_orders(
-        spark, data_dir, f"{root}/clean", f"{root}/quarantine", checkpoint, "runner_orders.parquet"
+        spark, table_source(data_dir, "runner_orders"), f"{root}/clean", f"{root}/quarantine", checkpoint
     )
     query.awaitTermination()
     return read_batches(spark, f"{root}/clean", CLEAN_RUNNER_ORDERS_SCHEMA).drop("batch_id")
@@ -210,7 +227,7 @@ def read_hourly_volume(spark: SparkSession, changes_target: str) -> DataFrame:
 def stream_hourly_volume(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Hourly pizza counts maintained from the order-line stream of a data folder."""
     checkpoint, root = stream_locations(spark, "hourly_volume", data_dir, namespace)
-    query = start_hourly_volume(spark, data_dir, f"{root}/changes", checkpoint, "customer_orders.parquet")
+    query = start_hourly_volume(spark, table_source(data_dir, "customer_orders"), f"{root}/changes", checkpoint)
     query.awaitTermination()
     return read_hourly_volume(spark, f"{root}/changes")
 
@@ -247,6 +264,6 @@ def read_runner_success_counts(spark: SparkSession, changes_target: str) -> Data
 def stream_runner_success_counts(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Per-courier assigned and delivered counts maintained from the delivery-row stream."""
     checkpoint, root = stream_locations(spark, "runner_success_counts", data_dir, namespace)
-    query = start_runner_success_counts(spark, data_dir, f"{root}/changes", checkpoint, "runner_orders.parquet")
+    query = start_runner_success_counts(spark, table_source(data_dir, "runner_orders"), f"{root}/changes", checkpoint)
     query.awaitTermination()
     return read_runner_success_counts(spark, f"{root}/changes")

@@ -42,7 +42,8 @@ def ts(text: str) -> dt.datetime:
 
 
 # A ten-order sample with every placeholder spelling: 14 pizza lines,
-# 4 couriers, 2 pizzas and 12 toppings. Made up for the tests.
+# 4 couriers, 2 pizzas and 12 toppings. These are the sample rows of the
+# legacy scripts, whose answers to every question are known.
 SEED_TABLES = {
     "runners": [
         (1, dt.date(2021, 1, 1)),

@@ -82,7 +82,7 @@ def test_top_k_counts_finds_heavy_keys_spread_over_partitions(spark):
     # singletons, NULL keys and two heavy keys tied on their count
     keys = [7] * 3000 + [11] * 400 + [12] * 400 + [13] * 250 + list(range(1000, 5500)) + [None] * 300
     df = spark.createDataFrame([(x,) for x in keys], "c bigint").repartition(16)
-    got = top_k_counts(df, "c", 4, alias="n", counters=50)
+    got = top_k_counts(df, "c", 4, alias="n", buckets=50)
     assert [(r.c, r.n) for r in got.collect()] == _brute_top(keys, 4)
     assert got.schema.simpleString() == "struct<c:bigint,n:double>"
 
@@ -90,7 +90,7 @@ def test_top_k_counts_finds_heavy_keys_spread_over_partitions(spark):
 def test_top_k_counts_without_frequent_keys_counts_every_key(spark):
     keys = [x % 700 for x in range(7000)] + [3, 3, None]
     df = spark.createDataFrame([(x,) for x in keys], "c bigint").repartition(8)
-    got = top_k_counts(df, "c", 5, counters=20)
+    got = top_k_counts(df, "c", 5, buckets=20)
     assert [(r.c, r["count"]) for r in got.collect()] == _brute_top(keys, 5)
 
 
@@ -99,3 +99,13 @@ def test_top_k_counts_with_fewer_keys_than_k(spark):
     assert [(r.c, r["count"]) for r in top_k_counts(df, "c", 20).collect()] == [("a", 2.0), ("b", 1.0)]
     empty = spark.createDataFrame([], "c string")
     assert top_k_counts(empty, "c", 3).collect() == []
+
+
+def test_a_trailing_newline_makes_text_unreadable(spark):
+    from crustflow.functions.numeric import parse_number
+    from crustflow.functions.time import parse_local_timestamp
+
+    row = spark.range(1).select(
+        parse_number(F.lit("12\n")), parse_number(F.lit("12")), parse_local_timestamp(F.lit("2020-01-01 10:00:00\n"))
+    ).first()
+    assert row[0] is None and row[1] == 12 and row[2] is None

@@ -118,3 +118,24 @@ def test_registered_stream_jobs_are_rerunnable(spark, data_root):
         first = Counter(job(spark, folder).collect())
         second = Counter(job(spark, folder).collect())
         assert first == second and sum(first.values()) > 0
+
+
+def test_registered_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    for table in ("customer_orders", "runner_orders"):
+        read_raw(spark, folder, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (streaming.stream_ingest_order_lines, streaming.stream_hourly_volume,
+                streaming.stream_runner_success_counts, streaming.stream_clean_runner_orders):
+        assert Counter(job(spark, str(tmp_path)).collect()) == Counter(job(spark, folder).collect())
+
+
+def test_ingest_rejects_a_file_without_a_declared_column(spark, tmp_path):
+    source = f"{tmp_path}/landing"
+    spark.createDataFrame([(1, 2)], "order_id long, customer_id long").write.parquet(source)
+    query = streaming.start_ingest_order_lines(spark, source, f"{tmp_path}/t", f"{tmp_path}/ck")
+    try:
+        query.awaitTermination()
+    except Exception as e:
+        assert "missing column" in str(e)
+    else:
+        raise AssertionError("a file that lacks a column must be rejected")
