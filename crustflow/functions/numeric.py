@@ -58,9 +58,10 @@ def exact_ratio(numerator: ColumnLike, denominator: ColumnLike, scale: int = 2)
 
 
 def decimal_mean(c: ColumnLike, scale: int = 10) -> Column:
-    """Mean of a DOUBLE column summed in DECIMAL, so the result does not depend on row order.
+    """Mean of a DOUBLE column to ``scale`` decimals, summed in DECIMAL so that row order has no effect.
 
-    Each value is fixed to ``scale`` decimals first; the sum is then exact, and
-    rounding the mean afterwards gives the same answer on every run.
+    Values enter with 16 decimals, all that a double of this size holds. The
+    mean is rounded to fewer, which restores ratios that the doubles cut off:
+    three thirds count as one, and a mean on a rounding tie stays on it.
     """
-    return F.avg(_col(c).cast(f"decimal(30,{scale})"))
+    return F.round(F.avg(_col(c).cast("decimal(30,16)")), scale)

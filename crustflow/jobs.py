@@ -12,14 +12,16 @@ from crustflow.plans.cleaning import upsert
 from crustflow.plans.deliveries import metrics as deliveries
 from crustflow.plans.insights import analytics as insights
 from crustflow.plans.insights import model
+from crustflow.plans.kitchen import jobs as kitchen
 from crustflow.plans.orders import metrics as orders
 from crustflow.plans.quality import reports as quality
+from crustflow.plans.quality import times as quality_times
 from crustflow.plans.reports import jobs as reports
 from crustflow.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (cleaning, upsert, orders, deliveries, reports, quality, insights, model, streaming)
+_MODULES = (cleaning, upsert, orders, deliveries, reports, quality, quality_times, kitchen, insights, model, streaming)
 _EXCLUDED = {"read_raw", "read_ingested_lines", "read_hourly_volume", "read_runner_success_counts", "read_stream"}
 
 

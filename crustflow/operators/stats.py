@@ -48,9 +48,9 @@ def linear_fit(
     r_squared is also NULL when all ``y`` are equal.
     """
     slope_name, intercept_name, r2_name, n_name = names
-    pts = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
-    )
+    # incomplete pairs become NULL, which aggregates skip; a filter would repeat the work behind x and y
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    pts = df.select(F.when(both, F.col(x)).cast("double").alias("x"), F.when(both, F.col(y)).cast("double").alias("y"))
     flat_x = _degenerate(F.col("x"))
     flat_y = F.max("y") == F.min("y")
     slope = F.covar_samp("x", "y") / F.var_samp("x")
@@ -64,7 +64,7 @@ def linear_fit(
         .otherwise(F.least(F.lit(1.0), r2))
         .cast("double")
         .alias(r2_name),
-        F.count(F.lit(1)).alias(n_name),
+        F.count("x").alias(n_name),
     )
 
 

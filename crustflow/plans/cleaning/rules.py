@@ -10,14 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crustflow.functions.numeric import parse_number
-from crustflow.functions.text import is_blank, is_missing, missing_to_null, null_text_to_null, remove_words, space_trim
-from crustflow.functions.time import parse_local_timestamp
+from crustflow.functions.text import is_blank, is_missing, missing_to_null
+from crustflow.operators.cleaning import (
+    blank_to_null,
+    rename_columns,
+    retype_datetime,
+    retype_number,
+    sentinel_to_null,
+    strip_units,
+    update_where,
+)
 
 # Unit words removed before reading a measure, in the order they are removed.
 DISTANCE_UNITS = ("km",)
 DURATION_UNITS = ("minutes", "mins", "minute")
 
+MODIFIERS = ("exclusions", "extras")
 ORDER_LINE_COLUMNS = ("order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
 DELIVERY_COLUMNS = ("order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation")
 CLEAN_DELIVERY_COLUMNS = (
@@ -47,36 +55,14 @@ def clean_order_lines(co: DataFrame) -> DataFrame:
     in either modifier nulls both of them on that line. Other text is kept as
     stored. One output row per input row.
     """
-    ex = null_text_to_null("exclusions")
-    xt = null_text_to_null("extras")
-    either_blank = is_blank(ex) | is_blank(xt)
+    named = sentinel_to_null(co.select(*ORDER_LINE_COLUMNS), MODIFIERS)
     none = F.lit(None).cast("string")
-    return co.select(
-        "order_id",
-        "customer_id",
-        "pizza_id",
-        F.when(either_blank, none).otherwise(ex).alias("exclusions"),
-        F.when(either_blank, none).otherwise(xt).alias("extras"),
-        "order_time",
-    )
+    return update_where(named, is_blank("exclusions") | is_blank("extras"), {c: none for c in MODIFIERS})
 
 
 def clean_order_lines_lossless(co: DataFrame) -> DataFrame:
     """Order-line cleaning where each modifier is nulled only by its own placeholder."""
-    return co.select(
-        "order_id",
-        "customer_id",
-        "pizza_id",
-        missing_to_null("exclusions").alias("exclusions"),
-        missing_to_null("extras").alias("extras"),
-        "order_time",
-    )
-
-
-def _present_text(column: str) -> Column:
-    """The value trimmed of outer spaces, or NULL when it is a missing-value spelling."""
-    t = space_trim(column)
-    return F.when((t != F.lit("")) & (F.lower(t) != F.lit("null")), t)
+    return blank_to_null(sentinel_to_null(co.select(*ORDER_LINE_COLUMNS), MODIFIERS), MODIFIERS)
 
 
 def parse_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
@@ -95,25 +81,15 @@ def parse_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
     and parsed once per row.
     """
     carried = list(ro.columns)
-    present = ro.select(
-        *carried,
-        _present_text("pickup_time").alias("_pickup"),
-        space_trim(remove_words(_present_text("distance"), DISTANCE_UNITS)).alias("_distance"),
-        space_trim(remove_words(_present_text("duration"), DURATION_UNITS)).alias("_duration"),
-    )
-    if lossless:
-        distance = parse_number("_distance", 2).try_cast("decimal(9,2)")
-    else:
-        distance = parse_number("_distance", 0).try_cast("int")
-    parsed = present.select(
-        *carried,
-        "_pickup",
-        "_distance",
-        "_duration",
-        parse_local_timestamp("_pickup").alias("pickup_time_clean"),
-        distance.alias("distance_km"),
-        parse_number("_duration", 0).try_cast("int").alias("duration_min"),
+    measures = {"_pickup": "pickup_time", "_distance": "distance", "_duration": "duration"}
+    present = blank_to_null(
+        sentinel_to_null(ro.withColumns({to: F.col(c) for to, c in measures.items()}), measures), measures
     )
+    bare = strip_units(strip_units(present, "_distance", DISTANCE_UNITS), "_duration", DURATION_UNITS)
+    copies = {"pickup_time_clean": "_pickup", "distance_km": "_distance", "duration_min": "_duration"}
+    parsed = retype_datetime(bare.withColumns({to: F.col(c) for to, c in copies.items()}), "pickup_time_clean")
+    parsed = retype_number(parsed, "distance_km", *(("decimal(9,2)", 2) if lossless else ("int", 0)))
+    parsed = retype_number(parsed, "duration_min")
     unreadable = F.array_compact(
         F.array(
             F.when(F.col("_pickup").isNotNull() & F.col("pickup_time_clean").isNull(), F.lit("pickup_time")),
@@ -133,14 +109,10 @@ def parse_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
 
 def clean_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:
     """Cleaned delivery rows, one per raw row, with typed pickup, distance and duration."""
-    return parse_deliveries(ro, lossless).select(
-        "order_id",
-        "runner_id",
-        F.col("pickup_time_clean").alias("pickup_time"),
-        "distance_km",
-        "duration_min",
-        F.col("cancellation_clean").alias("cancellation"),
+    parsed = parse_deliveries(ro, lossless).select(
+        "order_id", "runner_id", "pickup_time_clean", "distance_km", "duration_min", "cancellation_clean"
     )
+    return rename_columns(parsed, {"pickup_time_clean": "pickup_time", "cancellation_clean": "cancellation"})
 
 
 def quarantined_deliveries(ro: DataFrame, lossless: bool = False) -> DataFrame:

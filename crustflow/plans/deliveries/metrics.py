@@ -98,8 +98,7 @@ class DeliveryMetrics:
 
     def order_prep_facts(self) -> DataFrame:
         """Per picked-up order: mean order-to-pickup minutes over pairs, and pizzas over pairs."""
-        picked = self.clean().filter(F.col("order_id").isNotNull() & F.col("pickup_time").isNotNull())
-        rows = counted(picked, ["order_id", "pickup_time"], "m")
+        rows = counted(self.clean().filter(F.col("order_id").isNotNull()), ["order_id", "pickup_time"], "m")
         pairs = pair_join(self._lines_by_order_time(), rows, "order_id").withColumn(
             "minutes", whole_minutes_between("order_time", "pickup_time")
         )
@@ -109,8 +108,9 @@ class DeliveryMetrics:
                 _sum_where(F.col("minutes") * F.col("pairs"), known).cast("double"),
                 _sum_where(F.col("pairs"), known).cast("double"),
             ).alias("order_prep_time"),
-            F.sum(F.col("k") * F.col("m")).alias("pizza_count"),
-        ).select("order_prep_time", "pizza_count", "order_id")
+            # a filter on the pickup time would move below its parsing and repeat it
+            _sum_where(F.col("k") * F.col("m"), F.col("pickup_time").isNotNull()).alias("pizza_count"),
+        ).filter(F.col("pizza_count").isNotNull()).select("order_prep_time", "pizza_count", "order_id")
 
     def avg_distance_per_customer(self) -> DataFrame:
         """Mean whole-km distance per customer over (delivery row, line) pairs."""
@@ -234,7 +234,7 @@ class DeliveryMetrics:
         """Mean distance per customer with each order's distinct distance counted once."""
         distances = (
             self.clean(lossless=True)
-            .filter(F.col("order_id").isNotNull() & F.col("distance_km").isNotNull())
+            .filter(F.col("order_id").isNotNull())
             .select("order_id", "distance_km")
             .distinct()
         )

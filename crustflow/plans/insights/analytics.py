@@ -115,14 +115,12 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def runner_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per courier and Monday week of pickup: deliveries, kilometres and minutes."""
     rows = clean_deliveries(RawTables(spark, data_dir).runner_orders, lossless=True).distinct()
-    kept = rows.filter(
-        F.col("runner_id").isNotNull() & F.col("cancellation").isNull() & F.col("pickup_time").isNotNull()
-    )
+    kept = rows.filter(F.col("runner_id").isNotNull() & F.col("cancellation").isNull())
     return kept.groupBy("runner_id", monday_week_start("pickup_time").alias("week")).agg(
-        F.count(F.lit(1)).alias("deliveries"),
+        F.count("pickup_time").alias("deliveries"),
         F.sum("distance_km").cast("decimal(18,2)").alias("total_km"),
         F.sum("duration_min").cast("bigint").alias("total_minutes"),
-    )
+    ).filter("deliveries > 0")  # rows without a pickup; a filter on its time would repeat the parsing
 
 
 def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,14 +328,12 @@ def courier_utilisation_by_hour(spark: SparkSession, data_dir: str) -> DataFrame
     hours. One row per (courier, hour 0-23) with at least one delivery.
     """
     rows = clean_deliveries(RawTables(spark, data_dir).runner_orders, lossless=True).distinct()
-    kept = rows.filter(
-        F.col("runner_id").isNotNull() & F.col("cancellation").isNull() & F.col("pickup_time").isNotNull()
-    )
+    kept = rows.filter(F.col("runner_id").isNotNull() & F.col("cancellation").isNull())
     return kept.groupBy("runner_id", F.hour("pickup_time").alias("hour_of_day")).agg(
-        F.count(F.lit(1)).alias("deliveries"),
+        F.count("pickup_time").alias("deliveries"),
         F.sum("duration_min").cast("bigint").alias("total_minutes"),
         exact_ratio(F.sum("duration_min"), F.count("duration_min")).alias("avg_duration_minutes"),
-    )
+    ).filter("deliveries > 0")  # as in the weekly activity
 
 
 def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

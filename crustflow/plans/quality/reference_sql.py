@@ -100,3 +100,38 @@ SELECT r.order_id, r.runner_id, f.order_time, r.pickup_time,
 FROM clean_ro r JOIN first_time f ON r.order_id = f.order_id
 WHERE r.pickup_time IS NOT NULL AND r.pickup_time < f.order_time
 """
+
+LATE_BACKFILL_REPORT = """
+WITH placed AS (
+  SELECT order_id, min(order_time) AS first_time FROM customer_orders
+  WHERE order_id IS NOT NULL AND order_time IS NOT NULL GROUP BY order_id
+),
+around AS (
+  SELECT order_id,
+    max(first_time) OVER (ORDER BY order_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS lower,
+    max(first_time) OVER (ORDER BY order_id ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS higher
+  FROM placed
+),
+near AS (
+  SELECT order_id, least(lower, higher) AS neighbour_time FROM around WHERE lower IS NOT NULL AND higher IS NOT NULL
+)
+SELECT order_id, customer_id, pizza_id, order_time, neighbour_time,
+  CAST(floor(epoch(neighbour_time - order_time) / 60) AS BIGINT) AS gap_minutes
+FROM customer_orders JOIN near USING (order_id)
+WHERE order_time <= neighbour_time - INTERVAL 60 MINUTE
+"""
+
+STACKED_DELIVERIES = f"""
+WITH {clean_deliveries_ctes()},
+trip AS (
+  SELECT runner_id, order_id, min(pickup_time) AS starts, max(pickup_time + to_minutes(duration_min)) AS ends
+  FROM clean_ro
+  WHERE cancellation IS NULL AND order_id IS NOT NULL AND runner_id IS NOT NULL
+    AND pickup_time IS NOT NULL AND duration_min >= 0
+  GROUP BY runner_id, order_id
+)
+SELECT t.runner_id, t.order_id, t.starts AS pickup_time, CAST(count(*) AS BIGINT) AS others_out
+FROM trip t JOIN trip o
+  ON t.runner_id = o.runner_id AND t.order_id <> o.order_id AND o.starts <= t.starts AND t.starts < o.ends
+GROUP BY 1, 2, 3
+"""

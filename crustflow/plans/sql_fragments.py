@@ -109,6 +109,7 @@ def minutes_between(a: str, b: str) -> str:
 
 
 def decimal_mean_round2(x: str) -> str:
-    """Mean of a DOUBLE column fixed to 10 decimals and summed exactly, rounded half away from zero."""
-    scaled = f"CAST(sum(CAST({x} AS DECIMAL(30,10))) * 10000000000 AS HUGEINT)"
-    return exact_round2(scaled, f"count({x}) * 10000000000")
+    """Mean of a DOUBLE column summed exactly with 16 decimals, to 10 decimals, then rounded half away from zero."""
+    total = f"CAST(sum(CAST({x} AS DECIMAL(30,16))) * 10000000000000000 AS HUGEINT)"
+    mean = f"((2 * {total} + count({x}) * 1000000) // (2 * count({x}) * 1000000))"
+    return exact_round2(mean, f"CASE WHEN count({x}) = 0 THEN 0 ELSE 10000000000 END")

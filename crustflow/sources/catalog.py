@@ -123,14 +123,22 @@ def publish_new_version(df: DataFrame, name: str, namespace: str = DEFAULT_NAMES
 def append_rows(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Append rows to an existing table, matching columns by name and casting to the table's types.
 
-    Quoted numbers and dates are converted by the cast (a value that cannot be
-    converted fails the append instead of being stored as NULL); table columns
-    missing from ``df`` are filled with NULL.
+    Numbers and times given as text are converted. All values are checked
+    before anything is written: one that cannot be converted raises
+    ``ValueError`` and leaves the table as it was. Table columns missing from
+    ``df`` are filled with NULL.
     """
     spark = df.sparkSession
     fq = qualified(namespace, name)
     target = spark.table(fq).schema
     have = set(df.columns)
+    converted = [f for f in target.fields if f.name in have and df.schema[f.name].dataType != f.dataType]
+    if converted:
+        lost = {f.name: F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull() for f in converted}
+        counts = df.agg(*[F.count_if(bad).alias(c) for c, bad in lost.items()]).first().asDict()
+        problems = [f"{n} values of {c}" for c, n in counts.items() if n]
+        if problems:
+            raise ValueError(f"cannot append to {fq}: unreadable are " + ", ".join(problems))
     aligned = df.select(
         *[
             (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)

@@ -9,14 +9,20 @@ another type.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.errors.exceptions.captured import CapturedException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from crustflow.sources.schemas import RAW_SCHEMAS
 
 
+#: Part files whose schemas are looked up at the same time.
+FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
@@ -40,23 +46,38 @@ def schema_problems(stored, declared) -> list[str]:
     return problems
 
 
+def check_files(spark: SparkSession, files: Iterable[str], table: str, extra_allowed: bool = True) -> None:
+    """Raise :class:`SchemaMismatch` if any Parquet file does not hold a raw table's declared columns.
+
+    Each footer is read by an executor in a small Spark job of its own, many
+    at a time; no rows are read. ``extra_allowed`` accepts undeclared columns.
+    """
+    declared = RAW_SCHEMAS[table]
+
+    def problems(path: str) -> list[str]:
+        stored = spark.read.parquet(unquote(path)).schema  # Spark reports file names URL-encoded
+        found = schema_problems(stored, declared)
+        if not extra_allowed:
+            found += [f"undeclared column {c}" for c in stored.names if c not in declared.names]
+        return [f"{path}: {p}" for p in found]
+
+    with ThreadPoolExecutor(max_workers=FOOTERS_AT_ONCE) as pool:
+        wrong = [p for found in pool.map(problems, files) for p in found]
+    if wrong:
+        raise SchemaMismatch("; ".join(wrong[:20]))
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, validate: bool = False) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    With ``validate`` the stored schema is checked against the declaration
-    first and a :class:`SchemaMismatch` is raised on any difference.
+    With ``validate`` every part file's schema is checked against the
+    declaration first and a :class:`SchemaMismatch` is raised on a missing or
+    retyped column.
     """
     declared = RAW_SCHEMAS[name]
     path = table_path(data_dir, name)
     if validate:
-        # merging reads the footer of every part file, as a Spark job; parts with clashing types fail there
-        try:
-            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-        except SparkException as clash:
-            raise SchemaMismatch(f"{path}: part files disagree on column types") from clash
-        problems = schema_problems(stored, declared)
-        if problems:
-            raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+        check_files(spark, spark.read.schema(declared).parquet(path).inputFiles(), name)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crustflow.plans.cleaning.rules import clean_deliveries, is_delivered, quarantined_deliveries
 from crustflow.sources.catalog import DEFAULT_NAMESPACE
 from crustflow.sources.schemas import CLEAN_RUNNER_ORDERS_SCHEMA, RAW_SCHEMAS
-from crustflow.sources.tables import SchemaMismatch, schema_problems, table_path
+from crustflow.sources.tables import check_files, table_path
 from crustflow.streaming.sinks import (
     latest_per_key,
     read_batches,
@@ -72,21 +72,6 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 # ---- order-line ingestion --------------------------------------------------------
 
 
-def _check_files(spark: SparkSession, files: DataFrame, table: str) -> None:
-    """Refuse a micro-batch holding a file whose stored schema differs from the declaration.
-
-    ``files`` has the path of each row's file. A batch takes a bounded number
-    of files, so their footers are read one by one; rows stay on the executors.
-    """
-    declared = RAW_SCHEMAS[table]
-    for (path,) in files.distinct().collect():
-        stored = spark.read.parquet(path).schema
-        problems = schema_problems(stored, declared)
-        problems += [f"undeclared column {name}" for name in stored.names if name not in declared.names]
-        if problems:
-            raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-
-
 def start_ingest_order_lines(
     spark: SparkSession,
     source_dir: str,
@@ -102,7 +87,9 @@ def start_ingest_order_lines(
     lines = lines.withColumn("_file", F.col("_metadata.file_path"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        _check_files(batch.sparkSession, batch.select("_file"), "customer_orders")
+        # the trigger bounds the number of files; their names are all that the driver takes
+        files = [path for (path,) in batch.select("_file").distinct().collect()]
+        check_files(batch.sparkSession, files, "customer_orders", extra_allowed=False)
         write_batch(batch.drop("_file"), target, batch_id)
 
     writer = lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from crustflow.operators import (
@@ -20,6 +21,7 @@ from crustflow.operators import (
     strip_units,
     top_k_counts,
 )
+from crustflow.functions.numeric import decimal_mean, round_half_away
 from crustflow.sources.catalog import append_rows, replace_table
 
 
@@ -72,6 +74,21 @@ def test_append_rows_by_name_with_coercion(spark):
     assert sorted(table.collect()) == [(1, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 3))]
 
 
+def test_append_rows_refuses_unreadable_values_before_writing(spark):
+    base = spark.createDataFrame([(1, dt.date(2021, 1, 1))], "runner_id long, registration_date date")
+    replace_table(base, "checked_runners", "operator_tests")
+    extra = spark.createDataFrame([("2", "2021-01-03"), ("x3", None)], "runner_id string, registration_date string")
+    with pytest.raises(ValueError, match="1 values of runner_id"):
+        append_rows(extra, "checked_runners", "operator_tests")
+    assert spark.table("operator_tests.checked_runners").collect() == base.collect()
+
+
+def test_mean_on_a_rounding_tie_rounds_up(spark):
+    # three thirds and 197 zeros: the mean is exactly 0.005
+    df = spark.createDataFrame([(1 / 3,)] * 3 + [(0.0,)] * 197, "x double")
+    assert df.agg(round_half_away(decimal_mean("x"))).first()[0] == 0.01
+
+
 def _brute_top(keys, k):
     counts = Counter(x for x in keys if x is not None)
     return [(x, float(n)) for x, n in sorted(counts.items(), key=lambda t: (-t[1], t[0]))[:k]]
