@@ -35,6 +35,8 @@ class OrderMetrics:
     customer_orders: DataFrame
     runner_orders: DataFrame
     pizza_names: DataFrame
+    #: Stored result of ``delivery_counts``, when a job has written it once for several metrics.
+    counted_deliveries: DataFrame | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> OrderMetrics:
@@ -47,13 +49,25 @@ class OrderMetrics:
         """Order lines that can join a delivery row (non-null order id)."""
         return self.customer_orders.filter(F.col("order_id").isNotNull())
 
+    def delivery_counts(self) -> DataFrame:
+        """(order_id, dispatched, delivered): delivery rows of each order, and those not cancelled."""
+        return counted(self.runner_orders, ["order_id"], "dispatched", F.count_if(is_delivered()).alias("delivered"))
+
+    def _stored_counts(self, kind: str) -> DataFrame:
+        rows = self.counted_deliveries.filter(F.col("order_id").isNotNull() & (F.col(kind) > 0))
+        return rows.select("order_id", F.col(kind).alias("m"))
+
     def _delivery_rows_per_order(self) -> DataFrame:
         """(order_id, m): number of delivery rows of each order, cancelled or not."""
+        if self.counted_deliveries is not None:
+            return self._stored_counts("dispatched")
         ro = self.runner_orders.filter(F.col("order_id").isNotNull())
         return counted(ro, ["order_id"], "m")
 
     def _delivered_rows_per_order(self) -> DataFrame:
         """(order_id, m): number of delivered (not cancelled) rows of each order."""
+        if self.counted_deliveries is not None:
+            return self._stored_counts("delivered")
         ro = self.runner_orders.filter(F.col("order_id").isNotNull() & is_delivered())
         return counted(ro, ["order_id"], "m")
 
@@ -78,6 +92,8 @@ class OrderMetrics:
 
     def orders_delivered(self) -> DataFrame:
         """Delivery rows that were not cancelled, over all couriers."""
+        if self.counted_deliveries is not None:
+            return self.counted_deliveries.agg(F.coalesce(F.sum("delivered"), F.lit(0)).alias("orders_delivered"))
         return self.runner_orders.agg(F.count_if(is_delivered()).alias("orders_delivered"))
 
     def delivered_by_pizza(self) -> DataFrame:

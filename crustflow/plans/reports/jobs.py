@@ -22,6 +22,9 @@ from crustflow.sources.catalog import DEFAULT_NAMESPACE, replace_table, replace_
 # Cleaned delivery rows shared by the courier metrics of one report run.
 STAGED_DELIVERIES = "report_clean_deliveries"
 
+# Delivery rows per order, shared by the order metrics of one report run.
+STAGED_DELIVERY_COUNTS = "report_delivery_counts"
+
 # The courier and delivery questions, in the order the report computes them.
 RUNNER_METRIC_NAMES = (
     "signups_by_week",
@@ -41,8 +44,13 @@ RUNNER_METRIC_NAMES = (
 
 
 def order_metrics_report(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Write the thirteen order metrics as tables; return (metric, row_count)."""
+    """Write the thirteen order metrics as tables; return (metric, row_count).
+
+    The delivery rows are counted per order once, in a staging table that the metrics read.
+    """
     metrics = OrderMetrics.from_dir(spark, data_dir)
+    counts = replace_table(metrics.delivery_counts(), STAGED_DELIVERY_COUNTS, namespace)
+    metrics = replace(metrics, counted_deliveries=counts)
     written = replace_tables({name: getattr(metrics, name) for name in ORDER_METRIC_NAMES}, namespace)
     return row_count_frame(written, label="metric")
 
