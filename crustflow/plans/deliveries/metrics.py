@@ -35,7 +35,10 @@ class DeliveryMetrics:
     runners: DataFrame
     runner_orders: DataFrame
     customer_orders: DataFrame
+    #: Stored result of ``clean``, when a job has written it once for several metrics.
     cleaned: DataFrame | None = None
+    #: Stored result of ``line_counts``, likewise.
+    counted_lines: DataFrame | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> DeliveryMetrics:
@@ -53,9 +56,19 @@ class DeliveryMetrics:
     def _lines(self) -> DataFrame:
         return self.customer_orders.filter(F.col("order_id").isNotNull())
 
-    def _lines_by_order_time(self) -> DataFrame:
-        """(order_id, order_time, n lines, k lines with a pizza)."""
-        return counted(self._lines(), ["order_id", "order_time"], "n", F.count("pizza_id").alias("k"))
+    def line_counts(self) -> DataFrame:
+        """(order_id, customer_id, order_time, n lines, k lines with a pizza)."""
+        return self._lines_by("customer_id", "order_time")
+
+    def _lines_by(self, *columns: str) -> DataFrame:
+        """(order_id, columns, n lines, k lines with a pizza)."""
+        if self.counted_lines is not None:
+            return self.counted_lines.groupBy("order_id", *columns).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+        return counted(self._lines(), ["order_id", *columns], "n", F.count("pizza_id").alias("k"))
+
+    def _dispatched(self) -> DataFrame:
+        """Delivery rows for counting: the stored cleaned ones when given, else the raw ones."""
+        return self.runner_orders if self.cleaned is None else self.cleaned
 
     def _first_order_time(self) -> DataFrame:
         """(order_id, order_time): the earliest order time among an order's lines."""
@@ -85,7 +98,7 @@ class DeliveryMetrics:
             ["order_id", "runner_id", "pickup_time"],
             "m",
         )
-        pairs = pair_join(self._lines_by_order_time(), rows, "order_id").withColumn(
+        pairs = pair_join(self._lines_by("order_time"), rows, "order_id").withColumn(
             "minutes", whole_minutes_between("order_time", "pickup_time")
         )
         known = F.col("minutes").isNotNull()
@@ -99,7 +112,7 @@ class DeliveryMetrics:
     def order_prep_facts(self) -> DataFrame:
         """Per picked-up order: mean order-to-pickup minutes over pairs, and pizzas over pairs."""
         rows = counted(self.clean().filter(F.col("order_id").isNotNull()), ["order_id", "pickup_time"], "m")
-        pairs = pair_join(self._lines_by_order_time(), rows, "order_id").withColumn(
+        pairs = pair_join(self._lines_by("order_time"), rows, "order_id").withColumn(
             "minutes", whole_minutes_between("order_time", "pickup_time")
         )
         known = F.col("minutes").isNotNull()
@@ -121,7 +134,7 @@ class DeliveryMetrics:
             F.sum("distance_km").alias("km_sum"),
             F.count("distance_km").alias("km_n"),
         )
-        lines = counted(self._lines(), ["order_id", "customer_id"], "n")
+        lines = self._lines_by("customer_id").drop("k")
         joined = lines.join(rows, "order_id")
         return joined.groupBy("customer_id").agg(
             exact_ratio(
@@ -150,7 +163,7 @@ class DeliveryMetrics:
         """Mean speed per (courier, order, customer) over delivered pairs, sorted by courier."""
         delivered = self.clean().filter(F.col("cancellation").isNull() & F.col("order_id").isNotNull())
         rows = counted(delivered, ["order_id", "runner_id", "distance_km", "duration_min"], "m")
-        lines = counted(self._lines(), ["order_id", "customer_id"], "n")
+        lines = self._lines_by("customer_id").drop("k")
         pairs = pair_join(lines, rows, "order_id")
         d, t, w = F.col("distance_km"), F.col("duration_min"), F.col("pairs")
         defined = d.isNotNull() & t.isNotNull() & (t != 0)
@@ -170,20 +183,20 @@ class DeliveryMetrics:
         )
 
     def _runner_counts(self) -> DataFrame:
-        ro = self.runner_orders
-        return ro.groupBy("runner_id").agg(
+        return self._dispatched().groupBy("runner_id").agg(
             F.count("order_id").alias("total_orders_assigned"),
             F.count_if(F.col("order_id").isNotNull() & is_delivered()).alias("total_orders_delivered"),
         )
 
     def assigned_per_runner(self) -> DataFrame:
         """Delivery rows per courier, cancelled and repeated rows included."""
-        return self.runner_orders.groupBy("runner_id").agg(F.count("order_id").alias("total_orders_assigned"))
+        return self._dispatched().groupBy("runner_id").agg(F.count("order_id").alias("total_orders_assigned"))
 
     def delivered_per_runner(self) -> DataFrame:
         """Delivered rows per courier; couriers with only cancellations are absent."""
         return (
-            self.runner_orders.filter(F.col("order_id").isNotNull() & is_delivered())
+            self._dispatched()
+            .filter(F.col("order_id").isNotNull() & is_delivered())
             .groupBy("runner_id")
             .agg(F.count(F.lit(1)).alias("total_orders_delivered"))
         )

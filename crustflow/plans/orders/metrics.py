@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustflow.functions.time import weekday_name
-from crustflow.operators.pairs import counted, pair_join
+from crustflow.operators.pairs import counted, left_join_nonnull, pair_join
 from crustflow.plans.cleaning.rules import (
     clean_order_lines,
     clean_order_lines_lossless,
@@ -30,6 +30,11 @@ from crustflow.plans.cleaning.rules import (
 from crustflow.sources.tables import RawTables
 
 
+def _lines_with(column: str) -> Column:
+    """Number of order lines whose ``column`` is present."""
+    return F.coalesce(F.sum(F.when(F.col(column).isNotNull(), F.col("lines"))), F.lit(0))
+
+
 @dataclass
 class OrderMetrics:
     customer_orders: DataFrame
@@ -37,6 +42,8 @@ class OrderMetrics:
     pizza_names: DataFrame
     #: Stored result of ``delivery_counts``, when a job has written it once for several metrics.
     counted_deliveries: DataFrame | None = None
+    #: Stored result of ``line_facts``, likewise.
+    facts: DataFrame | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> OrderMetrics:
@@ -53,27 +60,50 @@ class OrderMetrics:
         """(order_id, dispatched, delivered): delivery rows of each order, and those not cancelled."""
         return counted(self.runner_orders, ["order_id"], "dispatched", F.count_if(is_delivered()).alias("delivered"))
 
-    def _stored_counts(self, kind: str) -> DataFrame:
-        rows = self.counted_deliveries.filter(F.col("order_id").isNotNull() & (F.col(kind) > 0))
-        return rows.select("order_id", F.col(kind).alias("m"))
+    def line_facts(self) -> DataFrame:
+        """Order lines counted by order, customer, time and pizza, with the order's delivery rows.
 
-    def _delivery_rows_per_order(self) -> DataFrame:
-        """(order_id, m): number of delivery rows of each order, cancelled or not."""
-        if self.counted_deliveries is not None:
-            return self._stored_counts("dispatched")
-        ro = self.runner_orders.filter(F.col("order_id").isNotNull())
-        return counted(ro, ["order_id"], "m")
+        Every metric that pairs lines with delivery rows is a plain sum over these rows.
+        """
+        lines = (
+            self._counted_lines()
+            .groupBy("order_id", "customer_id", "order_time", "pizza_id")
+            .agg(F.sum("lines").alias("lines"), F.sum("changed").alias("changed"))
+        )
+        counts = self.delivery_counts() if self.counted_deliveries is None else self.counted_deliveries
+        return left_join_nonnull(lines, counts.filter(F.col("order_id").isNotNull()), "order_id")
+
+    def _counted_lines(self) -> DataFrame:
+        """Rows that stand for ``lines`` equal order lines, ``changed`` of which carry a change."""
+        if self.facts is not None:
+            return self.facts
+        return clean_order_lines(self.customer_orders).select(
+            "order_id",
+            "customer_id",
+            "order_time",
+            "pizza_id",
+            F.lit(1).cast("bigint").alias("lines"),
+            has_change().cast("bigint").alias("changed"),
+        )
 
-    def _delivered_rows_per_order(self) -> DataFrame:
-        """(order_id, m): number of delivered (not cancelled) rows of each order."""
-        if self.counted_deliveries is not None:
-            return self._stored_counts("delivered")
-        ro = self.runner_orders.filter(F.col("order_id").isNotNull() & is_delivered())
-        return counted(ro, ["order_id"], "m")
+    def _delivery_rows_per_order(self, kind: str) -> DataFrame:
+        """(order_id, m): delivery rows of each order that has any; ``kind`` is ``dispatched`` or ``delivered``."""
+        known = F.col("order_id").isNotNull()
+        return counted(self.runner_orders.filter(known & is_delivered() if kind == "delivered" else known), ["order_id"], "m")
+
+    def _pairs(self, kind: str, amount: Column, *by: str) -> DataFrame:
+        """Sum of ``amount`` over all pairs of a line and a delivery row of its order, per ``by``."""
+        lines = self._counted_lines().filter(F.col("order_id").isNotNull())
+        if self.facts is not None:
+            pairs = lines.filter(F.col(kind) > 0).withColumn("pairs", amount * F.col(kind))
+        else:
+            per_order = lines.groupBy("order_id", *by).agg(F.sum(amount).alias("n"))
+            pairs = pair_join(per_order, self._delivery_rows_per_order(kind), "order_id")
+        return pairs.groupBy(*by).agg(F.sum("pairs").alias("pairs"))
 
     def _delivered_orders(self) -> DataFrame:
         """Distinct order ids with at least one delivered row."""
-        return self._delivered_rows_per_order().select("order_id")
+        return self._delivery_rows_per_order("delivered").select("order_id")
 
     def _menu(self) -> DataFrame:
         return self.pizza_names.select("pizza_id", "pizza_name")
@@ -82,11 +112,11 @@ class OrderMetrics:
 
     def pizzas_ordered(self) -> DataFrame:
         """Every ordered pizza, cancelled and undispatched orders included."""
-        return self.customer_orders.agg(F.count("pizza_id").alias("total_pizzas_ordered"))
+        return self._counted_lines().agg(_lines_with("pizza_id").alias("total_pizzas_ordered"))
 
     def orders_per_customer(self) -> DataFrame:
         """Orders per customer counted as distinct order times."""
-        return self.customer_orders.groupBy("customer_id").agg(
+        return self._counted_lines().groupBy("customer_id").agg(
             F.count_distinct("order_time").alias("unique_orders")
         )
 
@@ -98,32 +128,18 @@ class OrderMetrics:
 
     def delivered_by_pizza(self) -> DataFrame:
         """Delivered pizzas per menu name (pairs of delivered rows and lines)."""
-        lines = counted(self._lines().filter(F.col("pizza_id").isNotNull()), ["order_id", "pizza_id"], "n")
-        per_pizza = (
-            pair_join(lines, self._delivered_rows_per_order(), "order_id")
-            .groupBy("pizza_id")
-            .agg(F.sum("pairs").alias("pairs"))
-        )
         return (
-            per_pizza.join(self._menu(), "pizza_id")
+            self._pairs("delivered", F.col("lines"), "pizza_id")
+            .join(self._menu(), "pizza_id")
             .groupBy("pizza_name")
             .agg(F.sum("pairs").alias("num_pizzas_delivered"))
         )
 
     def pizza_mix_per_customer(self) -> DataFrame:
         """Pizzas of each menu name per customer over dispatched orders, cancellations included."""
-        lines = counted(
-            self._lines().filter(F.col("pizza_id").isNotNull()),
-            ["order_id", "customer_id", "pizza_id"],
-            "n",
-        )
-        per_pizza = (
-            pair_join(lines, self._delivery_rows_per_order(), "order_id")
-            .groupBy("customer_id", "pizza_id")
-            .agg(F.sum("pairs").alias("pairs"))
-        )
         return (
-            per_pizza.join(self._menu(), "pizza_id")
+            self._pairs("dispatched", F.col("lines"), "customer_id", "pizza_id")
+            .join(self._menu(), "pizza_id")
             .groupBy("customer_id", "pizza_name")
             .agg(F.sum("pairs").alias("pizzas_ordered"))
         )
@@ -131,38 +147,28 @@ class OrderMetrics:
     def order_sizes(self) -> DataFrame:
         """Pizzas per order time, largest first; simultaneous orders merge."""
         return (
-            self.customer_orders.groupBy("order_time")
-            .agg(F.count("pizza_id").alias("pizzas_ordered"))
+            self._counted_lines()
+            .groupBy("order_time")
+            .agg(_lines_with("pizza_id").alias("pizzas_ordered"))
             .orderBy(F.desc("pizzas_ordered"), "order_time")
         )
 
     def delivered_order_sizes(self) -> DataFrame:
         """Delivered pizzas per order time, largest first."""
-        lines = self._lines().groupBy("order_id", "order_time").agg(F.count("pizza_id").alias("n"))
+        pizzas = F.when(F.col("pizza_id").isNotNull(), F.col("lines")).otherwise(0)
         return (
-            pair_join(lines, self._delivered_rows_per_order(), "order_id")
-            .groupBy("order_time")
-            .agg(F.sum("pairs").alias("pizzas_ordered_successfully"))
+            self._pairs("delivered", pizzas, "order_time")
+            .withColumnRenamed("pairs", "pizzas_ordered_successfully")
             .orderBy(F.desc("pizzas_ordered_successfully"), "order_time")
         )
 
     def lines_per_customer(self) -> DataFrame:
         """Pizza lines per customer (named total_orders, although it counts pizzas)."""
-        return self.customer_orders.groupBy("customer_id").agg(F.count("order_id").alias("total_orders"))
-
-    def _changed_pairs_per_customer(self) -> DataFrame:
-        lines = clean_order_lines(self._lines()).groupBy("order_id", "customer_id").agg(
-            F.count_if(has_change()).alias("n")
-        )
-        return (
-            pair_join(lines, self._delivered_rows_per_order(), "order_id")
-            .groupBy("customer_id")
-            .agg(F.sum("pairs").alias("changes_count"))
-        )
+        return self._counted_lines().groupBy("customer_id").agg(_lines_with("order_id").alias("total_orders"))
 
     def changed_per_customer(self) -> DataFrame:
         """Delivered pizzas carrying a change per customer, with the legacy modifier cleaning."""
-        return self._changed_pairs_per_customer()
+        return self._pairs("delivered", F.col("changed"), "customer_id").withColumnRenamed("pairs", "changes_count")
 
     def change_split_per_customer(self) -> DataFrame:
         """Changed delivered pizzas and, by the legacy definition, all other lines as unchanged.
@@ -171,18 +177,18 @@ class OrderMetrics:
         and changed-line count, a left join adds the order's delivered rows, and
         one aggregation per customer yields both figures.
         """
-        per_order = clean_order_lines(self._lines()).groupBy("order_id", "customer_id").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(has_change()).alias("changed"),
-        )
-        per_customer = (
-            per_order.join(self._delivered_rows_per_order(), "order_id", "left")
-            .groupBy("customer_id")
-            .agg(
-                F.sum(F.col("changed") * F.coalesce(F.col("m"), F.lit(0))).alias("changes_count"),
-                F.sum("lines").alias("total_orders"),
-                F.max(F.col("m").isNotNull()).alias("has_pairs"),
+        lines = self._counted_lines().filter(F.col("order_id").isNotNull())
+        if self.facts is None:
+            lines = lines.groupBy("order_id", "customer_id").agg(
+                F.sum("lines").alias("lines"), F.sum("changed").alias("changed")
             )
+            delivered = self._delivery_rows_per_order("delivered").withColumnRenamed("m", "delivered")
+            lines = lines.join(delivered, "order_id", "left")
+        rows = F.coalesce(F.col("delivered"), F.lit(0))
+        per_customer = lines.groupBy("customer_id").agg(
+            F.sum(F.col("changed") * rows).alias("changes_count"),
+            F.sum("lines").alias("total_orders"),
+            F.max(rows > 0).alias("has_pairs"),
         )
         return per_customer.filter(F.col("customer_id").isNotNull() & F.col("has_pairs")).select(
             "customer_id",
@@ -192,26 +198,25 @@ class OrderMetrics:
 
     def delivered_with_changes(self) -> DataFrame:
         """Delivered pizzas with exclusions or extras (pairs counted)."""
-        lines = clean_order_lines(self._lines()).groupBy("order_id").agg(
-            F.count_if(has_change()).alias("n")
-        )
-        return pair_join(lines, self._delivered_rows_per_order(), "order_id").agg(
-            F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("excl_and_extras")
+        return self._pairs("delivered", F.col("changed")).select(
+            F.coalesce("pairs", F.lit(0)).cast("bigint").alias("excl_and_extras")
         )
 
     def volume_by_hour(self) -> DataFrame:
         """Lines per hour of the day, hours ascending with the NULL hour first."""
         return (
-            self.customer_orders.groupBy(F.hour("order_time").alias("hour_of_day"))
-            .agg(F.count("order_id").alias("order_volume"))
+            self._counted_lines()
+            .groupBy(F.hour("order_time").alias("hour_of_day"))
+            .agg(_lines_with("order_id").alias("order_volume"))
             .orderBy(F.asc_nulls_first("hour_of_day"))
         )
 
     def volume_by_weekday(self) -> DataFrame:
         """Lines per weekday name, names sorted alphabetically with NULL first."""
         return (
-            self.customer_orders.groupBy(weekday_name("order_time").alias("day_of_week"))
-            .agg(F.count("order_id").alias("order_volume"))
+            self._counted_lines()
+            .groupBy(weekday_name("order_time").alias("day_of_week"))
+            .agg(_lines_with("order_id").alias("order_volume"))
             .orderBy(F.asc_nulls_first("day_of_week"))
         )
 

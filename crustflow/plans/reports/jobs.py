@@ -25,6 +25,10 @@ STAGED_DELIVERIES = "report_clean_deliveries"
 # Delivery rows per order, shared by the order metrics of one report run.
 STAGED_DELIVERY_COUNTS = "report_delivery_counts"
 
+# Order lines counted once for all metrics of one report run.
+STAGED_ORDER_LINES = "report_order_lines"
+STAGED_LINE_COUNTS = "report_line_counts"
+
 # The courier and delivery questions, in the order the report computes them.
 RUNNER_METRIC_NAMES = (
     "signups_by_week",
@@ -46,11 +50,14 @@ RUNNER_METRIC_NAMES = (
 def order_metrics_report(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Write the thirteen order metrics as tables; return (metric, row_count).
 
-    The delivery rows are counted per order once, in a staging table that the metrics read.
+    Both raw fact tables are read once. The delivery rows are counted per order
+    and joined to the counted order lines in a staging table. The metrics are
+    sums over it, so none of them joins the two tables again.
     """
     metrics = OrderMetrics.from_dir(spark, data_dir)
     counts = replace_table(metrics.delivery_counts(), STAGED_DELIVERY_COUNTS, namespace)
     metrics = replace(metrics, counted_deliveries=counts)
+    metrics = replace(metrics, facts=replace_table(metrics.line_facts(), STAGED_ORDER_LINES, namespace))
     written = replace_tables({name: getattr(metrics, name) for name in ORDER_METRIC_NAMES}, namespace)
     return row_count_frame(written, label="metric")
 
@@ -58,15 +65,18 @@ def order_metrics_report(spark: SparkSession, data_dir: str, namespace: str = DE
 def runner_metrics_report(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Write the thirteen courier and delivery metrics as tables; return (metric, row_count).
 
-    The delivery text is parsed once: the cleaned rows are stored as a staging
-    table and every metric that needs them reads its typed columns, instead of
-    each scanning and parsing the raw text again. The per-order preparation
-    facts are written next and the three statistics that follow read that
-    stored table, so their plans start from it instead of recomputing the join.
-    Both stored tables also bound what a lost executor has to recompute.
+    Both raw fact tables are read once: the cleaned delivery rows and the order
+    lines, counted per order, customer and time, are stored as staging tables
+    that the metrics read. The per-order preparation facts are written next and
+    the three statistics that follow read that stored table, so their plans
+    start from it instead of recomputing the join. Stored tables also bound
+    what a lost executor has to recompute.
     """
     metrics = DeliveryMetrics.from_dir(spark, data_dir)
-    metrics = replace(metrics, cleaned=replace_table(metrics.clean(), STAGED_DELIVERIES, namespace))
+    staged = replace_tables(
+        {STAGED_DELIVERIES: metrics.clean, STAGED_LINE_COUNTS: metrics.line_counts}, namespace
+    )
+    metrics = replace(metrics, cleaned=staged[STAGED_DELIVERIES], counted_lines=staged[STAGED_LINE_COUNTS])
     facts = replace_table(metrics.order_prep_facts(), "order_prep_facts", namespace)
     frames = {
         "signups_by_week": metrics.signups_by_week,

@@ -11,6 +11,8 @@ import pytest
 from crustflow.plans.cleaning.rules import clean_deliveries, clean_order_lines
 from crustflow.plans.insights import analytics as insights
 from crustflow.plans.orders import metrics as orders
+from crustflow.plans.reports import jobs as reports
+from crustflow.sources.catalog import replace_table
 from crustflow.sources.tables import RawTables
 from tests.test_reference_sql import PAIRS
 
@@ -71,3 +73,17 @@ def test_fact_tables_are_scanned_once(spark, data_root, name):
     scans = Counter(re.findall(r"InMemoryFileIndex \[[^\]]*/(\w+)\.parquet\]", text))
     for table in FACT_TABLES:
         assert scans[table] <= 1, (table, scans)
+
+
+@pytest.mark.parametrize("report", [reports.order_metrics_report, reports.runner_metrics_report])
+def test_reports_read_each_fact_table_once(spark, data_root, report, monkeypatch):
+    read = []
+
+    def recording(df, *args, **kwargs):
+        read.extend({os.path.basename(path) for path in df.inputFiles()})
+        return replace_table(df, *args, **kwargs)
+
+    monkeypatch.setattr("crustflow.sources.catalog.replace_table", recording)
+    monkeypatch.setattr("crustflow.plans.reports.jobs.replace_table", recording, raising=False)
+    report(spark, os.path.join(data_root, "sf0.001"), "plan_tests")
+    assert [read.count(f"{table}.parquet") for table in ("customer_orders", "runner_orders")] == [1, 1]
