@@ -26,10 +26,11 @@ from crustflow.sources.catalog import DEFAULT_NAMESPACE
 from crustflow.sources.schemas import CLEAN_RUNNER_ORDERS_SCHEMA, RAW_SCHEMAS
 from crustflow.sources.tables import check_files, table_path
 from crustflow.streaming.sinks import (
-    latest_per_key,
     read_batches,
+    read_totals,
     stream_locations,
     write_batch,
+    write_totals,
 )
 
 
@@ -200,15 +201,14 @@ def start_hourly_volume(
     )
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, changes_target, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_totals(batch, changes_target, batch_id, ["window_start"]))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, processing_time).start()
 
 
 def read_hourly_volume(spark: SparkSession, changes_target: str) -> DataFrame:
-    changes = read_batches(spark, changes_target, HOURLY_SCHEMA)
-    return latest_per_key(changes, ["window_start"], ["window_end", "order_volume"])
+    return read_totals(spark, changes_target, HOURLY_SCHEMA, ["window_start"])
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -237,15 +237,14 @@ def start_runner_success_counts(
     )
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, changes_target, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_totals(batch, changes_target, batch_id, ["runner_id"]))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, processing_time).start()
 
 
 def read_runner_success_counts(spark: SparkSession, changes_target: str) -> DataFrame:
-    changes = read_batches(spark, changes_target, RUNNER_COUNTS_SCHEMA)
-    return latest_per_key(changes, ["runner_id"], ["total_orders_assigned", "total_orders_delivered"])
+    return read_totals(spark, changes_target, RUNNER_COUNTS_SCHEMA, ["runner_id"])
 
 
 def stream_runner_success_counts(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

@@ -99,6 +99,25 @@ def test_running_counts_match_batch_after_restart(spark, data_root, tmp_path):
     assert {k: v[0] for k, v in got.items()} == assigned
 
 
+def test_totals_are_read_from_the_last_snapshot_on(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("crustflow.streaming.sinks.SNAPSHOT_EVERY", 2)
+    data_dir = f"{data_root}/sf0.001"
+    rows = _landing(spark, data_dir, "runner_orders", tmp_path)
+    target, checkpoint = f"{tmp_path}/counts", f"{tmp_path}/ck"
+    streaming.start_runner_success_counts(spark, rows, target, checkpoint, max_files_per_trigger=1).awaitTermination()
+    _replay_last_batch(checkpoint)
+    streaming.start_runner_success_counts(spark, rows, target, checkpoint, max_files_per_trigger=1).awaitTermination()
+    batches = spark.read.parquet(target)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    raw = read_raw(spark, data_dir, "runner_orders").groupBy("runner_id").agg(F.count("order_id").alias("n"))
+    expected = {r.runner_id: r.n for r in raw.collect()}
+    assert newest >= 4
+    snapshot = batches.filter(F.col("batch_id") == newest - newest % 2)
+    assert {r.runner_id for r in snapshot.collect()} == set(expected)
+    got = streaming.read_runner_success_counts(spark, target).collect()
+    assert {r.runner_id: r.total_orders_assigned for r in got} == expected
+
+
 def test_stream_cleaning_equals_batch_cleaning(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
     source = _landing(spark, data_dir, "runner_orders", tmp_path)
