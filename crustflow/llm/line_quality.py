@@ -168,7 +168,9 @@ def train_on(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS)
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(most)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "label", "text").collect()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # an id may stand on very many rows, so the joined rows are bounded again
+    rows = labelled.orderBy("doc_id", "label", "text").limit(most).collect()
     return fit_line_model([r.text or "" for r in rows], [int(r.label) for r in rows])
 
 
