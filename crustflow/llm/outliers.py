@@ -3,8 +3,8 @@
 The statistics of a text come from array functions inside its own row. Their
 transformed values form a vector of three numbers. For every language and
 source, a minimum-covariance-determinant estimate is found by concentration
-steps: the mean and covariance of the most central three quarters of the
-documents, taken again and again around the last estimate. A document far
+steps: the mean and covariance of the more central half of the documents,
+taken again and again around the last estimate. A document far
 from its group in Mahalanobis distance is rejected. Everything runs on
 DataFrame functions; a 3 x 3 inverse is written out as columns.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from crustflow.llm.support import WORD, Scratch, column
 
-CENTRAL_SHARE = 0.75
+#: Half is the least share that has a majority of sound documents whenever the group has one.
+CENTRAL_SHARE = 0.5
 CONCENTRATION_STEPS = 3
 #: Smallest standard deviation of each value, so that a group without any symbol does not reject the first one.
 FLOORS = (0.04, 0.25, 0.25)

@@ -134,6 +134,17 @@ def test_outliers_are_rejected_and_the_rest_kept(spark):
     assert not any(i >= 1000 for i in kept) and len(kept) >= 195
 
 
+def test_a_source_with_much_junk_keeps_none_of_it(spark):
+    rng = random.Random(4)
+    # invented counts of 600 sound texts and 400 with many symbols and repeated words
+    rows = [(i, "en", "a", 200, rng.randint(900, 1100), rng.randint(0, 3), 0, rng.randint(0, 8)) for i in range(600)]
+    rows += [(1000 + i, "en", "a", 200, rng.randint(700, 1300), rng.randint(40, 200), 0, rng.randint(40, 150)) for i in range(400)]
+    names = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    counts = spark.createDataFrame(rows, f"doc_id long, lang string, source string, {names}")
+    kept = {r.doc_id for r in reject_outliers(counts, F.lit(False)).filter("kept").collect()}
+    assert kept == set(range(600))
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, texts, empty, spark):
     mixed = mix_sources(docs, word_count(F.col("text")))
     rows = mixed.collect()
