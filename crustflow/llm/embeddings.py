@@ -77,7 +77,8 @@ def _cell(grid: np.ndarray) -> np.ndarray:
 def candidate_pairs(vectors: DataFrame, budget: float, scratch: Scratch) -> DataFrame:
     """(a, b) with a < b: rows of one group whose distance in some block is within its share of ``budget``.
 
-    ``vectors`` has group, id and vector (usable, of one length per group).
+    ``vectors`` has group, id and vector. The vectors are usable and of one length
+    per group, and the group's name starts with that length and a colon.
     """
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,6 +118,7 @@ def candidate_pairs(vectors: DataFrame, budget: float, scratch: Scratch) -> Data
     )
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        dimensions = int(key[0].split(":", 1)[0])
         here, there = rows[rows["resident"]], rows[~rows["resident"]]
         found = [np.zeros((0, 2), np.int64)]
         if len(here) and len(there):
@@ -127,17 +129,12 @@ def candidate_pairs(vectors: DataFrame, budget: float, scratch: Scratch) -> Data
             for at in range(0, len(x), 500):
                 some = x[at : at + 500]
                 squares = (some * some).sum(axis=1)[:, None] + y_squares - 2 * some @ y.T
-                near = (squares <= budget * _share(key[1], len(x[0]))) & (x_ids[at : at + 500, None] < y_ids)
+                near = (squares <= budget * (len(x[0]) / dimensions + 1e-6)) & (x_ids[at : at + 500, None] < y_ids)
                 i, j = np.nonzero(near)
                 found.append(np.stack([x_ids[at + i], y_ids[j]], axis=1))
         pairs = np.concatenate(found)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-
-    def _share(block: int, size: int) -> float:
-        return size / dimensions + 1e-6
-
     return tiled.groupBy("group", "block", "cell", "row", "col").applyInPandas(compare, "a long, b long").distinct()
 
 

@@ -242,6 +242,18 @@ def test_vector_groups_equal_a_comparison_of_all(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_several_lengths_find_their_near_duplicates(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for size in (64, 384):
+        for _ in range(40):
+            one, other = np.linalg.qr(rng.standard_normal((size, 2)))[0].T
+            rows += [(len(rows), one.tolist()), (len(rows) + 1, (0.985 * one + (1 - 0.985**2) ** 0.5 * other).tolist())]
+    table = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert found == {i: (1, i - i % 2) for i in range(len(rows))}
+
+
 def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
     files = [
