@@ -17,7 +17,7 @@ from crustflow.llm.line_quality import keep_good
 from crustflow.llm.mixing import emit_copies, mix_sources
 from crustflow.llm.pii import find_personal_data, redact
 from crustflow.llm.simhash import fingerprints, near_duplicates
-from crustflow.llm.support import Scratch, read_table, word_count
+from crustflow.llm.support import Scratch, fresh, read_table, word_count
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,9 +26,24 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = near_duplicates(fingerprints(docs, shingle=4), radius=4)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the smallest id, of each group of near-duplicates.
+
+    Rows are told apart by a key of their own, as ids can repeat or be NULL.
+    Of rows with the same id the first one stays; a NULL id comes after all others.
+    """
+    (row,) = fresh(docs, "row")
+    # stored, so that each row has the same key in every read
+    keyed = Scratch(spark, "near-duplicates").keep(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(fingerprints(keyed, shingle=4, doc_id=row), radius=4)
+    ids = keyed.select(F.col(row).alias("key"), "doc_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = (
+        groups.select(F.col("doc_id").alias("key"), "component_id")
+        .join(ids, "key")
+        .groupBy("component_id")
+        .agg(F.min(place).alias("first"))
+    )
+    return keyed.join(first.select(F.col("first.key").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
