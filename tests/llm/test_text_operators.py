@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crustflow.llm.bpe import decode_documents, encode_documents
 from crustflow.llm.embeddings import near_duplicate_vectors
-from crustflow.llm.licenses import scan_licences
+from crustflow.llm.licenses import TEMPLATES, scan_licences
 from crustflow.llm.line_quality import fit_line_model, keep_good, score_quality, train_on
 from crustflow.llm.mixing import emit_copies, mix_sources
 from crustflow.llm.outliers import reject_outliers, text_statistics
@@ -274,3 +274,36 @@ def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
         "d/f.py": ("Apache-2.0", "d/f.py"),
     }
     assert len(rows) == 5
+
+
+def test_licences_of_full_texts_and_headers(spark):
+    gpl = """ * {0} is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {1} as published by
+ * the Free Software Foundation; either version {2} of the License, or
+ * (at your option) any later version.
+ *
+ * {0} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {1} for more details.
+ *
+ * You should have received a copy of the GNU {1}
+ * along with {0}.  If not, see <http://www.gnu.org/licenses/>."""
+    code = "\n\nint license = 1;\n" + "int other = 2;\n" * 50 + "print(license)\n"
+    texts = {k: t for k, t in TEMPLATES if len(t.split()) > 150 and "SPDX" not in t}
+    # the holders are made up
+    holder = "Copyright (c) 2019, Jane Example <jane@example.org>\nAll rights reserved.\n\n"
+    files = [(f"{k}/LICENSE", holder + t, k) for k, t in texts.items()]
+    files += [(f"{k}/x.py", "".join(f"# {line}\n" for line in (holder + texts[k]).split("\n")) + code, k) for k in ("MIT", "BSD-2-Clause", "BSD-3-Clause")]
+    for key, name, version in (
+        ("GPL-2.0", "General Public License", "2"),
+        ("GPL-3.0", "General Public License", "3"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1"),
+        ("AGPL-3.0", "Affero General Public License", "3"),
+    ):
+        files.append((f"{key}/x.c", f"/* Copyright (C) 2019 Jane Example\n *\n{gpl.format('This program', name, version)}\n */{code}", key))
+    for line, key in (("MIT", "MIT"), ("Apache-2.0", "Apache-2.0"), ("GPL-2.0-or-later", "GPL-2.0"), ("BSD-3-Clause", "BSD-3-Clause")):
+        files.append((f"{line}/y.c", f"// SPDX-License-Identifier: {line}\n// Copyright 2019 Jane Example. All rights reserved.{code}", key))
+    files.append(("none/z.c", f"// SPDX-License-Identifier: Unheard-Of-1.0{code}", None))
+    found = scan_licences(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == {path: key for path, _, key in files}
