@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crustflow.llm.bpe import decode_documents, encode_documents
 from crustflow.llm.embeddings import near_duplicate_vectors
 from crustflow.llm.line_quality import LineModel, score_quality, train_on
+from crustflow.llm.manifest import fold_witness, merkle_manifest, record_digest, witness_digest
 from crustflow.llm.mixing import mix_sources
 from crustflow.llm.outliers import reject_outliers, text_statistics
 from crustflow.llm.passages import remove_repeats
@@ -131,3 +132,28 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding; the smallest id of a group is kept."""
     found = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), cosine_at_least=0.98)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of all documents by language, proved on a copy in which every third text lost its capitals.
+
+    ``verified`` tells whether the copy's record still leads to the root.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = record_digest([*fields[:-1], F.translate("text", CAPITALS, CAPITALS.lower())])
+    rows = docs.select("doc_id", "lang", record_digest(fields).alias("leaf"), altered.alias("altered")).withColumn(
+        "copy", F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.col("altered")).otherwise(F.col("leaf"))
+    )
+    proved = merkle_manifest(rows.drop("altered"), digest="leaf", part="lang", order="doc_id")
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        witness_digest(F.col("witness")).alias("proof_sha256"),
+        fold_witness(F.col("copy"), F.col("witness")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
