@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crustflow.llm.alignment import align_tokenizers
 from crustflow.llm.bpe import decode_documents, encode_documents
 from crustflow.llm.embeddings import near_duplicate_vectors
+from crustflow.llm.language import identify_languages, learn_languages
 from crustflow.llm.line_quality import LineModel, score_quality, train_on
 from crustflow.llm.manifest import fold_witness, merkle_manifest, record_digest, witness_digest
 from crustflow.llm.mixing import mix_sources
@@ -29,9 +31,9 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tokenizer_path() -> str:
-    """The default vocabulary file, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +159,16 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         witness_digest(F.col("witness")).alias("proof_sha256"),
         fold_witness(F.col("copy"), F.col("witness")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from those that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    found = identify_languages(docs.drop("lang"), learn_languages(docs.filter(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary align in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return align_tokenizers(docs, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
