@@ -14,10 +14,10 @@ counted in ranges of the first tokenizer's ids, so that a vector stays small.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
 from hashlib import sha256
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,22 @@ from crustflow.llm.support import Scratch, column
 
 #: Pairs counted at once; their keys and counts take 16 bytes each in every Python worker.
 PAIRS_AT_ONCE = 4_000_000
-#: Texts and bytes aligned at once.
-TEXTS_AT_ONCE, BYTES_AT_ONCE = 256, 1 << 22
+TEXTS_AT_ONCE = 1024
+#: Words, and characters in them, that a worker remembers before it starts anew.
+WORDS_HELD, LETTERS_HELD = 500_000, 1 << 25
+WORDS_JOINED = 256
 #: Vectors summed by one task, and entries of a vector in one row.
 FAN_IN, STRETCH = 16, 1 << 17
 #: An id takes 24 bits of a pair.
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
+#: What is known of a word or text; a tokenizer that changes it spoils it.
+FACTS = ("n_a", "n_b", "n_groups", "n_links", "spoilt", "n_best", "count_sum")
+LINKS, SPOILT = FACTS.index("n_links"), FACTS.index("spoilt")
+#: Where a word starts, and a space beside which a text must be cut with care.
+WORD_START, WIDE_SPACE = re.compile(r"(?<=\S)(?= )"), re.compile(r" (?:\s|\Z)")
+#: In a token's bytes, a space that follows something else.
+INNER_SPACE = re.compile(rb"[^ ] ")
 
 
 class ByteLevel:
@@ -66,6 +75,7 @@ class Pieces:
 
     def __init__(self, definition: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=definition)
+        self.space = self.model.piece_to_id("▁")
         self.bytes_of = {
             i: bytes([int(self.model.id_to_piece(i)[1:-1], 16)])
             if self.model.is_byte(i)
@@ -74,13 +84,8 @@ class Pieces:
         }
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode(text), np.int64)
-
-
-@lru_cache(maxsize=2)
-def tokenizers(first: bytes, second: bytes) -> tuple[ByteLevel, Pieces]:
-    """Both tokenizers, built once per Python worker."""
-    return ByteLevel(first), Pieces(second)
+        # the model puts no space before an empty text
+        return np.array(self.model.encode(text) or [self.space])
 
 
 def widths(tokenizer: ByteLevel | Pieces) -> np.ndarray:
@@ -90,108 +95,169 @@ def widths(tokenizer: ByteLevel | Pieces) -> np.ndarray:
     return out
 
 
-@dataclass
-class Alignment:
-    """Links between the tokens of several texts, in the order of the text."""
-
-    first: np.ndarray  # token ids of all texts, one after the other
-    second: np.ndarray
-    n_first: np.ndarray  # tokens by text
-    n_second: np.ndarray
-    text: np.ndarray  # of each link
-    pairs: np.ndarray  # both ids of each link
-    group_end: np.ndarray  # whether a group ends with this link
-    first_to: np.ndarray  # tokens up to the end of each group
-    second_to: np.ndarray
-
-    @classmethod
-    def of(cls, first: list[np.ndarray], second: list[np.ndarray], sizes: tuple[np.ndarray, np.ndarray]) -> Alignment:
-        """Each pair of overlapping tokens shares exactly one stretch between two neighbouring token ends."""
-        a, b = np.concatenate([*first, []]).astype(np.int64), np.concatenate([*second, []]).astype(np.int64)
-        n_a, n_b = (np.array([len(x) for x in side], np.int64) for side in (first, second))
-        ends_a, ends_b = np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b])
-        marks = np.zeros(int(ends_a[-1]) + 1 if len(a) else 1, np.uint8)
-        marks[ends_a] = 1
-        marks[ends_b] += 2
-        ends = np.flatnonzero(marks)
-        kind = marks[ends].astype(np.int64)
-        passed_a, passed_b = np.cumsum(kind & 1), np.cumsum(kind >> 1)
-        at_a, at_b = passed_a - (kind & 1), passed_b - (kind >> 1)
-        group_end = kind == 3
-        text = np.searchsorted(np.cumsum(n_a), at_a, side="right")
-        pairs = (a[at_a] << ID_BITS) | b[at_b]
-        return cls(a, b, n_a, n_b, text, pairs, group_end, passed_a[group_end], passed_b[group_end])
-
-    def documents_by_pair(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs and how many of the texts hold each."""
-        once = np.unique((self.text << (2 * ID_BITS)) | self.pairs) & ((1 << 2 * ID_BITS) - 1)
-        return np.unique(once, return_counts=True)
-
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        """Sum of a value of each link by text."""
-        sums = np.concatenate([[0], np.cumsum(values)])
-        ends = np.searchsorted(self.text, np.arange(len(self.n_first)), side="right")
-        return np.diff(sums[ends], prepend=0)
-
-    def written_groups(self, names: list[bytes]) -> list[bytes]:
-        """``a1,a2|b1;a3|b2,b3`` for each text. ``names`` has each id followed by each of the three marks."""
-        comma, bar, semicolon = range(3)
-        mark_a, mark_b = np.full(len(self.first), comma), np.full(len(self.second), comma)
-        mark_a[self.first_to - 1], mark_b[self.second_to - 1] = bar, semicolon
-        size_a, size_b = np.diff(self.first_to, prepend=0), np.diff(self.second_to, prepend=0)
-        codes = np.empty(len(self.first) + len(self.second), np.int64)
-        codes[np.arange(len(self.first)) + np.repeat(self.second_to - size_b, size_a)] = 3 * self.first + mark_a
-        codes[np.arange(len(self.second)) + np.repeat(self.first_to, size_b)] = 3 * self.second + mark_b
-        ends = np.cumsum(self.n_first + self.n_second)
-        starts = ends - self.n_first - self.n_second
-        return [b"".join(map(names.__getitem__, codes[s:e].tolist()))[:-1] for s, e in zip(starts, ends)]
-
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
 
-def _encoded(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
-    """(row, doc_id, a, b) with the packed ids of both tokenizers; none where one of them changes the text."""
-    shared = docs.sparkSession.sparkContext.broadcast((first, second))
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = tokenizers(*shared.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part, packed = batch.slice(at, TEXTS_AT_ONCE), ([], [])
-                for text in part.column(2).to_pylist():
-                    ids = [t.encode(text) for t in both] if text else [np.empty(0), np.empty(0)]
-                    wanted = b" " + text.encode() if text else b""
-                    same = all(b"".join(map(t.bytes_of.__getitem__, i.tolist())) == wanted for t, i in zip(both, ids))
-                    for out, tokenizer, i in zip(packed, both, ids):
-                        out.append(i.astype(_packing(tokenizer)).tobytes() if same else b"")
-                arrays = [part.column(0), part.column(1), *[pa.array(p, pa.binary()) for p in packed]]
-                yield pa.RecordBatch.from_arrays(arrays, ["row", "doc_id", "a", "b"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("row", "doc_id", "text").mapInArrow(run, f"row long, doc_id {kind}, a binary, b binary")
+def distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
 
 
-def _packing(tokenizer: ByteLevel | Pieces) -> type:
-    return np.uint16 if max(tokenizer.bytes_of) < 1 << 16 else np.uint32
+class Lexicon:
+    """The words that a worker has met, each aligned once.
 
+    A word reaches from one space to the next. Neither tokenizer joins bytes
+    across a space that follows something else, so the alignment of a text is
+    that of its words. ``measure`` gives two values for each pair of linked ids,
+    which are summed by word.
+    """
 
-def _aligned(batches: Iterator[pa.RecordBatch], both: tuple) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
-    """Slices of the batches with their alignment, of a bounded number of texts and bytes."""
-    sizes = tuple(map(widths, both))
+    def __init__(self, first: bytes, second: bytes, measure=None):
+        self.both = ByteLevel(first), Pieces(second)
+        self.widths = tuple(map(widths, self.both))
+        self.separable = not any(INNER_SPACE.search(t) for t in self.both[1].bytes_of.values())
+        self.measure = measure
+        # each id followed by a comma, a bar or a semicolon
+        self.names = [b"%d%c" % (i, mark) for i in range(max(map(len, self.widths))) for mark in b",|;"]
+        self.name_sizes = np.array(list(map(len, self.names)))
+        self.forget()
+
+    def forget(self) -> None:
+        self.number = Numbers()
+        self.held = 0
+        self.groups: list[bytes] = []
+        self.pairs = np.empty(0, np.int64)
+        self.facts = np.empty((0, len(FACTS)), np.int64)
+
+    def split(self, text: str) -> list[str]:
+        """The words, each without its first space; the text itself has a space before it."""
+        if not self.separable:
+            return [text]
+        spaced = " " + text
+        return [w[1:] for w in WORD_START.split(spaced)] if WIDE_SPACE.search(spaced) else text.split(" ")
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of both tokenizers for all words, one after the other, and the bytes of each word.
+
+        A word that a tokenizer changes has no ids and 0 bytes. Words are encoded
+        many at a time, and one by one where a token reaches over their ends.
+        """
+        ids, sizes = ([], []), np.array([len(w.encode()) + 1 for w in words])
+        waiting = [(at, min(at + WORDS_JOINED, len(words))) for at in range(0, len(words), WORDS_JOINED)][::-1]
+        while waiting:
+            start, end = waiting.pop()
+            text = " ".join(words[start:end])
+            found = [tokenizer.encode(text) for tokenizer in self.both]
+            ends = np.cumsum(sizes[start:end])
+            # the byte-level tokenizer has a token for every byte, so it never changes a text
+            if b"".join(map(self.both[1].bytes_of.__getitem__, found[1].tolist())) == b" " + text.encode():
+                cuts = [np.cumsum(wide[i]) for wide, i in zip(self.widths, found)]
+                if all((cut[np.searchsorted(cut, ends)] == ends).all() for cut in cuts):
+                    for out, i in zip(ids, found):
+                        out.append(i)
+                    continue
+            if end - start > 1:
+                waiting += [(at, at + 1) for at in range(start, end)][::-1]
+            else:
+                sizes[start] = 0
+        first, second = (np.fromiter(chain.from_iterable(side), np.int64) for side in ids)
+        return first, second, sizes
+
+    def learn(self, words: list[str]) -> None:
+        """Align new words, all at once.
+
+        Each pair of overlapping tokens shares exactly one stretch between two neighbouring token ends.
+        """
+        a, b, sizes = self.encode(words)
+        word_ends, ends_a, ends_b = np.cumsum(sizes), np.cumsum(self.widths[0][a]), np.cumsum(self.widths[1][b])
+        marks = np.zeros(int(word_ends[-1]) + 1, np.uint8)
+        marks[ends_a] = 1
+        marks[ends_b] += 2
+        ends = np.flatnonzero(marks)
+        kind = marks[ends].astype(np.int64)
+        passed_a, passed_b = np.cumsum(kind & 1), np.cumsum(kind >> 1)
+        pairs = (a[passed_a - (kind & 1)] << ID_BITS) | b[passed_b - (kind >> 1)]
+        word, group_end = np.searchsorted(word_ends, ends), kind == 3
+
+        def by_word(at: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(at, values, len(words)).astype(np.int64)
+
+        facts = [by_word(np.searchsorted(word_ends, e)) for e in (ends_a, ends_b)]
+        facts += [by_word(word[group_end]), by_word(word), sizes == 0]
+        if self.measure:
+            facts += [by_word(word, values) for values in self.measure(pairs)]
+            self.groups += self.written(a, b, passed_a[group_end], passed_b[group_end], facts[0] + facts[1])
+        else:
+            facts += [np.zeros(len(words), np.int64)] * 2
+        self.pairs = np.concatenate([self.pairs, pairs])
+        self.facts = np.concatenate([self.facts, np.stack(facts, axis=1)])
+
+    def written(self, a: np.ndarray, b: np.ndarray, to_a: np.ndarray, to_b: np.ndarray, tokens: np.ndarray) -> list[bytes]:
+        """``a1,a2|b1;a3|b2,b3`` for each word, from the tokens up to the end of each group and the tokens of each word."""
+        comma, bar, semicolon = range(3)
+        mark_a, mark_b = np.full(len(a), comma), np.full(len(b), comma)
+        mark_a[to_a - 1], mark_b[to_b - 1] = bar, semicolon
+        size_a, size_b = np.diff(to_a, prepend=0), np.diff(to_b, prepend=0)
+        codes = np.empty(len(a) + len(b), np.int64)
+        codes[np.arange(len(a)) + np.repeat(to_b - size_b, size_a)] = 3 * a + mark_a
+        codes[np.arange(len(b)) + np.repeat(to_a, size_b)] = 3 * b + mark_b
+        text = b"".join(map(self.names.__getitem__, codes.tolist()))
+        ends = np.concatenate([[0], np.cumsum(self.name_sizes[codes])])[np.cumsum(tokens)].tolist()
+        return [text[start : end - 1] for start, end in zip([0, *ends], ends)]
+
+    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers of all texts, one after the other, and where each text starts. No text may be empty."""
+        if len(self.number) > WORDS_HELD or self.held > LETTERS_HELD:
+            self.forget()
+        words, known = [self.split(text) for text in texts], len(self.number)
+        counts = np.array([len(w) for w in words])
+        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        new = list(islice(self.number, known, None))
+        if new:
+            self.learn(new)
+            self.held += sum(map(len, new))
+        return numbers, np.cumsum(counts) - counts
+
+    def documents_by_pair(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of linked ids and how many of the texts hold each."""
+        numbers, starts = self.read(texts)
+        sound = np.add.reduceat(self.facts[numbers, SPOILT], starts) == 0
+        text = np.repeat(np.arange(len(texts)), np.diff(starts, append=len(numbers)))
+        once = distinct((text[sound[text]] << 32) | numbers[sound[text]])
+        text, word = once >> 32, once & 0xFFFFFFFF
+        links = self.facts[:, LINKS]
+        first, n = np.cumsum(links) - links, links[word]
+        at = np.arange(n.sum()) + np.repeat(first[word] - (np.cumsum(n) - n), n)
+        held = distinct((np.repeat(text, n) << (2 * ID_BITS)) | self.pairs[at])
+        return np.unique(held & ((1 << 2 * ID_BITS) - 1), return_counts=True)
+
+    def describe(self, texts: list[str]) -> tuple[np.ndarray, list[str]]:
+        """The facts of each text, all zero if a tokenizer changes it, and the digest of its groups."""
+        numbers, starts = self.read(texts)
+        facts = np.add.reduceat(self.facts[numbers], starts, axis=0)
+        sound = facts[:, SPOILT] == 0
+        digests = [
+            sha256(b";".join(map(self.groups.__getitem__, numbers[a:b].tolist()))).hexdigest() if ok else ""
+            for a, b, ok in zip(starts, [*starts[1:], len(numbers)], sound)
+        ]
+        return facts * sound[:, None], digests
+
+
+def _filled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int], list[str]]]:
+    """Slices of the batches, with the places and contents of their texts that are neither NULL nor empty."""
     for batch in batches:
-        # a text has at least as many bytes as packed tokens have in units of four
-        held = np.cumsum([len(x.as_buffer() or b"") for x in batch.column("a")]) if batch.num_rows else np.empty(0)
-        at = 0
-        while at < batch.num_rows:
-            base = held[at - 1] if at else 0
-            to = min(at + TEXTS_AT_ONCE, max(at + 1, int(np.searchsorted(held, base + BYTES_AT_ONCE))))
-            part = batch.slice(at, to - at)
-            ids = [
-                [np.frombuffer(x, _packing(t)) for x in part.column(name).to_pylist()] for name, t in zip("ab", both)
-            ]
-            yield part, Alignment.of(*ids, sizes)
-            at = to
-
-
-def _pair_counts(encoded: DataFrame, shared) -> DataFrame:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            texts = part.column("text").to_pylist()
+            yield part, [i for i, t in enumerate(texts) if t], [t for t in texts if t]
+
+
+def _pair_counts(docs: DataFrame, definitions) -> DataFrame:
     """(a, b, n): pairs of linked ids and in how many documents of a task each is held; a pair may come more than once."""
 
     def merged(found: list) -> list:
@@ -203,9 +269,10 @@ def _pair_counts(encoded: DataFrame, shared) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs >> ID_BITS, pairs & ID_MASK, n)], ["a", "b", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list = []
-        for _, alignment in _aligned(batches, tokenizers(*shared.value)):
-            found.append(alignment.documents_by_pair())
+        found, lexicon = [], Lexicon(*definitions.value)
+        for *_, texts in _filled(batches):
+            if texts:
+                found.append(lexicon.documents_by_pair(texts))
             if sum(len(p) for p, _ in found) > PAIRS_AT_ONCE:
                 found = merged(found)
                 if len(found[0][0]) > PAIRS_AT_ONCE // 2:
@@ -213,7 +280,7 @@ def _pair_counts(encoded: DataFrame, shared) -> DataFrame:
                     found = []
         yield from rows(found)
 
-    return encoded.select("row", "a", "b").mapInArrow(run, "a long, b long, n long")
+    return docs.select("text").mapInArrow(run, "a long, b long, n long")
 
 
 def _ranges(per_id: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
@@ -262,36 +329,33 @@ def _summed(pairs: DataFrame, places: PerfectHash, scratch: Scratch, name: str)
     return counts
 
 
-def _looked_up(encoded: DataFrame, shared, places: PerfectHash, counts: np.ndarray, full: bool) -> DataFrame:
-    """(row, n_best, count_sum) of every document by one table of counts; with ``full`` also what needs no table."""
+def _looked_up(docs: DataFrame, definitions, places: PerfectHash, counts: np.ndarray) -> DataFrame:
+    """The facts of every document; links outside the table count as nothing."""
     token = places.keys >> ID_BITS
     highest = np.zeros(int(token.max(initial=0)) + 1, np.int64)
     np.maximum.at(highest, token, counts)
-    table = encoded.sparkSession.sparkContext.broadcast((places, counts, counts == highest[token]))
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    schema = "row long, n_best long, count_sum long"
-    if full:
-        schema += f", doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
+    table = docs.sparkSession.sparkContext.broadcast((places, counts, counts == highest[token]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = tokenizers(*shared.value)
         places, counts, best = table.value
-        names = [b"%d%c" % (i, mark) for i in range(1 + max(max(t.bytes_of) for t in both)) for mark in b",|;"] if full else []
-        for part, found in _aligned(batches, both):
-            at = places.places(found.pairs)
-            known = at >= 0
-            at = at[known]
-            sums = [np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)]
-            sums[0][known], sums[1][known] = best[at], counts[at]
-            out = [part.column("row"), *[pa.array(found.per_text(s)) for s in sums]]
-            if full:
-                every = np.ones(len(found.pairs), np.int64)
-                out += [part.column("doc_id"), pa.array(found.n_first), pa.array(found.n_second)]
-                out += [pa.array(found.per_text(x)) for x in (found.group_end.astype(np.int64), every)]
-                out.append(pa.array([sha256(g).hexdigest() if g else "" for g in found.written_groups(names)], pa.string()))
-            yield pa.RecordBatch.from_arrays(out, [f.split()[0] for f in schema.split(", ")])
-
-    return encoded.mapInArrow(run, schema)
+
+        def measure(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = places.places(pairs)
+            values = np.zeros((2, len(pairs)), np.int64)
+            values[:, at >= 0] = best[at[at >= 0]], counts[at[at >= 0]]
+            return tuple(values)
+
+        lexicon = Lexicon(*definitions.value, measure)
+        for part, places_in_part, texts in _filled(batches):
+            facts, digests = np.zeros((part.num_rows, len(FACTS)), np.int64), np.full(part.num_rows, "", object)
+            if texts:
+                facts[places_in_part], digests[places_in_part] = lexicon.describe(texts)
+            columns = [part.column("row"), part.column("doc_id"), *map(pa.array, facts.T), pa.array(digests)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", *FACTS, "groups_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    numbers = ", ".join(f"{c} long" for c in FACTS)
+    return docs.mapInArrow(run, f"row long, doc_id {kind}, {numbers}, groups_sha256 string")
 
 
 def align_tokenizers(
@@ -321,20 +385,21 @@ def align_tokenizers(
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), column(docs, doc_id).alias("doc_id"), column(docs, text).alias("text")
     )
-    encoded = scratch.keep(_encoded(rows, *definitions), "tokens")
     shared = docs.sparkSession.sparkContext.broadcast(definitions)
-    pairs = scratch.keep(_pair_counts(encoded, shared), "pairs")
+    pairs = scratch.keep(_pair_counts(rows, shared), "pairs")
     distinct = scratch.keep(pairs.select("a", "b").distinct(), "distinct")
     per_id = [(r.a, r.n) for r in distinct.groupBy("a").agg(F.count(F.lit(1)).alias("n")).collect()]
-    result = None
-    for low, high in _ranges(per_id, pairs_at_once) or [(0, 0)]:
+    ranges, result = _ranges(per_id, pairs_at_once) or [(0, 0)], None
+    if len(ranges) > 1:
+        rows = scratch.keep(rows, "texts")  # each row needs the same number in every pass
+    for low, high in ranges:
         inside = F.col("a").between(low, high)
         keys = distinct.filter(inside).toArrow()
         places = PerfectHash.of((keys["a"].to_numpy() << ID_BITS) | keys["b"].to_numpy())
         counts = _summed(pairs.filter(inside), places, scratch, f"from-{low}")
-        found = _looked_up(encoded, shared, places, counts, full=result is None)
+        found = _looked_up(rows, shared, places, counts)
         if result is not None:
-            more = found.toDF("row", "more_best", "more_sum")
+            more = found.select("row", F.col("n_best").alias("more_best"), F.col("count_sum").alias("more_sum"))
             found = result.join(more, "row").withColumns(
                 {"n_best": F.col("n_best") + F.col("more_best"), "count_sum": F.col("count_sum") + F.col("more_sum")}
             ).drop("more_best", "more_sum")

@@ -74,6 +74,9 @@ TEXTS = [
     None,
     "",
     " ",
+    "ends in a space ",
+    "ends in two  ",
+    " starts with one; some  ( brackets )   and\u00a0hard \u3000 spaces \r\n \n",
     "  two  spaces\n\n\tand tabs ",
     "Größe, façade, 東京, 🍕🍕 and <|endoftext|> or </s>",
     "a▁b",
