@@ -17,12 +17,13 @@ from crustflow.plans.orders import metrics as orders
 from crustflow.plans.quality import reports as quality
 from crustflow.plans.quality import times as quality_times
 from crustflow.plans.reports import jobs as reports
+from crustflow.plans.staffing import jobs as staffing
 from crustflow.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (cleaning, upsert, orders, deliveries, reports, quality, quality_times, kitchen, insights, model, streaming)
-_EXCLUDED = {"read_raw", "read_ingested_lines", "read_hourly_volume", "read_runner_success_counts", "read_stream"}
+_MODULES = (cleaning, upsert, orders, deliveries, reports, quality, quality_times, kitchen, insights, model, staffing, streaming)
+_EXCLUDED = {"read_raw", "read_ingested_lines", "read_hourly_volume", "read_runner_success_counts", "read_stream", "stored_trips"}
 
 
 def _is_job(name: str, fn: object, module) -> bool:

@@ -101,7 +101,10 @@ def score_orders(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on every labelled order of a data folder and score every order."""
+    """Train on every labelled order of a data folder and score every order; without labelled orders scores are NULL."""
     raw = RawTables(spark, data_dir)
     features = order_features(raw.customer_orders, raw.runner_orders)
+    if features.filter("cancelled is not null").isEmpty():
+        nothing = {"cancel_score": F.lit(None).cast("double"), "predicted_cancelled": F.lit(None).cast("int")}
+        return features.select("order_id", "hour_of_day", "weekday", "pizzas", "cancelled").withColumns(nothing)
     return score_orders(train_cancellation_model(features), features)

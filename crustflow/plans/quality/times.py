@@ -100,14 +100,11 @@ def late_backfill_report(
     )
 
 
-def stacked_deliveries(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Trips picked up while the same courier still had other orders out.
+def stored_trips(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """One trip per courier and delivered order, from its first pickup to its last arrival.
 
-    Trips are not compared in pairs. Each adds one to its courier's orders out
-    when it starts and takes one away when it ends, and a running sum gives the
-    number out at any time. The sum runs within a courier's day and starts from
-    the total of the days before, so a courier with very many trips is split.
-    Trips are stored first, as both the totals and the sums read them.
+    Repeated and re-exported rows are one trip. The trips are stored, as their
+    readers use them more than once.
     """
     end = F.col("pickup_time") + F.make_dt_interval(mins=F.col("duration_min"))
     trips = (
@@ -121,9 +118,20 @@ def stacked_deliveries(spark: SparkSession, data_dir: str, namespace: str = DEFA
         )
         .groupBy("runner_id", "order_id")
         .agg(F.min("pickup_time").alias("start"), F.max(end).alias("end"))
-        .withColumn("own", (F.col("end") > F.col("start")).cast("bigint"))
     )
-    changes = replace_table(trips, COURIER_TRIPS_TABLE, namespace).select(
+    return replace_table(trips, COURIER_TRIPS_TABLE, namespace)
+
+
+def stacked_deliveries(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Trips picked up while the same courier still had other orders out.
+
+    Trips are not compared in pairs. Each adds one to its courier's orders out
+    when it starts and takes one away when it ends, and a running sum gives the
+    number out at any time. The sum runs within a courier's day and starts from
+    the total of the days before, so a courier with very many trips is split.
+    """
+    trips = stored_trips(spark, data_dir, namespace).withColumn("own", (F.col("end") > F.col("start")).cast("bigint"))
+    changes = trips.select(
         "runner_id",
         "order_id",
         "own",

@@ -7,6 +7,7 @@ run's table, and the job returns (metric, row_count) per table written.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from crustflow.plans.deliveries.metrics import (
     prep_time_by_order_size_from,
 )
 from crustflow.plans.orders.metrics import ORDER_METRIC_NAMES, OrderMetrics
+from crustflow.plans.quality import reports as quality
+from crustflow.plans.quality import times as quality_times
 from crustflow.sources.catalog import DEFAULT_NAMESPACE, replace_table, replace_tables, row_count_frame
 
 # Cleaned delivery rows shared by the courier metrics of one report run.
@@ -95,3 +98,20 @@ def runner_metrics_report(spark: SparkSession, data_dir: str, namespace: str = D
     written = {"order_prep_facts": facts}
     written.update(replace_tables(frames, namespace))
     return row_count_frame({name: written[name] for name in RUNNER_METRIC_NAMES}, label="metric")
+
+
+def data_quality_report(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Write the findings of all nine data checks as tables, empty ones included; return (report, row_count)."""
+    checks = {
+        "profile_placeholders": quality.profile_placeholders,
+        "measure_parse_report": quality.measure_parse_report,
+        "orphan_orders_report": quality.orphan_orders_report,
+        "unknown_pizza_references": quality.unknown_pizza_references,
+        "unknown_topping_references": quality.unknown_topping_references,
+        "repeated_runner_orders": quality.repeated_runner_orders,
+        "early_pickup_report": quality.early_pickup_report,
+        "late_backfill_report": partial(quality_times.late_backfill_report, namespace=namespace),
+        "stacked_deliveries": partial(quality_times.stacked_deliveries, namespace=namespace),
+    }
+    written = replace_tables({name: partial(check, spark, data_dir) for name, check in checks.items()}, namespace)
+    return row_count_frame(written, label="report")

@@ -253,3 +253,58 @@ def stream_runner_success_counts(spark: SparkSession, data_dir: str, namespace:
     query = start_runner_success_counts(spark, table_source(data_dir, "runner_orders"), f"{root}/changes", checkpoint)
     query.awaitTermination()
     return read_runner_success_counts(spark, f"{root}/changes")
+
+
+# ---- orders nobody picks up ------------------------------------------------------
+
+ORDER_STATE_SCHEMA = "order_id bigint, order_time timestamp_ntz, pickup_time timestamp_ntz, cancelled boolean"
+
+
+def start_orders_awaiting_pickup(
+    spark: SparkSession,
+    lines_source: str,
+    deliveries_source: str,
+    changes_target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the earliest order time, the earliest pickup and any cancellation of every order, from both streams.
+
+    The three are minima and a maximum, so neither the order of arrival nor a
+    repeated row changes them, and a line that arrives days late still counts.
+    """
+    lines = read_stream(spark, lines_source, "customer_orders", max_files_per_trigger=max_files_per_trigger)
+    rows = read_stream(spark, deliveries_source, "runner_orders", max_files_per_trigger=max_files_per_trigger)
+    outcome = clean_deliveries(rows).select(
+        "order_id", "pickup_time", F.col("cancellation").isNotNull().alias("cancelled")
+    )
+    events = lines.select("order_id", "order_time").unionByName(outcome, allowMissingColumns=True)
+    states = (
+        events.filter("order_id is not null")
+        .groupBy("order_id")
+        .agg(*[f(c).alias(c) for c, f in (("order_time", F.min), ("pickup_time", F.min), ("cancelled", F.max))])
+    )
+    writer = (
+        states.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: write_totals(batch, changes_target, batch_id, ["order_id"]))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_orders_awaiting_pickup(spark: SparkSession, changes_target: str, minutes: int = 60) -> DataFrame:
+    """Orders that were neither cancelled nor picked up within ``minutes`` of ordering."""
+    states = read_totals(spark, changes_target, T.StructType.fromDDL(ORDER_STATE_SCHEMA), ["order_id"])
+    in_time = F.col("pickup_time") <= F.col("order_time") + F.make_dt_interval(mins=F.lit(minutes))
+    waiting = ~F.coalesce("cancelled", F.lit(False)) & ~F.coalesce(in_time, F.lit(False))
+    return states.filter(F.col("order_time").isNotNull() & waiting).select("order_id", "order_time")
+
+
+def stream_orders_awaiting_pickup(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Alerts for orders without a pickup within an hour, from the streams of order lines and delivery rows."""
+    checkpoint, root = stream_locations(spark, "orders_awaiting_pickup", data_dir, namespace)
+    sources = [table_source(data_dir, table) for table in ("customer_orders", "runner_orders")]
+    start_orders_awaiting_pickup(spark, *sources, f"{root}/changes", checkpoint).awaitTermination()
+    return read_orders_awaiting_pickup(spark, f"{root}/changes")
