@@ -151,7 +151,7 @@ def mix_sources(
 
 def emit_copies(mixed: DataFrame, columns: list[str]) -> DataFrame:
     """The mixed corpus itself: each row as often as the mix takes it."""
-    quoted = ["`" + c.replace("`", "``") + "`" for c in columns]
-    return mixed.filter("copies > 0").select(
-        *[F.col(c) for c in quoted], F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
-    ).select(*quoted)
+    (number,) = fresh(mixed, "number")
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(number)
+    taken = mixed.filter("copies > 0").select(*[column(mixed, c) for c in columns], copies)
+    return taken.select(*[column(taken, c) for c in columns])

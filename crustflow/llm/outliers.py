@@ -4,8 +4,9 @@ The statistics of a text come from array functions inside its own row. Their
 transformed values form a vector of three numbers. For every language and
 source, a minimum-covariance-determinant estimate is found by concentration
 steps: the mean and covariance of the more central half of the documents,
-taken again and again around the last estimate. A document far
-from its group in Mahalanobis distance is rejected. Everything runs on
+taken again and again around the last estimate. Each language has an estimate too,
+and that of a source is drawn towards it, the less the larger the source is. A
+document far from its group in Mahalanobis distance is rejected. Everything runs on
 DataFrame functions; a 3 x 3 inverse is written out as columns.
 """
 
@@ -23,8 +24,8 @@ CENTRAL_SHARE = 0.5
 CONCENTRATION_STEPS = 3
 #: Smallest standard deviation of each value, so that a group without any symbol does not reject the first one.
 FLOORS = (0.04, 0.25, 0.25)
-#: Groups with fewer documents are judged with the other small groups of their language.
-LEAST_GROUP = 50
+#: A group's estimate is drawn towards its language's as if so many documents of the language belonged to it.
+BORROWED = 100
 #: Squared distance beyond which a document is rejected; one in a million of normal vectors lies there.
 CUTOFF = 30.7
 
@@ -182,16 +183,10 @@ def reject_outliers(statistics: DataFrame, failed: Column, scratch: Scratch | No
     """
     scratch = scratch or Scratch(statistics.sparkSession, "outliers")
     x = ["x0", "x1", "x2"]
-    named = F.concat_ws("\u0001", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    rows = scratch.keep(
-        statistics.withColumns({"base_failed": failed, "own_group": named, **dict(zip(x, _vector()))}), "statistics"
-    )
-    sizes = rows.filter("not base_failed").groupBy("own_group", "lang").agg(F.count(F.lit(1)).alias("n"))
-    groups = sizes.select(
-        "own_group",
-        F.when(F.col("n") >= LEAST_GROUP, F.col("own_group")).otherwise(F.coalesce("lang", F.lit(""))).alias("group"),
-    )
-    sound = rows.filter("not base_failed").select("own_group", *x).join(groups, "own_group")
+    language, of_source = (F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in ("lang", "source"))
+    groups = {"language": language, "own_group": F.concat_ws("\u0001", language, of_source)}
+    rows = scratch.keep(statistics.withColumns({"base_failed": failed, **groups, **dict(zip(x, _vector()))}), "statistics")
+    sound = rows.filter("not base_failed").select(F.explode(F.array("own_group", "language")).alias("group"), *x)
     quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     spread = sound.groupBy("group").agg(*[F.percentile_approx(v, quartiles, 1000).alias(f"q{i}") for i, v in enumerate(x)])
     # the first estimate has the medians and the quartile ranges of each value, without correlation
@@ -207,7 +202,16 @@ def reject_outliers(statistics: DataFrame, failed: Column, scratch: Scratch | No
         central = far.join(limits, "group").filter("d <= limit")
         factor = _consistency(CENTRAL_SHARE) if step == CONCENTRATION_STEPS else 1.0
         estimate = scratch.keep(_moments(central, x, factor), f"estimate-{step}")
-    judged = rows.join(groups.join(estimate, "group"), "own_group", "left").withColumn("distance", _distance(x, "estimate"))
+    sizes = rows.filter("not base_failed").groupBy("own_group", "language").agg(F.count(F.lit(1)).alias("n"))
+    both = sizes.join(estimate.toDF("own_group", "own"), "own_group").join(estimate.toDF("language", "common"), "language")
+    drawn = F.struct(
+        *[
+            ((F.col("n") * F.col(f"own.{v}") + BORROWED * F.col(f"common.{v}")) / (F.col("n") + BORROWED)).alias(v)
+            for v in estimate.schema["estimate"].dataType.names
+        ]
+    )
+    estimates = both.select("own_group", drawn.alias("estimate"))
+    judged = rows.join(estimates, "own_group", "left").withColumn("distance", _distance(x, "estimate"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF)).select(
         *statistics.columns, "base_failed", "distance", F.coalesce("kept", F.lit(False)).alias("kept")
     )

@@ -61,23 +61,31 @@ def fingerprints(docs: DataFrame, shingle: int = 4, doc_id: str = "doc_id", text
     return rows.mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def covering_masks(radius: int) -> list[int]:
-    """2^(radius+1) - 1 bit masks, signed; each keeps about half of the bits."""
-    vectors = [1 + i % (2 ** (radius + 1) - 1) for i in range(BITS)]
-    masks = []
-    for v in range(1, 2 ** (radius + 1)):
-        mask = sum(1 << i for i, m in enumerate(vectors) if (m & v).bit_count() % 2)
+def covering_masks(radius: int, bits: list[int] | None = None) -> list[int]:
+    """2^(radius+1) - 1 masks over the positions ``bits`` (all, if not given), signed; each keeps about half of them."""
+    count, masks = 2 ** (radius + 1) - 1, []
+    for v in range(1, count + 1):
+        chosen = [at for i, at in enumerate(range(BITS) if bits is None else bits) if (1 + i % count & v).bit_count() % 2]
+        mask = sum(1 << at for at in chosen)
         masks.append(mask - (1 << BITS) if mask >> (BITS - 1) else mask)
     return masks
 
 
-def _table_keys(fp: Column, masks: list[int], kept: Column | None = None) -> Column:
-    """One (table, mask, key) per mask; ``kept`` are bits that every key has already."""
-    entries = []
-    for i, m in enumerate(masks):
-        mask = F.lit(m).bitwiseOR(kept) if kept is not None else F.lit(m).cast("long")
-        entries.append(F.struct(F.lit(i).alias("table"), mask.alias("mask"), fp.bitwiseAND(mask).alias("key")))
-    return F.explode(F.array(*entries))
+def split_masks(radius: int) -> list[list[int]]:
+    """For each covering mask, its bits together with those of every covering mask over the bits that it leaves free.
+
+    Two fingerprints of one bucket differ only in free bits, so a pair within
+    the radius shares the key of at least one of these finer masks.
+    """
+    masks = covering_masks(radius)
+    return [[m | finer for finer in covering_masks(radius, [i for i in range(BITS) if not m >> i & 1])] for m in masks]
+
+
+def _table_keys(fp: Column, masks: list[Column]) -> Column:
+    """One (table, mask, key) per mask."""
+    return F.explode(
+        F.array(*[F.struct(F.lit(i).alias("table"), m.alias("mask"), fp.bitwiseAND(m).alias("key")) for i, m in enumerate(masks)])
+    )
 
 
 def _link_buckets(rows: DataFrame, radius: int) -> DataFrame:
@@ -138,16 +146,16 @@ def near_duplicates(prints: DataFrame, radius: int = 4, scratch: Scratch | None
     is the smallest id reachable over links, itself included. Texts that share
     a fingerprint count once in the search, so groups of copies cost one row.
     Only fingerprints that share a table's bits with another go further. A
-    bucket with very many of them is dealt out again under a second set of
-    masks over its free bits, after which a bucket can hold a few ten thousand
-    fingerprints at most. Rows with a NULL id get the component of their
+    bucket with very many of them is dealt out again by about half of its free
+    bits in each of a second set of tables, so no task receives it whole. An
+    empty table gives an empty result. Rows with a NULL id get the component of their
     fingerprint, NULL if no other row has an id.
     """
     spark = prints.sparkSession
     scratch = scratch or Scratch(spark, "simhash")
     prints = scratch.keep(prints, "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    masks = covering_masks(radius)
+    masks = [F.lit(m).cast("long") for m in covering_masks(radius)]
     fp = F.col("fingerprint")
     members = Window.partitionBy("table", "key")
     shared = scratch.keep(
@@ -158,9 +166,8 @@ def near_duplicates(prints: DataFrame, radius: int = 4, scratch: Scratch | None
         "shared",
     )
     small = shared.filter(F.col("n") <= LARGE_BUCKET).select("table", "mask", "key", "fp")
-    large = shared.filter(F.col("n") > LARGE_BUCKET).select(
-        "fp", _table_keys(F.col("fp"), masks, F.col("mask")).alias("t")
-    )
+    finer = [F.element_at(F.array(*[F.lit(m).cast("long") for m in of_all]), F.col("table") + 1) for of_all in zip(*split_masks(radius))]
+    large = shared.filter(F.col("n") > LARGE_BUCKET).select("fp", _table_keys(F.col("fp"), finer).alias("t"))
     large = large.select("t.table", "t.mask", "t.key", "fp")
     groups = connected_components(_link_buckets(small.unionByName(large), radius), scratch)
     named = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(

@@ -35,6 +35,14 @@ def column(df: DataFrame, name: str) -> Column:
     return df["`" + name.replace("`", "``") + "`"]
 
 
+def packed(df: DataFrame, *needed: str) -> DataFrame:
+    """The columns ``needed``, and ``row`` with all columns of ``df``, so that no other name can clash with new ones.
+
+    Selecting ``row.*`` gives the columns back as they were.
+    """
+    return df.select(*needed, F.struct(*[column(df, c) for c in df.columns]).alias("row"))
+
+
 def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 

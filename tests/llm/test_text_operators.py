@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 
 import numpy as np
@@ -125,6 +126,28 @@ def test_text_statistics_equal_plain_counts(docs, texts, empty):
     assert reject_outliers(text_statistics(empty), F.lit(False)).count() == 0
 
 
+def test_full_buckets_are_split_without_losing_a_pair(spark, monkeypatch):
+    from crustflow.llm import simhash
+
+    rng = random.Random(9)
+    mask = simhash.covering_masks(4)[0] % 2**64
+    free = [i for i in range(64) if not mask >> i & 1]
+    # 300 fingerprints that share one bucket, half of them within the radius of another
+    spread = [sum(1 << i for i in rng.sample(free, rng.randint(5, 25))) for _ in range(150)]
+    values = spread + [v ^ sum(1 << i for i in rng.sample(free, rng.randint(1, 4))) for v in spread]
+    finer = simhash.split_masks(4)[0]
+    for a, b in zip(values[:150], values[150:]):
+        assert any(a & m == b & m for m in finer)
+    assert max(max(Counter(v & m for v in values).values()) for m in finer) < len(values) / 10
+    monkeypatch.setattr(simhash, "LARGE_BUCKET", 10)
+    signed = [(i, v - (1 << 64) if v >> 63 else v) for i, v in enumerate(values)]
+    found = near_duplicates(spark.createDataFrame(signed, "doc_id long, fingerprint long"), radius=4).collect()
+    component = {r.doc_id: r.component_id for r in found}
+    for i, a in enumerate(values):
+        for j, b in enumerate(values[:i]):
+            assert (a ^ b).bit_count() > 4 or component[i] == component[j]
+
+
 def test_outliers_are_rejected_and_the_rest_kept(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, 100), "en", "a") for i in range(200)]
@@ -145,6 +168,21 @@ def test_a_source_with_much_junk_keeps_none_of_it(spark):
     assert kept == set(range(600))
 
 
+def test_verdicts_do_not_jump_as_a_source_grows(spark):
+    rng = random.Random(6)
+    # invented counts; the texts of source "b" have longer words, and text 0 is on the edge of being rejected
+    names = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    common = [(1000 + i, "en", "a", 200, rng.randint(900, 1100), rng.randint(0, 3), 0, rng.randint(0, 8)) for i in range(300)]
+    grown = [(i, "en", "b", 200, rng.randint(1000, 1200), rng.randint(0, 3), 0, rng.randint(0, 8)) for i in range(1, 61)]
+    edge, seen = (0, "en", "b", 200, 1050, 18, 0, 30), []
+    for size in (40, 45, 49, 50, 51, 55, 60):
+        counts = spark.createDataFrame([*common, edge, *grown[: size - 1]], f"doc_id long, lang string, source string, {names}")
+        judged = {r.doc_id: r for r in reject_outliers(counts, F.lit(False)).filter("source = 'b'").collect()}
+        assert all(judged[i].kept for i in range(1, size))
+        seen.append(judged[0].distance)
+    assert max(seen) < 1.3 * min(seen)
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, texts, empty, spark):
     mixed = mix_sources(docs, word_count(F.col("text")))
     rows = mixed.collect()
