@@ -3,7 +3,8 @@
 Poor documents are dropped, one document of each near-duplicate group is kept,
 personal data is redacted, sources are mixed to target weights, and the result
 is encoded to token ids. Each stage is a function of (spark, docs, data_dir),
-where ``docs`` is what the stage before it kept.
+where ``docs`` is what the stage before it kept. Columns that a stage does not
+know are handed on as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from crustflow.llm.line_quality import keep_good
 from crustflow.llm.mixing import emit_copies, mix_sources
 from crustflow.llm.pii import find_personal_data, redact
 from crustflow.llm.simhash import fingerprints, near_duplicates
-from crustflow.llm.support import Scratch, fresh, read_table, word_count
+from crustflow.llm.support import Scratch, packed, read_table, word_count
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,31 +32,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows are told apart by a key of their own, as ids can repeat or be NULL.
     Of rows with the same id the first one stays; a NULL id comes after all others.
     """
-    (row,) = fresh(docs, "row")
     # stored, so that each row has the same key in every read
-    keyed = Scratch(spark, "near-duplicates").keep(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(fingerprints(keyed, shingle=4, doc_id=row), radius=4)
-    ids = keyed.select(F.col(row).alias("key"), "doc_id")
+    numbered = packed(docs, "doc_id", "text").withColumn("key", F.monotonically_increasing_id())
+    keyed = Scratch(spark, "near-duplicates").keep(numbered, "rows")
+    groups = near_duplicates(fingerprints(keyed, shingle=4, doc_id="key"), radius=4)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     first = (
         groups.select(F.col("doc_id").alias("key"), "component_id")
-        .join(ids, "key")
+        .join(keyed.select("key", "doc_id"), "key")
         .groupBy("component_id")
         .agg(F.min(place).alias("first"))
     )
-    return keyed.join(first.select(F.col("first.key").alias(row)), row, "left_semi").select(docs.columns)
+    return keyed.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data and secrets replaced by their kind."""
-    found = find_personal_data(docs, output="_spans")
-    clean = found.withColumn("text", redact(F.col("text"), F.col("_spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = find_personal_data(packed(docs, "text"), output="spans").withColumn("text", redact(F.col("text"), F.col("spans")))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; repeated ones appear as repeated rows."""
-    return emit_copies(mix_sources(docs, word_count(F.col("text"))), docs.columns)
+    rows = packed(docs, "doc_id", "source", "text")
+    return emit_copies(mix_sources(rows, word_count(F.col("text"))), ["row"]).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
