@@ -132,7 +132,7 @@ def learn_languages(docs: DataFrame, lang: str = "lang", text: str = "text", mos
     # half as many again, as the number of different texts is an estimate
     sizes = sizes.select("lang", (1.5 * share / F.col("texts")).alias("part"), F.ceil(share).alias("share"))
     chosen = (
-        rows.join(sizes, "lang")
+        rows.join(F.broadcast(sizes), "lang")  # one row per language, each of which the model keeps anyway
         .filter(F.pmod("key", F.lit(1 << 20)) < F.col("part") * (1 << 20))
         .groupBy("lang", "key")
         .agg(F.first("text").alias("text"), F.first("share").alias("share"))
