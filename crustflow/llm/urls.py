@@ -28,85 +28,134 @@ PARTS = {"h": 1.0, "p": 0.4}
 #: Log-odds of block for an address that shows nothing known.
 PRIOR = -1.0
 
-# Made-up addresses with the verdict an editor would give; block covers spam, scams, piracy and adult sites.
+# Addresses with the verdict an editor would give. Block covers gambling, adult content, piracy, scams and spam;
+# its hosts are made up after the usual naming of such sites. Allow has well-known sites and made-up local ones.
 LABELLED_URLS = """
-block http://cheap-pills.example.com/de/37
-block http://www.cheap-meds.example.net/fr/74
-block https://best-pills-online.example.org/en/12
-block https://pharmacy-discount.example.com/en/148
-block http://spam-farm.example.net/de/185
-block https://link-farm.example.com/page/77
-block http://seo-spam.example.org/es/259
-block http://click-farm.example.org/en/296
-block https://free-casino-bonus.example.com/slots
-block http://casino-win.example.net/fr/370
-block http://online-poker-cash.example.org/es/407
-block http://bet-and-win.example.com/odds/free
-block https://hot-singles.example.net/de/481
-block http://adult-cams.example.com/fr/518
-block http://xxx-videos.example.org/free
-block http://porn-tube.example.net/en/592
-block http://free-movies-hd.example.com/de/629
-block http://warez-download.example.org/crack/3
-block https://torrent-keygen.example.net/es/703
-block http://cracked-software.example.com/en/740
-block http://payday-loans-fast.example.com/apply
-block http://quick-cash-loans.example.net/fr/814
-block https://get-rich-quick.example.org/es/851
-block http://make-money-online.example.com/en/5
-block http://crypto-doubler.example.net/de/25
-block http://replica-watches.example.com/fr/62
-block https://cheap-handbags.example.org/outlet
-block http://weight-loss-miracle.example.net/en/136
-block http://fake-diploma.example.com/de/173
-block http://free-gift-cards.example.org/claim
-block http://you-won-prize.example.net/es/247
-block http://verify-account-login.example.com/en/284
-block http://ads-server.example.net/click
-block https://ad-tracker.example.com/fr/358
-block http://free-bets.example.org/es/395
-block https://adult-dating.example.net/join
-allow https://www.example.com/de/37
-allow http://blog.example.org/fr/74
-allow https://news.example.net/fr/politique/44
-allow http://m.weather.example.com/en/148
-allow https://docs.example.org/de/185
-allow http://library.example.com/en/catalogue/81
-allow https://university.example.net/es/259
-allow http://museum.example.org/en/296
-allow http://www.cityhall.example.com/en/services
-allow https://blog.mountain.example.net/fr/370
-allow http://recipes.example.com/es/407
-allow https://www.harbour.example.org/de/hafen
-allow http://m.teacher.example.net/de/481
-allow https://another.example.com/fr/518
-allow http://station.example.org/en/53
-allow https://blog.thestrand.example.net/en/592
-allow http://therapy.example.com/de/629
-allow https://www.theatre.example.org/fr/programme
-allow http://northern.example.net/es/703
-allow https://charity.example.com/en/740
-allow http://blog.thatched.example.org/en/33
-allow http://software.example.com/fr/814
-allow https://history.example.net/es/851
-allow https://m.editions.example.org/es/874
-allow http://www.rethink.example.com/de/25
-allow https://thinking.example.net/fr/62
-allow http://blog.eastern.example.org/fr/65
-allow http://sports.example.com/en/136
-allow https://www.music.example.net/de/173
-allow http://science.example.org/en/articles/9
-allow https://travel.example.com/es/247
-allow http://forum.example.net/en/284
-allow http://mountain.example.org/en/210
-allow https://blog.hereford.example.net/de/318
-allow http://www.interior.example.com/fr/77
-allow https://others.example.org/es/540
-allow http://m.thirteen.example.net/en/805
-allow http://tinted.example.com/de/64
-allow https://reading.example.org/en/29
-allow http://blog.anderson.example.com/fr/903
-allow https://www.easton.example.net/es/12
+block http://royalcasino777.com/slots/free-spins
+block https://www.luckyslotsonline.net/bonus
+block http://pokerstake.biz/tournament
+block https://vegas-roulette.info/play-now
+block http://bestbettingtips.net/odds
+block https://sportsbet-bonus.com/promo
+block http://jackpotcity-games.org/casino
+block https://bingo-betting.co/register
+block http://betking24.com/live
+block http://winbigcasino.ru/en
+block http://hotcamgirls.tv/live
+block https://xxxtubevideos.net/watch/81
+block http://freesexchat.org/rooms
+block https://pornclips-hd.com/video/552
+block http://localsingles-hookup.com/join
+block https://adultfriend-dating.net/profile/7
+block http://nudecelebs-xxx.info/gallery
+block http://sexypornstars.com/tags
+block https://escortsnearyou.biz/city
+block http://teenwebcams-adult.net/free
+block http://torrentking.to/movies/2160p
+block https://crackedgames-download.net/repack
+block http://keygen-serials.ru/photoshop
+block https://watchmoviesfree.to/stream/123
+block http://warezforum.org/release
+block https://piratestream.cc/series
+block http://freemoviedownloads.biz/hd
+block https://mp3-torrents.info/album
+block http://thepirateproxy.net/search
+block http://buyviagraonline.com/order
+block https://discountpharmacy-rx.net/cialis
+block http://cheapmedications.biz/no-prescription
+block https://dietpills-miracle.com/buy
+block http://weightlosssecret.info/keto
+block https://canadian-pharmacy-pills.org/shop
+block http://payday-loan-approval.com/apply
+block https://fastcashloans.biz/no-credit-check
+block http://quickmoney-online.info/work-from-home
+block https://get-rich-trading.com/signals
+block http://bitcoindoubler.io/invest
+block https://crypto-giveaway-elon.net/claim
+block http://binaryoptionsprofit.com/signup
+block http://free-iphone-winner.com/claim
+block https://prizewinner-survey.net/reward
+block http://freegiftcards.click/generator
+block http://secure-login-verify.top/account/update
+block https://paypa1-account-limited.com/signin
+block http://appleid-unlock-support.xyz/verify
+block http://replicarolex-watches.com/sale
+block https://fakedesignerbags.net/outlet
+block http://cheap-sneakers-outlet.shop/discount
+block https://buydiploma-degree.com/order
+block http://buybacklinks-seo.com/packages
+block https://spamblaster-email.net/bulk
+block http://linkexchange-farm.info/directory
+block https://cheaptrafficbot.com/clicks
+block http://popunder-ads.click/redirect
+block https://adserver-clicktrack.com/banner
+block http://parkeddomains-forsale.com/buy
+block http://article-spinner-spam.biz/seo
+allow https://en.wikipedia.org/wiki/Sourdough
+allow https://www.bbc.co.uk/news/science-environment-42
+allow https://www.nytimes.com/section/world
+allow https://www.theguardian.com/books/review
+allow https://www.lemonde.fr/planete/article/2020
+allow https://www.spiegel.de/wissenschaft/natur
+allow https://elpais.com/cultura/2021
+allow https://github.com/apache/spark
+allow https://stackoverflow.com/questions/11227809
+allow https://docs.python.org/3/library/json.html
+allow https://developer.mozilla.org/en-US/docs/Web
+allow https://arxiv.org/abs/1706.03762
+allow https://www.nature.com/articles/d41586
+allow https://www.nasa.gov/missions
+allow https://www.who.int/health-topics
+allow https://www.gov.uk/browse/driving
+allow https://europa.eu/european-union
+allow https://www.loc.gov/collections
+allow https://www.gutenberg.org/ebooks/1342
+allow https://archive.org/details/texts
+allow https://www.imdb.com/title/tt0068646
+allow https://www.allrecipes.com/recipe/banana-bread
+allow https://www.chefkoch.de/rezepte/apfelkuchen
+allow https://www.marmiton.org/recettes/tarte
+allow https://www.nationalgeographic.com/animals
+allow https://www.britannica.com/topic/democracy
+allow https://www.khanacademy.org/math/algebra
+allow https://www.mit.edu/education
+allow https://www.ox.ac.uk/admissions
+allow https://www.uni-heidelberg.de/studium
+allow https://www.sorbonne-universite.fr/formations
+allow https://www.weather.gov/forecast
+allow https://www.meteofrance.com/previsions
+allow https://www.bahn.de/fahrplan
+allow https://www.openstreetmap.org/relation/62422
+allow https://www.mayoclinic.org/diseases-conditions
+allow https://www.nhs.uk/conditions/asthma
+allow https://www.consumerreports.org/appliances
+allow https://www.etsy.com/listing/pottery
+allow https://www.ikea.com/gb/en/cat/bookcases
+allow https://www.reuters.com/business/energy
+allow https://www.economist.com/leaders
+allow https://blog.mozilla.org/en/products
+allow https://wordpress.org/support/article
+allow https://www.eff.org/issues/privacy
+allow https://www.redcross.org/take-a-class
+allow https://www.unicef.org/education
+allow http://riverside-primary-school.org/calendar
+allow http://www.oldtownlibrary.org/opening-hours
+allow http://gardening-for-beginners.net/tomatoes
+allow http://www.stmaryschurch.org.uk/events
+allow http://smithandsons-plumbing.com/contact
+allow http://mountainhikingclub.ch/touren
+allow http://www.village-bakery.fr/pains
+allow http://ferienhaus-nordsee.de/buchen
+allow http://restaurante-la-marina.es/carta
+allow http://birdwatching-journal.net/2019/05
+allow http://www.localhistorysociety.org/archive
+allow http://cyclingroutes.info/netherlands
+allow http://knittingpatterns.blog/scarf
+allow http://www.dentist-greenstreet.com/team
+allow http://chess-openings.org/sicilian
+allow http://www.photography-notes.com/lenses
+allow http://m.townhall.gov/permits/building
+allow http://forum.astronomers.net/telescopes/thread-51
 """
 
 
@@ -145,8 +194,9 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
 
 @functools.lru_cache(maxsize=100_000)
 def _grams(part: str, kind: str) -> tuple[int, ...]:
-    """Hashed n-grams of a host or path; every digit counts as 0."""
-    marked = f"{kind}<{part.translate(_DIGITS)}>".encode()
+    """Hashed n-grams of a host without its top-level domain, or of a path; every digit counts as 0."""
+    told = part.rpartition(".")[0] if kind == "h" else part
+    marked = f"{kind}<{told.translate(_DIGITS)}>".encode()
     return tuple({zlib.crc32(marked[:1] + marked[i : i + n]) % FEATURES for n in GRAMS for i in range(1, len(marked) - n + 1)})
 
 
@@ -163,7 +213,7 @@ def _score(host: str, path: str, weights: np.ndarray) -> float:
     return total
 
 
-def fit_url_model(labelled: Sequence[tuple[str, str, bool]], steps: int = 600, penalty: float = 0.001) -> np.ndarray:
+def fit_url_model(labelled: Sequence[tuple[str, str, bool]], steps: int = 600, penalty: float = 0.0001) -> np.ndarray:
     """Weights of a logistic regression on (host, path, blocked) rows."""
     x, y = np.zeros((len(labelled), FEATURES)), np.zeros(len(labelled))
     for row, (host, path, blocked) in enumerate(labelled):
@@ -203,7 +253,8 @@ def filter_urls(
     ``verdict`` is that of the longest fitting rule, else the model's, which
     blocks when block is the likelier label. NULL addresses and those without
     ``://`` have an empty host and path, of which the model knows nothing, so
-    they are allowed. Other columns are ignored.
+    they are allowed. Very long addresses are judged whole. Repeated rows are
+    judged each, an empty table stays empty, and other columns are ignored.
     """
     weights = fit_url_model(labelled if labelled is not None else labelled_urls())
 

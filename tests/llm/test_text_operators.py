@@ -6,7 +6,6 @@ import os
 import random
 from collections import Counter
 
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from crustflow.llm.passages import remove_repeats, suffix_order, _eights
 from crustflow.llm.pii import find_personal_data, redact
 from crustflow.llm.simhash import covering_masks, fingerprints, near_duplicates
 from crustflow.llm.support import word_count
-from crustflow.llm.urls import UrlRule, filter_urls
+from crustflow.llm.urls import UrlRule, filter_urls, labelled_urls
 from tests.llm import brute
 
 # "size", "copies" and "spans" clash with names that operators add or use
@@ -232,7 +231,7 @@ def test_personal_data_is_found_in_place_and_redacted(spark, docs, empty):
 
 def test_urls_follow_the_longest_rule_else_the_model(spark):
     rules = [UrlRule("com", "/", "allow"), UrlRule("shop.com", "/a/", "block")]
-    urls = ["http://x.SHOP.com/a/1?q", "http://shop.com/b", "https://com", "ftp://notshop.com/a/", None, "no scheme", "http://cheap-pills.example.org/en/1", "http://garden.example.org/en/1"]
+    urls = ["http://x.SHOP.com/a/1?q", "http://shop.com/b", "https://com", "ftp://notshop.com/a/", None, "no scheme", "http://royal-casino-poker.example.org/en/1", "http://garden.example.org/en/1"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     rows = [(r.host, r.path, r.rule, r.verdict) for r in filter_urls(table, rules).orderBy("page_id").collect()]
     assert rows == [
@@ -242,11 +241,69 @@ def test_urls_follow_the_longest_rule_else_the_model(spark):
         ("notshop.com", "/a/", "com/", "allow"),
         ("", "", None, "allow"),
         ("", "", None, "allow"),
-        ("cheap-pills.example.org", "/en/1", None, "block"),
+        ("royal-casino-poker.example.org", "/en/1", None, "block"),
         ("garden.example.org", "/en/1", None, "allow"),
     ]
 
 
+# Addresses that share no site with the labelled table; some of the allowed ones look like blocked ones.
+HELD_OUT_BLOCK = """
+http://onlineblackjack.net/table
+https://www.slotmania-casino.com/
+http://pornhub.com/
+https://bet365.com/
+https://thepiratebay.org/top
+http://best-pills.org/
+http://casino-win.net/
+http://xxxgirls.com/
+https://sexcam.live/
+http://torrentz.eu/
+http://viagra-shop.biz/
+https://instant-loans.net/apply
+http://freeporn.com/
+http://1xbet.com/
+https://keygens.net/
+http://warez.bz/
+http://pillsdirect.com/
+http://winprizes.net/claim
+http://adultcams.org/
+http://seobacklinks.net/
+"""
+HELD_OUT_ALLOW = """
+https://www.washingtonpost.com/politics
+https://www.zeit.de/kultur
+https://www.lefigaro.fr/sciences
+https://numpy.org/doc
+https://www.postgresql.org/docs
+https://www.harvard.edu/about
+https://www.smithsonianmag.com/history
+https://www.epicurious.com/recipes
+http://www.parish-council.org.uk/minutes
+http://woodworking-tips.com/joints
+http://tierarzt-lindau.de/praxis
+http://hotel-du-lac.fr/chambres
+http://www.cityorchestra.org/concerts
+http://kayaking-norway.com/fjords
+https://www.fao.org/fishery
+http://middlesexcounty.gov/
+http://theanalyst.net/
+http://alphabetsoup.org/recipes
+https://www.essex.ac.uk/
+http://piratesmuseum.org/ships
+"""
+
+
+def test_url_model_judges_sites_it_has_not_seen(spark):
+    wanted = {url: "block" for url in HELD_OUT_BLOCK.split()} | {url: "allow" for url in HELD_OUT_ALLOW.split()}
+    known = {host for host, _, _ in labelled_urls()}
+    table = spark.createDataFrame([(u, u, "x") for u in wanted], "page_id string, url string, host string")
+    found = filter_urls(table, []).collect()
+    assert not known & {r.host for r in found}
+    assert sum(r.verdict == wanted[r.page_id] for r in found) >= 0.85 * len(wanted)
+    assert sum(r.verdict == "block" for r in found if wanted[r.page_id] == "allow") <= 1
+    assert filter_urls(table.limit(0), []).collect() == []
+
+
 def test_line_model_tells_held_out_documents_apart(spark, docs, texts, empty, data_root):
     folder = os.path.join(data_root, "sf0.01")
     documents, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
