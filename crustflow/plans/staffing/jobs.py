@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from crustflow.functions.time import iso_weekday
 from crustflow.plans.cleaning.rules import clean_deliveries
 from crustflow.plans.quality.times import stored_trips
-from crustflow.sources.catalog import DEFAULT_NAMESPACE
+from crustflow.sources.catalog import DEFAULT_NAMESPACE, replace_table
 from crustflow.sources.tables import RawTables
 
+#: Speed and time of every delivery, by courier.
+COURIER_SPEEDS_TABLE = "courier_speeds"
 #: Hours without a delivery that end a courier's shift.
 IDLE_HOURS = 3
 #: Shares of the newest count that the forecast tries, in steps of one twentieth.
@@ -37,14 +39,17 @@ def active_customers_by_day(spark: SparkSession, data_dir: str, spans: tuple[int
         days.withColumn("following", following)
         .select(F.inline(F.array(change(F.col("day"), 1, spans), *leaves)))
         .groupBy("order_date")
-        .agg(*[F.sum(f"change_{s}").alias(f"change_{s}") for s in spans])
+        .agg(*[F.sum(f"change_{s}").alias(f"change_{s}") for s in spans], F.max(f"change_{max(spans)}").alias("arrives"))
     )
-    calendar = lines.agg(F.min("order_time").alias("first"), F.max("order_time").alias("last")).select(
-        F.explode(F.sequence(F.to_date("first"), F.to_date("last"))).alias("order_date")
-    )
-    so_far = Window.orderBy("order_date")  # one row per calendar day
-    return calendar.join(changes, "order_date", "left").select(
-        "order_date", *[F.coalesce(F.sum(f"change_{s}").over(so_far), F.lit(0)).alias(f"active_{s}d") for s in spans]
+    by_date = Window.orderBy("order_date")  # one row per calendar day at most
+    last = F.max(F.when(F.col("arrives") > 0, F.col("order_date"))).over(Window.partitionBy())
+    until = F.least(F.date_sub(F.lead("order_date").over(by_date), 1), last)
+    active = [F.sum(f"change_{s}").over(by_date).alias(f"active_{s}d") for s in spans]
+    # the counts hold until the next change, which fills the days without any
+    return (
+        changes.select("order_date", until.alias("until"), last.alias("last"), *active)
+        .filter("order_date <= last")
+        .select(F.explode(F.sequence("order_date", "until")).alias("order_date"), *[f"active_{s}d" for s in spans])
     )
 
 
@@ -129,11 +134,12 @@ def courier_shifts(
     )
 
 
-def speed_trend_per_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_trend_per_runner(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Average speed of each courier, its change in km/h per day and the standard error of the change.
 
     The error is summed from each delivery's distance to the line, as the
-    difference of large sums would lose the small errors of a good fit.
+    difference of large sums would lose the small errors of a good fit. The
+    speeds are stored, as the line is fitted before the distances are summed.
     """
     x, y = F.col("day"), F.col("speed")
     since = F.col("pickup_time") - F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
@@ -148,6 +154,7 @@ def speed_trend_per_runner(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("distance_km") * 60 / F.col("duration_min")).alias("speed"),
         )
     )
+    kept = replace_table(kept, COURIER_SPEEDS_TABLE, namespace)
     lines = kept.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.avg(y).alias("avg_speed"),
