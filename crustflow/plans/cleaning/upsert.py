@@ -41,11 +41,17 @@ def last_states(export: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(current: DataFrame, export: DataFrame) -> DataFrame:
-    """The clean deliveries after applying a raw export, with its ``position``, on top of ``current``."""
+    """The clean deliveries after applying a raw export, with its ``position``, on top of ``current``.
+
+    Rows without an order id are added unless ``current`` holds them, so a
+    repeated merge changes nothing.
+    """
     incoming = clean_deliveries(last_states(export)).distinct()
     replaced = export.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
     kept = current.join(replaced, "order_id", "left_anti").select(*incoming.columns)
-    return kept.unionByName(incoming)
+    unnamed = F.col("order_id").isNull()
+    added = incoming.filter(unnamed).subtract(current.filter(unnamed).select(*incoming.columns))
+    return kept.unionByName(incoming.filter(~unnamed)).unionByName(added)
 
 
 def merge_delivery_export(

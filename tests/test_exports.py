@@ -58,3 +58,12 @@ def test_exported_lines_are_appended_by_name(spark):
     export = spark.createDataFrame([("2021-07-01 09:00:00.5", " null ", None, "3", None, "9")] * 2, ", ".join(names))
     table = append_order_lines(export, "export_tests", "lines")
     assert table.count() == 3 and table.filter("order_id = 9 AND exclusions IS NULL AND extras = ' null '").count() == 2
+
+
+def test_merging_an_export_twice_changes_nothing(spark, tmp_path):
+    rows = [(None, 7, "2021-01-01 10:00:00", "5km", "10", None), (4, 7, None, None, None, None), (None, None, None, None, None, None)]
+    spark.createDataFrame(rows, RAW_SCHEMAS["runner_orders"]).write.parquet(f"{tmp_path}/runner_orders.parquet")
+    export = with_position(read_raw(spark, str(tmp_path), "runner_orders"))
+    once = merge_deliveries(clean_deliveries(export.limit(0)), export)
+    assert sorted(map(str, merge_deliveries(once, export).collect())) == sorted(map(str, once.collect()))
+    assert once.count() == 3
