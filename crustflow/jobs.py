@@ -11,7 +11,7 @@ from crustflow.plans.cleaning import jobs as cleaning
 from crustflow.plans.cleaning import upsert
 from crustflow.plans.deliveries import metrics as deliveries
 from crustflow.plans.insights import analytics as insights
-from crustflow.plans.insights import model
+from crustflow.plans.insights import model, trends
 from crustflow.plans.kitchen import jobs as kitchen
 from crustflow.plans.orders import metrics as orders
 from crustflow.plans.quality import reports as quality
@@ -22,7 +22,7 @@ from crustflow.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (cleaning, upsert, orders, deliveries, reports, quality, quality_times, kitchen, insights, model, staffing, streaming)
+_MODULES = (cleaning, upsert, orders, deliveries, reports, quality, quality_times, kitchen, insights, model, trends, staffing, streaming)
 _EXCLUDED = {"read_raw", "read_ingested_lines", "read_hourly_volume", "read_runner_success_counts", "read_stream", "stored_trips"}
 
 

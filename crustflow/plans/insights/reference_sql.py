@@ -219,3 +219,30 @@ SELECT strftime(f.cohort, '%Y-%m') AS cohort_month,
 FROM months m JOIN first f ON m.customer_id = f.customer_id
 GROUP BY 1, 2
 """
+
+CUSTOMER_RETURN_CURVE = """
+WITH visit AS (
+  SELECT customer_id, CAST(order_time AS DATE) AS day FROM customer_orders
+  WHERE customer_id IS NOT NULL AND order_time IS NOT NULL GROUP BY ALL
+),
+begun AS (SELECT customer_id, min(day) AS day FROM visit GROUP BY customer_id),
+wait AS (
+  SELECT b.customer_id, coalesce(min(v.day), (SELECT max(day) FROM visit)) - b.day AS days, min(v.day) IS NOT NULL AS back
+  FROM begun b LEFT JOIN visit v ON v.customer_id = b.customer_id AND v.day > b.day GROUP BY b.customer_id, b.day
+),
+step AS (
+  SELECT r.days, (SELECT count(*) FROM wait w WHERE w.days >= r.days) AS at_risk, count(*) AS returned
+  FROM wait r WHERE back GROUP BY r.days
+)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned,
+  1 - product(1 - returned / at_risk) OVER (ORDER BY days) AS share_back
+FROM step
+"""
+
+ORDER_VOLUME_TOTALS = """
+WITH line AS (SELECT pizza_id, isodow(order_time) AS weekday, hour(order_time) AS hour_of_day FROM customer_orders)
+SELECT pizza_id, CAST(weekday AS INTEGER) AS weekday, CAST(hour_of_day AS INTEGER) AS hour_of_day,
+  grouping(pizza_id) = 1 AS all_pizzas, grouping(line.weekday) = 1 AS all_weekdays,
+  grouping(line.hour_of_day) = 1 AS all_hours, count(*) AS pizzas
+FROM line GROUP BY CUBE (pizza_id, line.weekday, line.hour_of_day)
+"""

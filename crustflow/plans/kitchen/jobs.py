@@ -1,7 +1,7 @@
 """Kitchen planning: the ticket of every pizza, topping purchases per week and pizzas ordered together.
 
-A ticket is computed inside its own row from three short lists of topping ids,
-so order lines are never multiplied by their toppings. The recipe and topping
+Toppings are worked out from three short lists of ids per distinct pizza, so
+order lines are never multiplied by their toppings. The recipe and topping
 tables are the menu: a few dozen rows that do not grow with orders.
 """
 
@@ -20,6 +20,8 @@ from crustflow.sources.tables import RawTables
 KITCHEN_TICKETS_TABLE = "kitchen_tickets"
 #: Distinct sets of pizzas with the number of orders that hold exactly them.
 PIZZA_SETS_TABLE = "order_pizza_sets"
+#: What decides a line's ticket.
+ORDERED_AS = ("pizza_id", "exclusions", "extras")
 
 
 def id_set(ids: str) -> Column:
@@ -61,25 +63,28 @@ def with_portions(lines: DataFrame, recipes: DataFrame) -> DataFrame:
 
 
 def ticket_frame(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """One ticket per order line; the topping names are one map that every row looks up."""
-    named = smallest_names(toppings, "topping_id", "topping_name").filter(F.col("topping_name").isNotNull())
-    menu = named.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name"))).alias("_names"))
-    tickets = attach_global_stats(with_portions(clean_order_lines_lossless(lines), recipes), menu)
-
-    def label(p: Column) -> Column:
-        name = F.try_element_at("_names", p["topping_id"])
-        return F.when(p["portions"] == 2, F.concat(F.lit("2x "), name)).otherwise(name)
-
-    labelled = tickets.join(smallest_names(names, "pizza_id", "pizza_name"), "pizza_id", "left").withColumn(
-        "_labels", F.transform("portions", label)
+    """One ticket per order line. Each distinct pizza, exclusions and extras are written out once and joined back."""
+    cleaned = clean_order_lines_lossless(lines).select("order_id", *ORDERED_AS)
+    kinds = with_portions(cleaned.select(*ORDERED_AS).distinct(), recipes)
+    named = kinds.select(*ORDERED_AS, F.inline_outer("portions")).join(
+        smallest_names(toppings, "topping_id", "topping_name"), "topping_id", "left"
     )
-    return labelled.select(
-        "order_id",
-        "pizza_id",
-        "pizza_name",
-        F.array_join("_labels", ", ").alias("toppings"),
-        (F.size("_labels") - F.size(F.array_compact("_labels"))).cast("bigint").alias("unknown_ids"),
+    label = F.concat(F.when(F.col("portions") == 2, "2x ").otherwise(""), "topping_name")
+    known = F.when(F.col("topping_name").isNotNull(), F.struct("topping_id", label.alias("label")))
+    unknown = F.col("topping_id").isNotNull() & F.col("topping_name").isNull()
+    tickets = (
+        named.groupBy(*ORDERED_AS)
+        .agg(F.array_sort(F.collect_list(known)).alias("_labels"), F.count_if(unknown).alias("unknown_ids"))
+        .join(smallest_names(names, "pizza_id", "pizza_name"), "pizza_id", "left")
+        .select(
+            *[F.col(c).alias(f"_{c}") for c in ORDERED_AS],
+            "pizza_name",
+            F.array_join("_labels.label", ", ").alias("toppings"),
+            "unknown_ids",
+        )
     )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ORDERED_AS]
+    return cleaned.join(tickets, same).select("order_id", "pizza_id", "pizza_name", "toppings", "unknown_ids")
 
 
 def kitchen_tickets(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

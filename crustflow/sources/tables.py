@@ -14,7 +14,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crustflow.sources.schemas import RAW_SCHEMAS
 
@@ -46,23 +49,54 @@ def schema_problems(stored, declared) -> list[str]:
     return problems
 
 
+def files_to_inspect(spark: SparkSession, files: list[str], columns: Iterable[str]) -> set[str]:
+    """The files that lack one of the columns or have no rows, found in one Spark job.
+
+    Every stored column is read as BOOLEAN, which none of the raw tables has.
+    Spark skips a file that stores the column with another type, and gives
+    NULLs for a file that lacks it. So only files without the column are read
+    further than their first page. Executors log each skipped file as a warning.
+    """
+    paths = [unquote(f) for f in files]
+    rows = spark.read.schema("_none boolean").parquet(*paths).select("_metadata.file_path", F.lit(False).alias("lacks"))
+    for name in columns:
+        unread = spark.read.schema(f"`{name}` boolean").option("ignoreCorruptFiles", True).parquet(*paths)
+        rows = rows.union(unread.filter(F.col(name).isNull()).select("_metadata.file_path", F.lit(True)))
+    found = {unquote(r.file_path): r.lacks for r in rows.groupBy("file_path").agg(F.max("lacks").alias("lacks")).collect()}
+    return {f for f in files if found.get(unquote(f), True)}
+
+
 def check_files(spark: SparkSession, files: Iterable[str], table: str, extra_allowed: bool = True) -> None:
     """Raise :class:`SchemaMismatch` if any Parquet file does not hold a raw table's declared columns.
 
-    Each footer is read by an executor in a small Spark job of its own, many
-    at a time; no rows are read. ``extra_allowed`` accepts undeclared columns.
+    Two Spark jobs look at all files: one merges their footers, which shows
+    retyped and undeclared columns, the other finds missing columns. Files are
+    looked up one by one only to name what is wrong, and where they have no
+    rows. ``extra_allowed`` accepts undeclared columns.
     """
-    declared = RAW_SCHEMAS[table]
+    declared, files = RAW_SCHEMAS[table], list(files)
 
-    def problems(path: str) -> list[str]:
-        stored = spark.read.parquet(unquote(path)).schema  # Spark reports file names URL-encoded
+    def differences(stored) -> list[str]:
         found = schema_problems(stored, declared)
         if not extra_allowed:
             found += [f"undeclared column {c}" for c in stored.names if c not in declared.names]
-        return [f"{path}: {p}" for p in found]
+        return found
 
+    def problems(path: str) -> list[str]:
+        return [f"{path}: {p}" for p in differences(spark.read.parquet(unquote(path)).schema)]  # file names are URL-encoded
+
+    if not files:
+        return
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(*map(unquote, files)).schema
+        agreed = not differences(merged)
+    except (PySparkException, Py4JJavaError) as conflict:
+        if "CANNOT_MERGE_SCHEMAS" not in str(conflict):
+            raise
+        agreed = False
+    suspects = files_to_inspect(spark, files, declared.names) if agreed else files
     with ThreadPoolExecutor(max_workers=FOOTERS_AT_ONCE) as pool:
-        wrong = [p for found in pool.map(problems, files) for p in found]
+        wrong = [p for found in pool.map(problems, sorted(suspects)) for p in found]
     if wrong:
         raise SchemaMismatch("; ".join(wrong[:20]))
 
