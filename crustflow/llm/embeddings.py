@@ -4,8 +4,9 @@ Unit vectors are turned by a fixed random rotation and cut into blocks of a
 few dimensions. Two vectors within a squared distance are, in at least one
 block, within that block's share of it. Each block is range-joined on a grid
 over its first dimensions: a vector lives in one cell and visits every cell
-within the block's radius. Candidates from all blocks are checked by their
-exact cosine.
+within the block's radius. A cell's vectors are divided further along all
+dimensions of the block before they are compared. Candidates from all blocks
+are checked by their exact cosine.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ GRID_DIMENSIONS = 3
 CELL_RADII = 3.0
 #: Residents or visitors compared in one task, at most; fuller cells are dealt out in tiles.
 TILE = 4000
+#: Rows that are not worth dividing further.
+LEAF = 32
 
 
 def usable(vector: Column) -> Column:
@@ -74,6 +77,26 @@ def _cell(grid: np.ndarray) -> np.ndarray:
     return (grid + (1 << 20)) @ (1 << (21 * np.arange(grid.shape[1], dtype=np.int64)))
 
 
+def near_blocks(x: np.ndarray, y: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows of x, rows of y) to compare, so that every pair within ``radius`` is in one of them.
+
+    ``x`` is halved along its longest side, down to a few rows or to the
+    radius, and each part meets only the rows of ``y`` around it. So the
+    comparisons grow more slowly than the product of both sizes.
+    """
+    open_parts = [(np.arange(len(x)), np.arange(len(y)))]
+    while open_parts:
+        i, j = open_parts.pop()
+        low, high = x[i].min(axis=0), x[i].max(axis=0)
+        j = j[((y[j] >= low - radius) & (y[j] <= high + radius)).all(axis=1)]
+        side = (high - low).argmax()
+        if len(j) and len(i) > LEAF and high[side] - low[side] > radius:
+            lower = x[i, side] <= (low[side] + high[side]) / 2
+            open_parts += [(i[lower], j), (i[~lower], j)]
+        elif len(j):
+            yield from ((i[at : at + 500], j) for at in range(0, len(i), 500))
+
+
 def candidate_pairs(vectors: DataFrame, budget: float, scratch: Scratch) -> DataFrame:
     """(a, b) with a < b: rows of one group whose distance in some block is within its share of ``budget``.
 
@@ -122,16 +145,13 @@ def candidate_pairs(vectors: DataFrame, budget: float, scratch: Scratch) -> Data
         here, there = rows[rows["resident"]], rows[~rows["resident"]]
         found = [np.zeros((0, 2), np.int64)]
         if len(here) and len(there):
-            y = np.frombuffer(b"".join(there["part"]), "<f8").reshape(len(there), -1)
-            y_ids, y_squares = there["id"].to_numpy(), (y * y).sum(axis=1)
-            x_ids = here["id"].to_numpy()
-            x = np.frombuffer(b"".join(here["part"]), "<f8").reshape(len(here), -1)
-            for at in range(0, len(x), 500):
-                some = x[at : at + 500]
-                squares = (some * some).sum(axis=1)[:, None] + y_squares - 2 * some @ y.T
-                near = (squares <= budget * (len(x[0]) / dimensions + 1e-6)) & (x_ids[at : at + 500, None] < y_ids)
-                i, j = np.nonzero(near)
-                found.append(np.stack([x_ids[at + i], y_ids[j]], axis=1))
+            x, y = (np.frombuffer(b"".join(side["part"]), "<f8").reshape(len(side), -1) for side in (here, there))
+            x_ids, y_ids = here["id"].to_numpy(), there["id"].to_numpy()
+            most = budget * (x.shape[1] / dimensions + 1e-6)
+            for i, j in near_blocks(x, y, most**0.5):
+                squares = (x[i] ** 2).sum(axis=1)[:, None] + (y[j] ** 2).sum(axis=1) - 2 * x[i] @ y[j].T
+                a, b = np.nonzero((squares <= most) & (x_ids[i, None] < y_ids[j]))
+                found.append(np.stack([x_ids[i[a]], y_ids[j[b]]], axis=1))
         pairs = np.concatenate(found)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 

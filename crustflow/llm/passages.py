@@ -356,6 +356,7 @@ def repeated_spans(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     cut = scratch.keep(_cut_documents(docs, length), "segments")
     often = cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     shared = scratch.keep(cut.join(often, "anchor"), "shared")
+    scratch.drop("segments")
     contents = scratch.keep(
         shared.groupBy("anchor", "content").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "print", "start", "windows", "gram")).alias("one")
@@ -373,7 +374,10 @@ def repeated_spans(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     parts = scratch.keep(_with_content(docs, compared, length), "compared")
     some = _sorted_spans(parts.filter("not large"), length)
     rest = _counted_spans(parts.filter("large"), length)
-    return whole.unionByName(some).unionByName(rest)
+    spans = scratch.keep(whole.unionByName(some).unionByName(rest), "spans")
+    for finished in ("shared", "contents", "compared"):
+        scratch.drop(finished)
+    return spans
 
 
 def remove_repeats(

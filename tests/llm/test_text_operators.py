@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crustflow.llm.bpe import decode_documents, encode_documents
-from crustflow.llm.embeddings import near_duplicate_vectors
+from crustflow.llm.embeddings import near_blocks, near_duplicate_vectors
 from crustflow.llm.licenses import TEMPLATES, scan_licences
 from crustflow.llm.line_quality import fit_line_model, keep_good, score_quality, train_on
 from crustflow.llm.mixing import emit_copies, mix_sources
@@ -402,3 +402,17 @@ def test_licences_of_full_texts_and_headers(spark):
     files.append(("none/z.c", f"// SPDX-License-Identifier: Unheard-Of-1.0{code}", None))
     found = scan_licences(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
     assert {r.path: r.licence for r in found} == {path: key for path, _, key in files}
+
+
+def test_comparisons_of_vectors_grow_more_slowly_than_pairs():
+    def blocks(size: int) -> tuple[int, bool]:
+        points = np.random.default_rng(size).normal(size=(size, 8)) / 8
+        points[1] = points[0] + 0.01
+        found = list(near_blocks(points, points, 0.07))
+        nearby = {(a, b) for i, j in found for a in i for b in j} if size < 1000 else set()
+        square = ((points[:1000, None] - points[None, :1000]) ** 2).sum(axis=-1)
+        whole = size >= 1000 or {(a, b) for a, b in zip(*np.nonzero(square <= 0.07**2))} <= nearby
+        return sum(len(i) * len(j) for i, j in found), whole
+
+    (few, whole), (many, _) = blocks(400), blocks(4000)
+    assert whole and few < 400**2 / 2 and many < 40 * few
