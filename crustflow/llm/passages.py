@@ -6,13 +6,16 @@ leftmost smallest hash of its short strings, so equal windows have equal
 anchors. Neighbouring windows with one anchor form a segment. A window can
 only repeat in segments of the same anchor, and most anchors occur once.
 
-* Segments whose whole content repeats are covered whole; this takes counts only.
-* Where segments of one anchor differ, one copy of each is put into a suffix
-  array. Two-stage sorting sorts only the suffixes that are smaller than their
-  successors and induces the others by a scan over the buckets of first bytes.
-  Common prefixes of neighbours then show the windows that repeat.
+* Of every different segment whose anchor occurs again, one copy is put into a
+  suffix array, or two if the segment itself repeats. Two-stage sorting sorts only
+  the suffixes that are smaller than their successors and induces the others by a
+  scan over the buckets of first bytes. Common prefixes of neighbours then show the
+  windows that repeat, and what holds for one copy of a segment holds for all.
 * An anchor with very many different segments is not gathered. Its windows are
   hashed and counted one by one, which pre-aggregates and spreads over tasks.
+
+Long texts are cut into overlapping blocks, so no task holds more than a few
+blocks until the kept text is put together.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from crustflow.llm.support import Scratch, column
 
 #: Length of the strings that anchors are chosen from.
 GRAM = 32
-#: Bytes of text that are cut into segments, or sorted, at a time.
+#: Windows of a text in one block, and bytes that are cut into segments, or sorted, at a time.
 BLOCK = 1 << 20
 #: Different segments of one anchor that are sorted together, at most.
 SORTED_SEGMENTS = 2000
@@ -108,8 +111,20 @@ def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return text, cuts - begins[text], counts, anchor[cuts] - cuts, hashes[anchor[cuts]].view(np.int64), content.view(np.int64)
 
 
+def bounded_hashes(raw: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on, or of those up to the next break if that comes first."""
+    n, base = len(raw), 0x9E3779B97F4A7C15
+    stops = np.append(np.flatnonzero(raw == BREAK[0]) + 1, n)
+    ends = np.repeat(stops, np.diff(stops, prepend=0))
+    powers = np.cumprod(np.full(n, base, np.uint64))
+    back = np.cumprod(np.full(n, pow(base, -1, 1 << 64), np.uint64))
+    values = _mix(np.arange(256, dtype=np.uint64), np.uint64(1))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[raw] * powers)])
+    return (sums[np.minimum(np.arange(n) + length, ends)] - sums[:-1]) * back
+
+
 def suffix_order(raw: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
-    """All suffixes sorted by at least their first ``depth`` bytes, in two stages."""
+    """All suffixes sorted by their first ``depth`` bytes or those up to the next break, in two stages."""
     n = len(raw)
     # a suffix is smaller than its successor if the first byte that differs from the next one is smaller than it
     step = np.sign(np.diff(raw.astype(np.int16), append=-1)).astype(np.int8)
@@ -120,14 +135,17 @@ def suffix_order(raw: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
     direct = direct[np.argsort(eights[direct])]
     keys = eights[direct]
     group = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]])) if len(direct) else direct
-    tied = np.arange(len(direct))
+    tied, prints = np.arange(len(direct)), bounded_hashes(raw, depth)
     for offset in range(8, depth, 5):
-        # go on with suffixes that equal a neighbour so far, by the next five bytes; the group fills the rest of the key
-        same = group[1:] == group[:-1]
-        keep = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(group) else same
-        tied, group = tied[keep], group[keep]
-        if not len(tied):
+        # go on with groups of suffixes that are equal so far but differ later, by the next five bytes; the group
+        # fills the rest of the key
+        whole = prints[direct[tied]]
+        differ = group[1:][(group[1:] == group[:-1]) & (whole[1:] != whole[:-1])]
+        if not len(differ):
             break
+        mixed = np.zeros(group[-1] + 1, bool)
+        mixed[differ] = True
+        tied, group = tied[mixed[group]], group[mixed[group]]
         suffixes = direct[tied]
         ahead = suffixes + offset
         keys = np.where(ahead < n, eights[np.minimum(ahead, n - 1)] >> np.uint64(24), np.uint64(0))
@@ -164,14 +182,14 @@ def suffix_order(raw: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
 
 
 def common_prefixes_reach(order: np.ndarray, eights: np.ndarray, length: int) -> np.ndarray:
-    """Whether each suffix in order shares at least ``length`` bytes with the one before it."""
-    n, alike = len(order), np.arange(1, len(order))
+    """Whether each of some suffixes in order shares at least ``length`` bytes with the one before it."""
+    alike = np.arange(1, len(order))
     for offset in range(0, length, 8):
         skip = max(0, offset + 8 - length)  # the last step looks back over bytes already compared
         a, b = order[alike - 1] + offset - skip, order[alike] + offset - skip
-        inside = np.maximum(a, b) < n
+        inside = np.maximum(a, b) < len(eights)
         alike = alike[inside][eights[a[inside]] == eights[b[inside]]]
-    reach = np.zeros(n, bool)
+    reach = np.zeros(len(order), bool)
     reach[alike] = True
     return reach
 
@@ -186,30 +204,33 @@ def repeated_windows(contents: list[bytes], windows: np.ndarray, length: int) ->
     for begin, count in zip(begins.tolist(), windows.tolist()):
         counted[begin : begin + count] = True
     order = suffix_order(raw, eights, length)
+    order = order[counted[order]]
     cluster = np.cumsum(~common_prefixes_reach(order, eights, length))
-    own = counted[order]
-    sizes = np.bincount(cluster[own], minlength=cluster[-1] + 1)
     again = np.zeros(len(raw), bool)
-    again[order[own & (sizes[cluster] > 1)]] = True
+    again[order[np.bincount(cluster)[cluster] > 1]] = True
     return [again[b : b + c] for b, c in zip(begins.tolist(), windows.tolist())]
 
 
-def runs(marks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """(start, end) of the stretches of true values."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], marks.astype(np.int8), [0]])))
-    yield from zip(edges[::2].tolist(), edges[1::2].tolist())
-
-
 def _table(columns: dict[str, tuple[list, pa.DataType]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], list(columns))
 
 
-def _cut_documents(docs: DataFrame, length: int) -> DataFrame:
+def _blocks(docs: DataFrame, length: int) -> DataFrame:
+    """(id, print, block, text): the texts in blocks by their first byte, which overlap so that each window is whole in one."""
+    first = F.explode(F.sequence(F.lit(0), F.octet_length("text") - length, F.lit(BLOCK))).alias("block")
+    return docs.select("id", "print", "text", first).select(
+        "id", "print", "block", F.substring("text", F.col("block") + 1, F.lit(BLOCK + length - 1)).alias("text")
+    )
+
+
+def _cut_blocks(blocks: DataFrame, length: int) -> DataFrame:
+    """The segments of all blocks; ``start`` counts from the start of the text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, prints = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(zero_copy_only=False)
+            ids, prints, begins = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(3))
             texts, first, size = [], 0, 0
-            for row, text in enumerate([*batch.column(2), None]):
+            for row, text in enumerate([*batch.column(3), None]):
                 if text is None or size > BLOCK:
                     if texts:
                         which, start, count, gram, anchor, content = segments(texts, length)
@@ -219,7 +240,7 @@ def _cut_documents(docs: DataFrame, length: int) -> DataFrame:
                                 pa.array(content, pa.int64()),
                                 pa.array(ids[first + which], pa.int64()),
                                 pa.array(prints[first + which], pa.int64()),
-                                pa.array(start.astype(np.int32), pa.int32()),
+                                pa.array((begins[first + which] + start).astype(np.int32), pa.int32()),
                                 pa.array(count.astype(np.int32), pa.int32()),
                                 pa.array(gram.astype(np.int32), pa.int32()),
                             ],
@@ -230,42 +251,49 @@ def _cut_documents(docs: DataFrame, length: int) -> DataFrame:
                     texts.append(text.as_buffer().to_pybytes())
                     size += len(texts[-1])
 
-    return docs.select("id", "print", "text").mapInArrow(
-        run, "anchor long, content long, id long, print long, start int, windows int, gram int"
-    )
+    return blocks.mapInArrow(run, "anchor long, content long, id long, print long, start int, windows int, gram int")
+
+
+PART = {
+    "anchor": pa.int64(),
+    "content": pa.int64(),
+    "windows": pa.int32(),
+    "gram": pa.int32(),
+    "copied": pa.bool_(),
+    "large": pa.bool_(),
+    "bytes": pa.binary(),
+}
 
 
-def _with_content(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Rows of ``wanted`` with the bytes of their segments. A document's list is bounded by its length."""
-    lists = wanted.groupBy("id", "print").agg(
-        F.collect_list(F.struct("anchor", "start", "windows", "gram", "large")).alias("wanted")
+def _with_content(blocks: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Rows of ``wanted`` with the bytes of their segments. A block's list is bounded by its length."""
+    wanted = wanted.withColumn("block", F.col("start") - F.col("start") % BLOCK)
+    lists = wanted.groupBy("id", "print", "block").agg(
+        F.collect_list(F.struct("anchor", "content", "windows", "gram", "copied", "large", (F.col("start") - F.col("block")).alias("at"))).alias(
+            "wanted"
+        )
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = []
-                for one, mark, text, parts in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
-                    for p in parts:
-                        piece = text[p["start"] : p["start"] + p["windows"] + length - 1]
-                        rows.append((p["anchor"], one, mark, p["start"], p["windows"], p["gram"], p["large"], bytes(piece)))
-                if rows:
-                    kinds = [*[pa.int64()] * 3, *[pa.int32()] * 3, pa.bool_(), pa.binary()]
-                    names = ["anchor", "id", "print", "start", "windows", "gram", "large", "bytes"]
-                    yield _table(dict(zip(names, zip(map(list, zip(*rows)), kinds))))
-
-    return docs.join(lists, ["id", "print"]).select("id", "print", "text", "wanted").mapInArrow(
-        run, "anchor long, id long, print long, start int, windows int, gram int, large boolean, bytes binary"
-    )
-
-
-SPAN = "id long, print long, start int, end int"
-
-
-def _spans(rows: list[tuple]) -> pa.RecordBatch:
-    ids, prints, starts, ends = zip(*rows) if rows else ((), (), (), ())
-    return _table(
-        {"id": (ids, pa.int64()), "print": (prints, pa.int64()), "start": (starts, pa.int32()), "end": (ends, pa.int32())}
+            rows, size = [], 0
+            for key, text, parts in zip(zip(*(batch.column(c).to_pylist() for c in range(3))), batch.column(3), batch.column(4)):
+                if key == last:  # a repeated row
+                    continue
+                last, raw = key, text.as_buffer().to_pybytes()
+                for p in parts.as_py():
+                    at = p.pop("at")
+                    rows.append((*p.values(), raw[at : at + p["windows"] + length - 1]))
+                size += len(raw)
+                if size > BLOCK:
+                    yield _table(dict(zip(PART, zip(zip(*rows), PART.values()))))
+                    rows, size = [], 0
+            if rows:
+                yield _table(dict(zip(PART, zip(zip(*rows), PART.values()))))
+
+    return blocks.join(lists, ["id", "print", "block"]).select("id", "print", "block", "text", "wanted").mapInArrow(
+        run, "anchor long, content long, windows int, gram int, copied boolean, large boolean, bytes binary"
     )
 
 
@@ -289,97 +317,120 @@ def may_repeat(rows: list[tuple[int, int, bytes]], length: int) -> list[bool]:
     return [any(seen[side] > 1 for side in own) for own in both]
 
 
-def _sorted_spans(parts: DataFrame, length: int) -> DataFrame:
-    """Spans of repeated windows by suffix arrays over blocks that hold whole anchors."""
+def _sorted_repeats(parts: DataFrame, length: int) -> DataFrame:
+    """(anchor, content, first, last) repeated window of segments, by suffix arrays over blocks that hold whole anchors."""
 
     def found(rows: list[tuple]) -> pa.RecordBatch:
-        marks = repeated_windows([r[-1] for r in rows], np.array([r[4] for r in rows]), length) if rows else []
-        return _spans(
-            [(r[1], r[2], r[3] + a, r[3] + b + length - 1) for r, own in zip(rows, marks) for a, b in runs(own)]
-        )
+        out = []
+        if rows:
+            twice = rows + [r for r in rows if r[4]]
+            marks = repeated_windows([r[-1] for r in twice], np.array([r[2] for r in twice]), length)
+            for row, own in zip(rows, marks):
+                at = np.flatnonzero(own)
+                if len(at):
+                    out.append((row[0], row[1], at[0], at[-1]))
+        columns = zip(*out) if out else [()] * 4
+        return _table(dict(zip(("anchor", "content", "first", "last"), zip(columns, [pa.int64()] * 2 + [pa.int32()] * 2))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size, group = [], 0, []
+        block, size, anchor, group = [], 0, None, {}
 
         def close() -> int:
-            kept = [r for r, may in zip(group, may_repeat([(r[0], r[5], r[-1]) for r in group], length)) if may]
+            rows = list(group.values())
+            may = may_repeat([(r[0], r[3], r[-1]) for r in rows], length)
+            kept = [r for r, other in zip(rows, may) if other or r[4]]
             block.extend(kept)
             group.clear()
-            return sum(len(r[-1]) for r in kept)
+            return sum(len(r[-1]) * (1 + r[4]) for r in kept)
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if group and row[0] != group[-1][0]:
+                if row[0] != anchor:
                     size += close()
+                    anchor = row[0]
                     if size > BLOCK:
                         yield found(block)
                         block, size = [], 0
-                group.append(row)
+                group[row[1]] = row
         close()
         yield found(block)
 
     ordered = parts.repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.select("anchor", "id", "print", "start", "windows", "gram", "bytes").mapInArrow(run, SPAN)
+    return ordered.select("anchor", "content", "windows", "gram", "copied", "bytes").mapInArrow(run, REPEATS)
 
 
-def _counted_spans(parts: DataFrame, length: int) -> DataFrame:
-    """Spans of repeated windows by a count of every window's hash, for anchors with very many segments."""
+REPEATS = "anchor long, content long, first int, last int"
+
+
+def _counted_repeats(parts: DataFrame, length: int) -> DataFrame:
+    """The same by a count of every window's hash, for anchors with very many segments."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                pieces = [b.as_buffer().to_pybytes() for b in part.column(5)]
+                pieces = [b.as_buffer().to_pybytes() for b in part.column(4)]
                 raw = np.frombuffer(BREAK.join(pieces), np.uint8)
-                windows = part.column(4).to_numpy()
+                windows = part.column(3).to_numpy()
                 begins = np.cumsum([0, *(len(p) + 1 for p in pieces[:-1])])
                 row = np.repeat(np.arange(len(pieces)), windows)
                 offset = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
                 hashes = string_hashes(raw, length)[begins[row] + offset].view(np.int64)
-                own = part.select(["anchor", "id", "print"]).take(pa.array(row))
-                start = pa.array((part.column(3).to_numpy()[row] + offset).astype(np.int32))
+                own = part.select(["anchor", "content", "copied"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns, start, pa.array(hashes)], ["anchor", "id", "print", "start", "hash"]
+                    [*own.columns, pa.array(offset.astype(np.int32)), pa.array(hashes)],
+                    ["anchor", "content", "copied", "offset", "hash"],
                 )
 
-    columns = ("anchor", "id", "print", "start", "windows", "bytes")
-    each = parts.select(*columns).mapInArrow(run, "anchor long, id long, print long, start int, hash long")
-    again = each.groupBy("anchor", "hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor", "hash")
-    return each.join(again, ["anchor", "hash"]).select("id", "print", "start", (F.col("start") + length).alias("end"))
+    columns = ("anchor", "content", "copied", "windows", "bytes")
+    each = parts.select(*columns).mapInArrow(run, "anchor long, content long, copied boolean, offset int, hash long")
+    again = each.groupBy("anchor", "hash").agg(F.count(F.lit(1)).alias("n"), F.max("copied").alias("copied"))
+    again = again.filter("n > 1 or copied").select("anchor", "hash")
+    return each.join(again, ["anchor", "hash"]).groupBy("anchor", "content").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last")
+    )
 
 
 def repeated_spans(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """(id, print, start, end) byte spans of repeated windows; spans may overlap and touch.
+    """(id, print, start, end) byte spans covered by repeated windows, one per segment at most; spans may overlap and touch.
 
-    ``docs`` has id, print (a hash of the text) and text as binary.
+    ``docs`` has id, print (a hash of the text) and text as binary. All
+    windows of a segment hold its anchor, so those that repeat cover one span.
     """
-    cut = scratch.keep(_cut_documents(docs, length), "segments")
+    blocks = _blocks(docs, length)
+    cut = scratch.keep(_cut_blocks(blocks, length), "segments")
     often = cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     shared = scratch.keep(cut.join(often, "anchor"), "shared")
     scratch.drop("segments")
     contents = scratch.keep(
         shared.groupBy("anchor", "content").agg(
-            F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "print", "start", "windows", "gram")).alias("one")
+            (F.count(F.lit(1)) > 1).alias("copied"), F.min(F.struct("id", "print", "start", "windows", "gram")).alias("one")
         ),
         "contents",
     )
-    copied = contents.filter("copies > 1").select("anchor", "content")
-    whole = shared.join(copied, ["anchor", "content"]).select(
-        "id", "print", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end")
-    )
-    varied = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1")
-    compared = contents.join(varied, "anchor").select(
-        "anchor", "one.*", (F.col("variants") > SORTED_SEGMENTS).alias("large")
+    variants = contents.groupBy("anchor").agg((F.count(F.lit(1)) > SORTED_SEGMENTS).alias("large"))
+    compared = contents.join(variants, "anchor").select("anchor", "content", "copied", "one.*", "large")
+    parts = scratch.keep(_with_content(blocks, compared, length), "compared")
+    repeats = _sorted_repeats(parts.filter("not large"), length).unionByName(_counted_repeats(parts.filter("large"), length))
+    spans = scratch.keep(
+        shared.join(repeats, ["anchor", "content"]).select(
+            "id", "print", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end")
+        ),
+        "spans",
     )
-    parts = scratch.keep(_with_content(docs, compared, length), "compared")
-    some = _sorted_spans(parts.filter("not large"), length)
-    rest = _counted_spans(parts.filter("large"), length)
-    spans = scratch.keep(whole.unionByName(some).unionByName(rest), "spans")
     for finished in ("shared", "contents", "compared"):
         scratch.drop(finished)
     return spans
 
 
+def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of spans that are sorted by start."""
+    reach = np.maximum.accumulate(ends)
+    gap = starts[1:] > reach[:-1]
+    some = [True] * min(1, len(starts))
+    return starts[np.concatenate([some, gap]).astype(bool)], reach[np.concatenate([gap, some]).astype(bool)]
+
+
 def remove_repeats(
     docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text", scratch: Scratch | None = None
 ) -> DataFrame:
@@ -407,25 +458,24 @@ def remove_repeats(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.int64(), removed_type, pa.binary())
+            return _table(dict(zip(("doc_id", "n_bytes", "removed", "kept"), zip(zip(*rows), kinds))))
+
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                sizes, removed, kept = [], [], []
-                for raw, found in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
-                    merged: list[list[int]] = []
-                    for s in found or ():
-                        if merged and s["start"] <= merged[-1][1]:
-                            merged[-1][1] = max(merged[-1][1], s["end"])
-                        else:
-                            merged.append([s["start"], s["end"]])
-                    borders = [0, *(x for span in merged for x in span), len(raw)]
-                    sizes.append(len(raw))
-                    removed.append([{"start": a, "end": b} for a, b in merged])
-                    kept.append(b"".join(raw[a:b] for a, b in zip(borders[::2], borders[1::2])))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(removed, removed_type), pa.array(kept, pa.binary())],
-                    ["doc_id", "n_bytes", "removed", "kept"],
-                )
+            rows, size = [], 0
+            for one, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                raw, starts, ends = memoryview(text.as_buffer()), [], []
+                if found.is_valid:
+                    starts, ends = (c.tolist() for c in merged(*(found.values.field(f).to_numpy() for f in ("start", "end"))))
+                kept = b"".join(raw[a:b] for a, b in zip([0, *ends], [*starts, len(raw)]))
+                rows.append((one, len(raw), [{"start": a, "end": b} for a, b in zip(starts, ends)], kept))
+                size += len(raw)
+                if size > BLOCK:
+                    yield table(rows)
+                    rows, size = [], 0
+            if rows:
+                yield table(rows)
 
     removed_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     return rows.join(spans, ["id", "print"], "left").select("doc_id", "text", "spans").mapInArrow(

@@ -97,9 +97,10 @@ def test_simhash_splits_very_full_buckets(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == group
 
 
-@pytest.mark.parametrize("sorted_segments", [2000, 1])
-def test_removed_passages_equal_a_count_of_all_strings(docs, texts, empty, monkeypatch, sorted_segments):
+@pytest.mark.parametrize(("sorted_segments", "block"), [(2000, 1 << 20), (1, 1 << 20), (2000, 1000)])
+def test_removed_passages_equal_a_count_of_all_strings(docs, texts, empty, monkeypatch, sorted_segments, block):
     monkeypatch.setattr("crustflow.llm.passages.SORTED_SEGMENTS", sorted_segments)
+    monkeypatch.setattr("crustflow.llm.passages.BLOCK", block)
     raw = {i: (t or "").encode() for i, t in texts.items()}
     covered = dict(zip(raw, brute.repeated_bytes(list(raw.values()), 200)))
     rows = remove_repeats(docs, 200).collect()
