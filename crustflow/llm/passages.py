@@ -123,8 +123,12 @@ def bounded_hashes(raw: np.ndarray, length: int) -> np.ndarray:
     return (sums[np.minimum(np.arange(n) + length, ends)] - sums[:-1]) * back
 
 
-def suffix_order(raw: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
-    """All suffixes sorted by their first ``depth`` bytes or those up to the next break, in two stages."""
+def suffix_order(raw: np.ndarray, eights: np.ndarray, prints: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
+    """Suffixes sorted by their first ``depth`` bytes or those up to the next break, in two stages.
+
+    The suffixes that ``wanted`` marks are among them, and those of the others that these are induced from.
+    ``prints`` are the bounded hashes of that depth.
+    """
     n = len(raw)
     # a suffix is smaller than its successor if the first byte that differs from the next one is smaller than it
     step = np.sign(np.diff(raw.astype(np.int16), append=-1)).astype(np.int8)
@@ -132,10 +136,15 @@ def suffix_order(raw: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
     smaller = step[np.minimum.accumulate(where[::-1])[::-1]] > 0
 
     direct = np.flatnonzero(smaller)
+    # a wanted suffix needs the next one sorted directly, which may lie behind the last wanted one of its stretch
+    needed = wanted[direct]
+    behind = np.searchsorted(direct, np.flatnonzero(np.diff(wanted.astype(np.int8), append=0) < 0))
+    needed[behind[behind < len(direct)]] = True
+    direct = direct[needed]
     direct = direct[np.argsort(eights[direct])]
     keys = eights[direct]
     group = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]])) if len(direct) else direct
-    tied, prints = np.arange(len(direct)), bounded_hashes(raw, depth)
+    tied = np.arange(len(direct))
     for offset in range(8, depth, 5):
         # go on with groups of suffixes that are equal so far but differ later, by the next five bytes; the group
         # fills the rest of the key
@@ -181,31 +190,19 @@ def suffix_order(raw: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def common_prefixes_reach(order: np.ndarray, eights: np.ndarray, length: int) -> np.ndarray:
-    """Whether each of some suffixes in order shares at least ``length`` bytes with the one before it."""
-    alike = np.arange(1, len(order))
-    for offset in range(0, length, 8):
-        skip = max(0, offset + 8 - length)  # the last step looks back over bytes already compared
-        a, b = order[alike - 1] + offset - skip, order[alike] + offset - skip
-        inside = np.maximum(a, b) < len(eights)
-        alike = alike[inside][eights[a[inside]] == eights[b[inside]]]
-    reach = np.zeros(len(order), bool)
-    reach[alike] = True
-    return reach
-
-
 def repeated_windows(contents: list[bytes], windows: np.ndarray, length: int) -> list[np.ndarray]:
     """For each segment, which of its windows also start in another place of these segments."""
     joined = BREAK.join(contents) + BREAK
     raw = np.frombuffer(joined, np.uint8)
-    eights = _eights(raw)
     begins = np.cumsum([0, *(len(c) + 1 for c in contents[:-1])])
     counted = np.zeros(len(raw), bool)
     for begin, count in zip(begins.tolist(), windows.tolist()):
         counted[begin : begin + count] = True
-    order = suffix_order(raw, eights, length)
+    prints = bounded_hashes(raw, length)
+    order = suffix_order(raw, _eights(raw), prints, length, counted)
     order = order[counted[order]]
-    cluster = np.cumsum(~common_prefixes_reach(order, eights, length))
+    # neighbours in order have a common prefix of the whole length if its hashes are equal
+    cluster = np.cumsum(np.diff(prints[order], prepend=prints[order[:1]]) != 0)
     again = np.zeros(len(raw), bool)
     again[order[np.bincount(cluster)[cluster] > 1]] = True
     return [again[b : b + c] for b, c in zip(begins.tolist(), windows.tolist())]

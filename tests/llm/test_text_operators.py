@@ -16,7 +16,7 @@ from crustflow.llm.licenses import TEMPLATES, scan_licences
 from crustflow.llm.line_quality import fit_line_model, keep_good, score_quality, train_on
 from crustflow.llm.mixing import emit_copies, mix_sources
 from crustflow.llm.outliers import reject_outliers, text_statistics
-from crustflow.llm.passages import remove_repeats, suffix_order, _eights
+from crustflow.llm.passages import _eights, bounded_hashes, remove_repeats, suffix_order
 from crustflow.llm.pii import find_personal_data, redact
 from crustflow.llm.simhash import covering_masks, fingerprints, near_duplicates
 from crustflow.llm.support import word_count
@@ -114,7 +114,12 @@ def test_removed_passages_equal_a_count_of_all_strings(docs, texts, empty, monke
 def test_two_stage_sorting_orders_all_suffixes():
     for text in (b"mississippi", b"aaaa", b"a", bytes(range(255, 0, -1)), b"abab" * 100 + b"ba"):
         raw = np.frombuffer(text, np.uint8)
-        assert suffix_order(raw, _eights(raw), 500).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+        expected = sorted(range(len(text)), key=lambda i: text[i:])
+        prints = bounded_hashes(raw, 500)
+        assert suffix_order(raw, _eights(raw), prints, 500, np.ones(len(raw), bool)).tolist() == expected
+        some = np.arange(len(raw)) % 50 < 7
+        order = suffix_order(raw, _eights(raw), prints, 500, some)
+        assert order[some[order]].tolist() == [i for i in expected if some[i]]
 
 
 def test_text_statistics_equal_plain_counts(docs, texts, empty):
