@@ -68,15 +68,14 @@ def string_hashes(raw: np.ndarray, length: int) -> np.ndarray:
 
 
 def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """The position of the first smallest value in each window of ``width`` values."""
-    least, at, size = values, np.arange(len(values), dtype=np.int32), 1
+    """The position of the first smallest value, by its upper 40 bits, in each window of ``width`` of at most 2**24 values."""
+    place = np.uint64((1 << 24) - 1)
+    least, size = (values & ~place) | np.arange(len(values), dtype=np.uint64), 1
     while size < width:
         step = min(size, width - size)
-        later = least[step:] < least[:-step]
-        at = np.where(later, at[step:], at[:-step])
         least = np.minimum(least[step:], least[:-step])
         size += step
-    return at
+    return (least & place).astype(np.int64)
 
 
 def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
