@@ -23,6 +23,8 @@ from crustflow.llm.support import column
 
 #: Labelled documents used for training, at most; the model has a few dozen weights.
 TRAINING_DOCUMENTS = 3000
+#: Longer texts (in bytes) are scored like all others, but not used for training, as the training texts are held in memory.
+LONGEST_TRAINING_TEXT = 30_000
 TEXTS_AT_ONCE = 1024
 LOWER, UPPER, DIGITS = b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
 STOPS, MARKS = b".,;:!?'\"()-", b"#*$%&|<>=_~^@{}[]\\/+!"
@@ -160,22 +162,29 @@ def train_on(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS)
     """Fit a model on at most ``most`` labelled documents, taken in the order of a hash of their id.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and label (0 or 1); rows
-    with a NULL id or label are left out. The rows taken are bounded, so they
-    may be broadcast to the documents and their texts fitted on the driver.
+    with a NULL id or label are left out, and so are texts over
+    ``LONGEST_TRAINING_TEXT``. Number and length of the texts taken are bounded,
+    so the labels may be broadcast and the texts fitted on the driver.
+    Without any labelled row every score is 0.5.
     """
     chosen = (
         labels.filter("doc_id is not null and label in (0, 1)")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(most)
     )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    short = docs.select("doc_id", "text").filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST_TRAINING_TEXT)
+    labelled = short.join(F.broadcast(chosen), "doc_id")
     # an id may stand on very many rows, so the joined rows are bounded again
     rows = labelled.orderBy("doc_id", "label", "text").limit(most).collect()
     return fit_line_model([r.text or "" for r in rows], [int(r.label) for r in rows])
 
 
 def score_quality(docs: DataFrame, model: LineModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, score) of every whole text, 0 to 1, higher for better. NULL counts as empty, which is one empty line."""
+    """(doc_id, score) of every whole text, 0 to 1, higher for better.
+
+    NULL counts as empty, which is one empty line. Repeated rows get the same
+    score each; an empty table gives no rows.
+    """
     score = _scorer(model)
     return docs.select(column(docs, doc_id).alias("doc_id"), score(column(docs, text)).alias("score"))
 

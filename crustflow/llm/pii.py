@@ -3,13 +3,15 @@
 Four formats (e-mail, IP address, payment card, phone) are found by pattern and
 check. Wider patterns then propose whatever looks like a number or a secret,
 with many false alarms. Gradient-boosted trees score each candidate by its
-form and the words before it, and a threshold calibrated per kind decides.
-The trees are trained with Spark ML on a small labelled table and applied as
-SQL expressions inside the row, so documents are read once and never shuffled.
+form and the words before it, and a threshold per kind decides, which is set on
+examples that the trees have not seen. They are trained with Spark ML on a small
+labelled table and applied as SQL expressions inside the row, so documents are read once and never shuffled.
 """
 
 from __future__ import annotations
 
+import random
+import re
 from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassifier
@@ -42,62 +44,37 @@ CONTEXT_WORDS = {
     "plain_word": r"(?i)(order|invoice|version|isbn|page|item|commit|sha|build|part no|ticket|population)",
 }
 
-# Made-up snippets; the span in double brackets is personal or secret (1) or harmless (0).
-LABELLED_SPANS = """
-1 number call me at [[555 010 4477]]
-1 number phone: [[(0)20 7946 0958]]
-1 number mobile [[07700-900-123]]
-1 number tel [[030 1234 56789]]
-1 number fax [[212-555-0143]]
-1 number his cell is [[415.555.0199]]
-1 number sms to [[070 555 01 02 03]]
-1 number card [[4000 0000 0000 0003]]
-1 number visa ending in [[4111-1111-1111-1112]]
-1 number account [[000123456789]]
-1 number social security [[078-05-1120]]
-1 number passport [[9250764733]]
-1 number member id [[4400182765]]
-1 number iban digits [[3704 0044 0532 0130 00]]
-0 number order [[1002003004]]
-0 number invoice [[2024-000-11822]]
-0 number isbn [[978-0-306-40615-7]]
-0 number the population was [[1428627663]]
-0 number item [[000 111 222 333]]
-0 number part no [[33-4455-667788]]
-0 number ticket [[20190114221]]
-0 number pi is 3 [[141592653589793]]
-0 number built on [[2019-03-14 10.22.31]]
-0 number between [[1990 - 1995 2001]]
-0 number version [[10.0.19041.1288]]
-0 number it counted [[123456789]]
-0 number a sum of [[100 000 000 000]]
-0 number dates [[12.03.2014 13.03]]
-0 number rows [[000000000]]
-0 number page [[10-11-12-13-14]]
-1 secret token = "[[9f8e7d6c5b4a39281706f5e4d3c2b1a0]]
-1 secret token: [[4be1c0ffee4be1c0ffee4be1c0ffee4be1c0ffee]]
-1 secret api_key=[[AKz91kQ0pLm37xTvB2nWc8]]
-1 secret secret [[Zx81-kk20-Pq7m-11aa-Lw93]]
-1 secret password: [[hunter2hunter2hunter2]]
-1 secret auth bearer [[eyJhbGciOiJIUzI1NiIsInR5cCI6]]
-1 secret private key [[b3BlbnNzaC1rZXktdjEAAA0]]
-1 secret credential = '[[u7Y6t5R4e3W2q1P0o9I8]]
-1 secret api key [[sk_live_0a1b2c3d4e5f6a7b8c]]
-0 secret commit [[9f8e7d6c5b4a39281706f5e4d3c2b1a0]]
-0 secret sha [[da39a3ee5e6b4b0d3255bfef95601890afd80709]]
-0 secret the word [[internationalisation]]
-0 secret der [[Donaudampfschifffahrtsgesellschaft]]
-0 secret see [[chapter-12-of-the-annual-report]]
-0 secret file [[holiday-photos-2019-summer]]
-0 secret a [[well-known-state-of-the-art]]
-0 secret build [[20190314-release-candidate-2]]
-0 secret said [[aaaaaaaaaaaaaaaaaaaaaaaa]]
-0 secret token [[internationalisation]]
-0 secret password [[reset-instructions-page]]
-0 secret ein [[Geschwindigkeitsbegrenzung]]
-0 secret item [[aa11bb22cc33dd44ee55ff]]
-0 secret en [[anticonstitutionnellement]]
+# Made-up examples of personal or secret (1) and harmless (0) spans: a label, a kind, phrases that may stand before
+# the span, and forms of it. In a form # is any digit, ~ any hexadecimal digit and ^ any letter or digit; a number
+# in braces repeats the sign before it. Every phrase is combined with every form.
+EXAMPLES = """
+1 | number | call me at ; phone: ; tel ; mobile ; my mobile is ; fax ; his cell is ; sms to ; whatsapp ; call | ### ### ####; (0)## #### ####; #####-###-###; ### #### #####; ###.###.####; ### ### ## ## ##
+1 | number | card ; visa ending in ; account ; account: ; member id ; iban digits ; credit card no ; passport | #### #### #### ####; ####-####-####-####; #{12}; #{10}
+1 | number | social security ; ssn ; ssn: ; tax id ; his ssn is | ###-##-####; ### ## ####; #{9}
+0 | number | order ; invoice ; item ; part no ; ticket ; isbn ; page ; order no ; version | #{10}; 20##-###-#####; ### ### ### ###; 978-#-###-#####-#; ##.#.#####.####; ##-####-######
+0 | number | the population was ; it counted ; a sum of ; between ; in ; rows ; pi is 3 ; dated ; about ; the years | #{9}; #{12}; #{15}; ### ### ### ###; 19## - 19## 20##; ##.##.20## ##.##; 20##-##-## ##.##.##; ##-##-##-##-##
+1 | secret | token = "; token: ; api_key=; secret ; password: ; auth bearer ; private key ; credential = '; api key ; TOKEN= | ~{32}; ~{40}; ^{22}; ^{40}; ^{4}-^{4}-^{4}-^{4}-^{4}; sk_live_^{20}
+0 | secret | commit ; sha ; build ; item ; at commit ; sha: ; in build ; page | ~{32}; ~{40}; ^{22}; 2019####-release-candidate-#
+0 | secret | the word ; der ; ein ; see ; file ; a ; said ; token ; password ; the secret | internationalisation; Donaudampfschifffahrtsgesellschaft; anticonstitutionnellement; well-known-state-of-the-art; reset-instructions-page; chapter-##-of-the-annual-report; holiday-photos-20##-summer; aaaaaaaaaaaaaaaaaaaaaaaa
 """
+SIGNS = {"#": "0123456789", "~": "0123456789abcdef", "^": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"}
+#: Of so many phrases of an example, one is kept out of training and used to set the thresholds.
+CALIBRATION_SHARE = 3
+
+
+def labelled_spans(examples: str = EXAMPLES) -> list[tuple[float, str, str, str, bool]]:
+    """(label, kind, text before, span, whether it is for calibration) of all examples, the same in every call."""
+    rng, rows = random.Random(5), []
+    for line in examples.strip().splitlines():
+        label, kind, phrases, forms = line.split(" | ")
+        for number, phrase in enumerate(phrases.split("; ")):
+            # a phrase ends with the space before the span, unless a sign leads to it directly
+            before = phrase if phrase[-1] in "\"'= " else phrase + " "
+            for form in forms.split("; "):
+                spelled = re.sub(r"(.)\{(\d+)\}", lambda m: m[1] * int(m[2]), form)
+                value = "".join(rng.choice(SIGNS.get(c, c)) for c in spelled)
+                rows.append((float(label), kind, before[-CONTEXT:], value, number % CALIBRATION_SHARE == CALIBRATION_SHARE - 1))
+    return rows
 
 
 def located(text: Column, found: Column, pattern: str) -> Column:
@@ -170,21 +147,17 @@ def _as_column(node, signs: list[Column]) -> Column:
 
 
 class SpanModel:
-    """Boosted trees over candidate spans, with a threshold per kind."""
-
-    def __init__(self, spark: SparkSession, labelled: str = LABELLED_SPANS, rounds: int = 12, depth: int = 2):
-        rows = []
-        for line in labelled.strip().splitlines():
-            label, kind, snippet = line.split(maxsplit=2)
-            before, _, value = snippet.partition("[[")
-            rows.append((float(label), kind, before[-CONTEXT:], value.partition("]]")[0]))
-        table = spark.createDataFrame(rows, "label double, kind string, before string, value string").coalesce(1)
+    """Boosted trees over candidate spans, with a threshold per kind set on examples that training leaves out."""
+
+    def __init__(self, spark: SparkSession, examples: str = EXAMPLES, rounds: int = 12, depth: int = 2):
+        schema = "label double, kind string, before string, value string, calibration boolean"
+        table = spark.createDataFrame(labelled_spans(examples), schema).coalesce(1)
         signs = features(F.col("value"), F.col("before"))
-        table = table.select("label", "kind", *[c.alias(n) for n, c in signs.items()]).cache()
-        vectors = VectorAssembler(inputCols=list(signs), outputCol="features").transform(table)
+        table = table.select("label", "kind", "calibration", *[c.alias(n) for n, c in signs.items()]).cache()
+        vectors = VectorAssembler(inputCols=list(signs), outputCol="features").transform(table.filter("not calibration"))
         fitted = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=7).fit(vectors)
         self.trees = [(w, t._call_java("rootNode")) for w, t in zip(fitted.treeWeights, fitted.trees)]
-        scored = table.select("kind", "label", self.margin([F.col(n) for n in signs]).alias("margin")).collect()
+        scored = table.filter("calibration").select("kind", "label", self.margin([F.col(n) for n in signs]).alias("margin")).collect()
         table.unpersist()
         self.thresholds = {
             kind: self._threshold([(r.margin, r.label) for r in scored if r.kind == kind]) for kind in ADDED_KINDS

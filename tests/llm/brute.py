@@ -66,3 +66,26 @@ def text_counts(text: str) -> tuple[int, ...]:
 def cosines(vectors: np.ndarray) -> np.ndarray:
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     return unit @ unit.T
+
+
+FORMATS = {
+    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+}
+
+
+def fixed_formats(text: str) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of all e-mail and IP addresses, cards and phone numbers."""
+
+    def passes(kind: str, value: str) -> bool:
+        digits = [int(c) for c in value if c in "0123456789"]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+            return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    return [(k, m.start(), m.end()) for k, p in FORMATS.items() for m in p.finditer(text) if passes(k, m[0])]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 from collections import Counter
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from crustflow.llm.bpe import decode_documents, encode_documents
 from crustflow.llm.embeddings import near_blocks, near_duplicate_vectors
 from crustflow.llm.licenses import TEMPLATES, scan_licences
-from crustflow.llm.line_quality import fit_line_model, keep_good, score_quality, train_on
+from crustflow.llm.line_quality import Chains, fit_line_model, keep_good, marginals, score_quality, train_on
 from crustflow.llm.mixing import emit_copies, mix_sources
 from crustflow.llm.outliers import reject_outliers, text_statistics
 from crustflow.llm.passages import _eights, bounded_hashes, remove_repeats, suffix_order
-from crustflow.llm.pii import find_personal_data, redact
+from crustflow.llm.pii import BASE_KINDS, find_personal_data, redact
 from crustflow.llm.simhash import covering_masks, fingerprints, near_duplicates
 from crustflow.llm.support import word_count
 from crustflow.llm.urls import UrlRule, filter_urls, labelled_urls
@@ -235,6 +236,58 @@ def test_personal_data_is_found_in_place_and_redacted(spark, docs, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def test_fixed_formats_equal_a_plain_search(spark, docs, texts):
+    # made-up strings from the signs that the formats are built of
+    rng = random.Random(12)
+    parts = ["@", ".", "-", " ", "+", "(", ")", "\n", "é", "😀", "a", "B", "7", "10", "255", "256", "4111", "1111", "0001", "a.b@c.d", "1.2.3.4"]
+    made = ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(1500)]
+    made += [" ".join("".join(rng.choices("0123456789", k=4)) for _ in range(4)) for _ in range(200)]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(made)], "doc_id long, text string"))
+    wanted = {**texts, **{1000 + i: t for i, t in enumerate(made)}}
+    found = find_personal_data(table).collect()
+    assert len(found) == len(wanted)
+    for r in found:
+        base = [(s.kind, s.start, s.end) for s in r.spans if s.kind in BASE_KINDS]
+        assert base == brute.fixed_formats(wanted[r.doc_id] or ""), wanted[r.doc_id]
+
+
+# Made-up sentences with phrases and forms of which many are in no training example; the span is in double brackets.
+HELD_OUT_SPANS = """
+1 you can reach my phone under [[0151 2345 6789]]
+1 new cell number [[(415) 555-0132]]
+1 please text or call back on [[020 7946 0018]]
+1 her Mobile: [[07700 900 461]]
+1 the card number was [[5105 1051 0510 5101]]
+1 bank account [[55779911 20]]
+1 SSN [[219-09-9998]]
+1 passport no. [[5331234567]]
+1 access_token=[[ya29a0AfH6SMBx71kQz0pLmT]]
+1 client_secret: [[8f14e45fceea167a5a36dedd4bea2543]]
+1 export API_KEY=[[Q7xkP20aLmZ81vRt55nWc]]
+1 Authorization: Bearer [[mF9B5f41JqM8sT0v2Lk3]]
+0 in a country of [[331 449 281]] people
+0 your order number [[4500018829]]
+0 revision [[1.0.2020.0401.33]]
+0 from [[1914 - 1918 1939]] on
+0 ISBN [[978-3-16-148410-1]]
+0 invoice number [[2021-004-55310]]
+0 merged in commit [[e83c5163316f89bfbde7d9ab23ca2e25604af290]]
+0 the longest word is [[pneumonoultramicroscopicsilicovolcanoconiosis]]
+0 see the [[frequently-asked-questions]] page
+0 eine [[Rechtsschutzversicherungsgesellschaft]]
+0 sha256 [[9c56cc51b374c3ba189210d5b6d4bf57790d351c]]
+0 forgot your password? [[account-recovery-options]]
+"""
+
+
+def test_span_model_judges_phrases_it_has_not_seen(spark):
+    rows = [(int(line[0]), line[2:].partition("[[")[0], line.partition("[[")[2].partition("]]")) for line in HELD_OUT_SPANS.strip().splitlines()]
+    table = spark.createDataFrame([(i, before + span + after) for i, (_, before, (span, _, after)) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: {s.value for s in r.spans} for r in find_personal_data(table).collect()}
+    wrong = [row for i, row in enumerate(rows) if (row[2][0] in found[i]) != row[0]]
+    assert len(wrong) <= 2, wrong
+
+
 def test_urls_follow_the_longest_rule_else_the_model(spark):
     rules = [UrlRule("com", "/", "allow"), UrlRule("shop.com", "/a/", "block")]
     urls = ["http://x.SHOP.com/a/1?q", "http://shop.com/b", "https://com", "ftp://notshop.com/a/", None, "no scheme", "http://royal-casino-poker.example.org/en/1", "http://garden.example.org/en/1"]
@@ -322,6 +375,25 @@ def test_line_model_tells_held_out_documents_apart(spark, docs, texts, empty, da
     assert keep_good(empty, model, 0.7).count() == 0 and fit_line_model([], []).score(["a"]) == [0.5]
 
 
+def test_line_marginals_equal_a_sum_over_all_labellings():
+    rng = np.random.default_rng(4)
+    chains = Chains.of(["a\nb b\n\nC 4", "one line", "x\ny"])
+    scores, moves = rng.normal(size=len(chains.forms)), rng.normal(size=(2, 2))
+    good, expected = marginals(chains, scores, moves)
+    counted = np.zeros((2, 2))
+    for start, count in zip(chains.starts, chains.counts):
+        own = scores[start : start + count]
+        weights = {}
+        for labels in itertools.product((0, 1), repeat=int(count)):
+            weights[labels] = np.exp(own @ labels + sum(moves[a, b] for a, b in zip(labels, labels[1:])))
+        total = sum(weights.values())
+        assert good[start : start + count] == pytest.approx(sum(w * np.array(x) for x, w in weights.items()) / total)
+        for labels, weight in weights.items():
+            for a, b in zip(labels, labels[1:]):
+                counted[a, b] += weight / total
+    assert expected == pytest.approx(counted)
+
+
 def test_vector_groups_equal_a_comparison_of_all(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((40, 20))
