@@ -100,19 +100,19 @@ def measure_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids with lines but no delivery row, or a delivery row but no lines."""
     raw = RawTables(spark, data_dir)
-    lines = raw.customer_orders.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
-    rows = raw.runner_orders.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
-    no_delivery = lines.join(rows.select("order_id"), "order_id", "left_anti").select(
-        "order_id", F.lit("no_delivery_row").alias("side"), "row_count"
+    lines = raw.customer_orders.select("order_id", F.lit(1).alias("lines"), F.lit(0).alias("rows"))
+    rows = raw.runner_orders.select("order_id", F.lit(0).alias("lines"), F.lit(1).alias("rows"))
+    counts = (
+        lines.unionByName(rows)
+        .filter(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum("lines").alias("lines"), F.sum("rows").alias("rows"))
     )
-    no_lines = rows.join(lines.select("order_id"), "order_id", "left_anti").select(
-        "order_id", F.lit("no_order_lines").alias("side"), "row_count"
+    return counts.filter((F.col("lines") == 0) | (F.col("rows") == 0)).select(
+        "order_id",
+        F.when(F.col("rows") == 0, "no_delivery_row").otherwise("no_order_lines").alias("side"),
+        F.greatest("lines", "rows").alias("row_count"),
     )
-    return no_delivery.unionByName(no_lines)
 
 
 def unknown_pizza_references(spark: SparkSession, data_dir: str) -> DataFrame:

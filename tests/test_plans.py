@@ -11,6 +11,7 @@ import pytest
 from crustflow.plans.cleaning.rules import clean_deliveries, clean_order_lines
 from crustflow.plans.insights import analytics as insights
 from crustflow.plans.orders import metrics as orders
+from crustflow.plans.quality import reports as quality
 from crustflow.plans.reports import jobs as reports
 from crustflow.sources.catalog import replace_table
 from crustflow.sources.tables import RawTables
@@ -58,6 +59,10 @@ def test_delivered_pairs_are_aggregated_before_the_join(spark, data_root):
     assert "PushedFilters: [IsNotNull(order_id)" in text
 
 
+def test_orphans_are_found_without_a_join(spark, data_root):
+    assert "Join" not in plan_text(quality.orphan_orders_report(spark, os.path.join(data_root, "sf0.001")))
+
+
 FACT_TABLES = ("customer_orders", "runner_orders", "runners")
 
 
