@@ -13,13 +13,14 @@ from crustflow.operators.cleaning import (
     strip_units,
     update_where,
 )
-from crustflow.operators.pairs import counted, left_join_nonnull, pair_join
+from crustflow.operators.pairs import counted, dealt_by, left_join_nonnull, pair_join
 from crustflow.operators.stats import attach_global_stats, linear_fit, pearson, top_k_counts
 
 __all__ = [
     "attach_global_stats",
     "blank_to_null",
     "counted",
+    "dealt_by",
     "find_blank_rows",
     "explode_ids",
     "left_join_nonnull",

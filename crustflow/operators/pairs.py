@@ -24,6 +24,17 @@ def counted(
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), *aggs)
 
 
+def dealt_by(df: DataFrame, key: str | list[str]) -> DataFrame:
+    """``df`` shuffled by ``key`` into ``spark.sql.shuffle.partitions`` partitions, which stay apart.
+
+    Adaptive execution merges partitions up to a size in compressed bytes. Ids
+    and counts take few of them, so a merged partition may hold millions of
+    rows, whose hash tables and sort buffers take gigabytes in one task. An
+    explicit number is kept, and the other side of a join by ``key`` follows it.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *([key] if isinstance(key, str) else key))
+
+
 def pair_join(
     left: DataFrame,
     right: DataFrame,
@@ -36,7 +47,7 @@ def pair_join(
 
     NULL keys never match, as in an inner join of the raw rows.
     """
-    joined = left.join(right, on, "inner")
+    joined = dealt_by(left, on).join(right, on, "inner")
     return joined.withColumn(pairs, F.col(left_count) * F.col(right_count))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crustflow.functions.numeric import decimal_mean, exact_ratio, round_half_away
 from crustflow.functions.time import anchored_week_start, monday_week_start, whole_minutes_between
-from crustflow.operators.pairs import counted, pair_join
+from crustflow.operators.pairs import counted, dealt_by, pair_join
 from crustflow.operators.stats import pearson
 from crustflow.plans.cleaning.rules import clean_deliveries, is_delivered
 from crustflow.sources.tables import RawTables
@@ -135,7 +135,7 @@ class DeliveryMetrics:
             F.count("distance_km").alias("km_n"),
         )
         lines = self._lines_by("customer_id").drop("k")
-        joined = lines.join(rows, "order_id")
+        joined = dealt_by(lines, "order_id").join(rows, "order_id")
         return joined.groupBy("customer_id").agg(
             exact_ratio(
                 F.sum(F.col("km_sum") * F.col("n")), F.sum(F.col("km_n") * F.col("n"))
@@ -225,7 +225,7 @@ class DeliveryMetrics:
                 F.min(F.when(F.col("cancellation").isNull(), F.col("pickup_time"))).alias("pickup_time"),
             )
         )
-        timed = per_order.join(self._first_order_time(), "order_id", "left").withColumn(
+        timed = dealt_by(per_order, "order_id").join(self._first_order_time(), "order_id", "left").withColumn(
             "minutes",
             F.when(F.col("delivered"), whole_minutes_between("order_time", "pickup_time")),
         )

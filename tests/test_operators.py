@@ -59,6 +59,12 @@ def test_pair_counting_equals_raw_join(spark):
     assert sorted(raw.collect()) == sorted(pairs.collect())
 
 
+def test_small_partitions_of_a_pair_join_stay_apart(spark):
+    rows = spark.range(1000).withColumn("k", F.col("id") % 100)
+    pairs = pair_join(counted(rows, ["k", "id"], "n"), counted(rows, ["k"], "m"), "k")
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 def test_attach_global_stats(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (6.0,)], "x double")
     stats = df.agg(F.avg("x").alias("mean_x"), F.max("x").alias("max_x"))

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from crustflow.plans.cleaning.rules import clean_deliveries, clean_order_lines
+from crustflow.plans.deliveries import metrics as deliveries
 from crustflow.plans.insights import analytics as insights
 from crustflow.plans.orders import metrics as orders
 from crustflow.plans.quality import reports as quality
@@ -63,6 +64,12 @@ def test_orphans_are_found_without_a_join(spark, data_root):
     assert "Join" not in plan_text(quality.orphan_orders_report(spark, os.path.join(data_root, "sf0.001")))
 
 
+@pytest.mark.parametrize("job", [deliveries.delivery_speed_by_customer])
+def test_partitions_joined_by_order_stay_small(spark, data_root, job):
+    # adaptive execution merges partitions unless their number is explicit
+    assert "REPARTITION_BY_NUM" in plan_text(job(spark, os.path.join(data_root, "sf0.001")))
+
+
 FACT_TABLES = ("customer_orders", "runner_orders", "runners")
 
 
