@@ -17,7 +17,7 @@ from crustflow.functions.numeric import exact_ratio
 from crustflow.functions.text import space_trim
 from crustflow.functions.time import iso_weekday, monday_week_start, whole_minutes_between
 from crustflow.operators.cleaning import explode_ids
-from crustflow.operators.pairs import left_join_nonnull
+from crustflow.operators.pairs import dealt_by, left_join_nonnull
 from crustflow.operators.stats import linear_fit, top_k_counts
 from crustflow.plans.cleaning.rules import (
     clean_deliveries,
@@ -58,7 +58,8 @@ def daily_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     order = Window.partitionBy("order_id")
     rows = (
-        per_customer.select(
+        dealt_by(per_customer, "order_id")
+        .select(
             "order_id",
             "customer_id",
             "p",
