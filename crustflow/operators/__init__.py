@@ -13,7 +13,7 @@ from crustflow.operators.cleaning import (
     strip_units,
     update_where,
 )
-from crustflow.operators.pairs import counted, dealt_by, left_join_nonnull, pair_join
+from crustflow.operators.pairs import counted, dealt_by, left_join_nonnull, pair_join, pair_total
 from crustflow.operators.stats import attach_global_stats, linear_fit, pearson, top_k_counts
 
 __all__ = [
@@ -28,6 +28,7 @@ __all__ = [
     "list_positions",
     "list_to_junction",
     "pair_join",
+    "pair_total",
     "pearson",
     "top_k_counts",
     "rename_columns",

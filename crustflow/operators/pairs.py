@@ -35,6 +35,16 @@ def dealt_by(df: DataFrame, key: str | list[str]) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *([key] if isinstance(key, str) else key))
 
 
+def pair_total(left: DataFrame, right: DataFrame, on: str, amount: Column, pairs: str = "pairs") -> DataFrame:
+    """Sum of the left rows' ``amount`` over all pairs of a left and a right row with the same ``on``.
+
+    Both sides are counted per key in one aggregation, without a join. NULL keys never match.
+    """
+    both = left.select(on, amount.alias("n")).unionByName(right.select(on, F.lit(1).alias("m")), allowMissingColumns=True)
+    per_key = both.filter(F.col(on).isNotNull()).groupBy(on).agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    return per_key.agg(F.sum(F.col("n") * F.col("m")).alias(pairs))
+
+
 def pair_join(
     left: DataFrame,
     right: DataFrame,

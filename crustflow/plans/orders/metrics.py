@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustflow.functions.time import weekday_name
-from crustflow.operators.pairs import counted, left_join_nonnull, pair_join
+from crustflow.operators.pairs import counted, dealt_by, left_join_nonnull, pair_join, pair_total
 from crustflow.plans.cleaning.rules import (
     clean_order_lines,
     clean_order_lines_lossless,
@@ -88,14 +88,19 @@ class OrderMetrics:
 
     def _delivery_rows_per_order(self, kind: str) -> DataFrame:
         """(order_id, m): delivery rows of each order that has any; ``kind`` is ``dispatched`` or ``delivered``."""
+        return counted(self._delivery_rows(kind), ["order_id"], "m")
+
+    def _delivery_rows(self, kind: str) -> DataFrame:
         known = F.col("order_id").isNotNull()
-        return counted(self.runner_orders.filter(known & is_delivered() if kind == "delivered" else known), ["order_id"], "m")
+        return self.runner_orders.filter(known & is_delivered() if kind == "delivered" else known)
 
     def _pairs(self, kind: str, amount: Column, *by: str) -> DataFrame:
         """Sum of ``amount`` over all pairs of a line and a delivery row of its order, per ``by``."""
         lines = self._counted_lines().filter(F.col("order_id").isNotNull())
         if self.facts is not None:
             pairs = lines.filter(F.col(kind) > 0).withColumn("pairs", amount * F.col(kind))
+        elif not by:
+            return pair_total(lines, self._delivery_rows(kind), "order_id", amount)
         else:
             per_order = lines.groupBy("order_id", *by).agg(F.sum(amount).alias("n"))
             pairs = pair_join(per_order, self._delivery_rows_per_order(kind), "order_id")
@@ -103,7 +108,7 @@ class OrderMetrics:
 
     def _delivered_orders(self) -> DataFrame:
         """Distinct order ids with at least one delivered row."""
-        return self._delivery_rows_per_order("delivered").select("order_id")
+        return dealt_by(self._delivery_rows_per_order("delivered").select("order_id"), "order_id")
 
     def _menu(self) -> DataFrame:
         return self.pizza_names.select("pizza_id", "pizza_name")
@@ -183,7 +188,7 @@ class OrderMetrics:
                 F.sum("lines").alias("lines"), F.sum("changed").alias("changed")
             )
             delivered = self._delivery_rows_per_order("delivered").withColumnRenamed("m", "delivered")
-            lines = lines.join(delivered, "order_id", "left")
+            lines = dealt_by(lines, "order_id").join(delivered, "order_id", "left")
         rows = F.coalesce(F.col("delivered"), F.lit(0))
         per_customer = lines.groupBy("customer_id").agg(
             F.sum(F.col("changed") * rows).alias("changes_count"),

@@ -14,6 +14,7 @@ from crustflow.operators import (
     counted,
     find_blank_rows,
     pair_join,
+    pair_total,
     rename_columns,
     retype_datetime,
     retype_number,
@@ -57,6 +58,8 @@ def test_pair_counting_equals_raw_join(spark):
     pairs = pair_join(counted(left, ["k", "x"], "n"), counted(right, ["k"], "m"), "k").groupBy("x").agg(
         F.sum("pairs").alias("count"))
     assert sorted(raw.collect()) == sorted(pairs.collect())
+    total = pair_total(left, right, "k", F.when(F.col("x") == "a", 10).otherwise(1))
+    assert total.collect() == [(2 * 2 * 10 + 2 * 1 + 1,)]
 
 
 def test_small_partitions_of_a_pair_join_stay_apart(spark):

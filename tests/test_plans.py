@@ -64,6 +64,10 @@ def test_orphans_are_found_without_a_join(spark, data_root):
     assert "Join" not in plan_text(quality.orphan_orders_report(spark, os.path.join(data_root, "sf0.001")))
 
 
+def test_delivered_changes_are_counted_without_a_join(spark, data_root):
+    assert "Join" not in plan_text(orders.delivered_with_changes(spark, os.path.join(data_root, "sf0.001")))
+
+
 @pytest.mark.parametrize("job", [insights.daily_order_kpis, deliveries.delivery_speed_by_customer])
 def test_partitions_joined_by_order_stay_small(spark, data_root, job):
     # adaptive execution merges partitions unless their number is explicit
