@@ -8,6 +8,7 @@ what was closed before.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def record_export(export: DataFrame, number: int, namespace: str = DEFAULT_NAMES
     Equal states count once, and NULL equals NULL. Closed states are written
     first. If the run stops before the open ones are published, a second run
     closes the same states again in place; taking the latest export twice
-    changes nothing.
+    changes nothing. The comparison is kept on the executors' disks for both writes.
     """
     spark = export.sparkSession
     states = clean_deliveries(export, lossless=True)
@@ -39,11 +40,15 @@ def record_export(export: DataFrame, number: int, namespace: str = DEFAULT_NAMES
     known = spark.table(qualified(namespace, OPEN_TABLE)).withColumn("present", F.lit(False))
     both = known.unionByName(states.withColumns({"valid_from": none, "present": F.lit(True)}))
     compared = both.groupBy(*states.columns).agg(F.max("valid_from").alias("valid_from"), F.max("present").alias("present"))
-    gone = compared.filter("not present").drop("present").withColumn("valid_to", F.lit(number))
-    closed = gone.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("valid_to")
-    closed.parquet(table_location(spark, CLOSED_STATES, namespace))
-    here = compared.filter("present").withColumn("valid_from", F.coalesce("valid_from", F.lit(number))).drop("present")
-    publish_new_version(here, OPEN_TABLE, namespace)
+    compared.persist(StorageLevel.DISK_ONLY)
+    try:
+        gone = compared.filter("not present").drop("present").withColumn("valid_to", F.lit(number))
+        closed = gone.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("valid_to")
+        closed.parquet(table_location(spark, CLOSED_STATES, namespace))
+        here = compared.filter("present").withColumn("valid_from", F.coalesce("valid_from", F.lit(number))).drop("present")
+        publish_new_version(here, OPEN_TABLE, namespace)
+    finally:
+        compared.unpersist()
 
 
 def delivery_states(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

@@ -99,6 +99,21 @@ def test_forecast_equals_a_plain_search_for_the_weight(spark, tmp_path):
         assert row.typical_miss == pytest.approx(math.sqrt(missed / (len(series[slot]) - 1)))
 
 
+def test_an_export_is_read_once_for_the_history(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(k, 1, "2021-01-01 10:00:00", "5km", "10 mins", None) for k in range(20)]
+    export = spark.createDataFrame(rows, RAW_SCHEMAS["runner_orders"])
+    start_history(spark, "history_read_tests")
+    record_export(export.mapInArrow(watched, export.schema), 1, "history_read_tests")
+    assert read.value == 20
+
+
 def test_history_gives_back_every_export(spark):
     base = [delivery(1, 1, None, "null", ""), delivery(2, 1, "2021-03-01 12:00:00"), delivery(2, 1, "2021-03-01 12:00:00")]
     later = [delivery(1, 1, "2021-03-01 13:00:00"), base[1], delivery(3, None, None)]
