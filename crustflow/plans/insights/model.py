@@ -29,17 +29,20 @@ FEATURE_COLUMNS = ("hour_of_day", "weekday", "pizzas")
 
 def order_features(co: DataFrame, ro: DataFrame) -> DataFrame:
     """(order_id, hour_of_day, weekday, pizzas, cancelled) per order; hour and weekday are NULL without an order time."""
+    lines = co.select("order_id", "order_time", "pizza_id", F.lit(True).alias("ordered"))
+    rows = ro.select("order_id", is_delivered().alias("delivered"))
     orders = (
-        co.filter(F.col("order_id").isNotNull())
+        lines.unionByName(rows, allowMissingColumns=True)
+        .filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.min("order_time").alias("t0"), F.count("pizza_id").alias("pizzas"))
+        .agg(
+            F.min("order_time").alias("t0"),
+            F.count("pizza_id").alias("pizzas"),
+            F.max("ordered").alias("ordered"),
+            F.max("delivered").alias("delivered"),
+        )
     )
-    status = (
-        ro.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.max(is_delivered()).alias("delivered"))
-    )
-    return orders.join(status, "order_id", "left").select(
+    return orders.filter("ordered").select(
         "order_id",
         F.hour("t0").alias("hour_of_day"),
         iso_weekday("t0").alias("weekday"),

@@ -11,6 +11,7 @@ import pytest
 from crustflow.plans.cleaning.rules import clean_deliveries, clean_order_lines
 from crustflow.plans.deliveries import metrics as deliveries
 from crustflow.plans.insights import analytics as insights
+from crustflow.plans.insights.model import order_features
 from crustflow.plans.orders import metrics as orders
 from crustflow.plans.quality import reports as quality
 from crustflow.plans.reports import jobs as reports
@@ -68,6 +69,11 @@ def test_delivered_changes_are_counted_without_a_join(spark, data_root):
     assert "Join" not in plan_text(orders.delivered_with_changes(spark, os.path.join(data_root, "sf0.001")))
 
 
+def test_order_features_need_no_join(spark, data_root):
+    raw = RawTables(spark, os.path.join(data_root, "sf0.001"))
+    assert "Join" not in plan_text(order_features(raw.customer_orders, raw.runner_orders))
+
+
 @pytest.mark.parametrize("job", [insights.daily_order_kpis, deliveries.delivery_speed_by_customer])
 def test_partitions_joined_by_order_stay_small(spark, data_root, job):
     # adaptive execution merges partitions unless their number is explicit
