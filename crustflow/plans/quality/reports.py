@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crustflow.functions.text import is_blank, is_null_text
 from crustflow.functions.time import whole_minutes_between
 from crustflow.operators.cleaning import explode_ids
+from crustflow.operators.pairs import dealt_by
 from crustflow.plans.cleaning.jobs import modifier_items
 from crustflow.plans.cleaning.rules import (
     clean_deliveries,
@@ -151,13 +152,16 @@ def unknown_topping_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_runner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with several delivery rows: plain copies versus rows that disagree once cleaned.
 
-    Rows are first collapsed to distinct raw rows per order with their copy
-    count (copies of a hot row shrink map-side); cleaning is a function of the
-    raw row, so the distinct cleaned rows are counted from those, with one scan
-    and one parse per distinct raw row.
+    Rows are dealt out by order once, in partitions that stay small, and orders
+    with a single row are dropped there. The rest are collapsed to distinct raw
+    rows with their copy count; cleaning is a function of the raw row, so the
+    distinct cleaned rows are counted from those, with one scan and one parse
+    per distinct raw row.
     """
     ro = RawTables(spark, data_dir).runner_orders.filter(F.col("order_id").isNotNull())
-    distinct_raw = ro.groupBy(*ro.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows_of_order = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    repeated = dealt_by(ro, "order_id").withColumn("raw_rows", rows_of_order).filter(F.col("raw_rows") >= 2)
+    distinct_raw = repeated.groupBy(*ro.columns).agg(F.count(F.lit(1)).alias("copies"))
     parsed = parse_deliveries(distinct_raw, lossless=True).select(
         "order_id",
         "copies",
@@ -171,14 +175,10 @@ def repeated_runner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # count_distinct skips NULL inputs, but a struct of NULL fields is itself
     # non-null, so rows that differ only in NULLs compare as equal.
-    return (
-        parsed.groupBy("order_id")
-        .agg(
-            F.sum("copies").alias("raw_rows"),
-            F.count(F.lit(1)).alias("distinct_raw"),
-            F.count_distinct("clean_row").alias("distinct_clean"),
-        )
-        .filter(F.col("raw_rows") >= 2)
+    return parsed.groupBy("order_id").agg(
+        F.sum("copies").alias("raw_rows"),
+        F.count(F.lit(1)).alias("distinct_raw"),
+        F.count_distinct("clean_row").alias("distinct_clean"),
     )
 
 
@@ -194,7 +194,8 @@ def early_pickup_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("order_id").isNotNull() & F.col("pickup_time").isNotNull()
     )
     return (
-        rows.join(first_time, "order_id")
+        dealt_by(rows, "order_id")
+        .join(first_time, "order_id")
         .filter(F.col("pickup_time") < F.col("order_time"))
         .select(
             "order_id",

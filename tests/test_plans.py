@@ -74,7 +74,15 @@ def test_order_features_need_no_join(spark, data_root):
     assert "Join" not in plan_text(order_features(raw.customer_orders, raw.runner_orders))
 
 
-@pytest.mark.parametrize("job", [insights.daily_order_kpis, deliveries.delivery_speed_by_customer])
+@pytest.mark.parametrize(
+    "job",
+    [
+        insights.daily_order_kpis,
+        deliveries.delivery_speed_by_customer,
+        quality.early_pickup_report,
+        quality.repeated_runner_orders,
+    ],
+)
 def test_partitions_joined_by_order_stay_small(spark, data_root, job):
     # adaptive execution merges partitions unless their number is explicit
     assert "REPARTITION_BY_NUM" in plan_text(job(spark, os.path.join(data_root, "sf0.001")))
